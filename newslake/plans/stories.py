@@ -18,16 +18,21 @@ from newslake.sources.tables import read_star, read_table
 
 
 def curate(tables: dict[str, DataFrame],
-           max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Curated stories from the five star tables (keyed by table name)."""
+           max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, keep=()) -> DataFrame:
+    """Curated stories from the five star tables (keyed by table name).
+
+    ``keep`` names story-table columns to carry after the curated ones
+    (for example the export time, which date checks need).
+    """
+    columns = list(model.CURATED_COLUMNS) + [c for c in keep if c not in model.CURATED_COLUMNS]
     joined = denormalize(tables[model.STORY_TABLE], tables, model.LOOKUPS,
-                         model.CURATED_COLUMNS, max_broadcast_rows)
+                         columns, max_broadcast_rows)
     return joined.withColumn("MA_LOCAL", clean_location(F.col("MA_LOCAL")))
 
 
-def stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stories(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
     """Curated stories computed from the tables in ``tables_dir`` (lazy)."""
-    return curate(read_star(spark, tables_dir))
+    return curate(read_star(spark, tables_dir), keep=keep)
 
 
 def clean_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,24 +67,30 @@ CLEAN_LOCATIONS_SQL = (
     "SELECT MA_LOCAL, " + clean_location_sql("MA_LOCAL") + " AS CLEANED "
     "FROM (SELECT DISTINCT MA_LOCAL FROM materia)")
 
-# The curated stories as one SELECT over the source tables.
-STORIES_SQL = (
-    "SELECT m.CODMATERIA, p.US_NOME AS PRODUTOR, r.US_NOME AS REPORTER, "
-    "c.US_NOME AS CINEGRAFISTA, mu.MU_NOME AS MUNICIPIO, t.TM_DESCRICAO AS TIPO_MATERIA, "
-    "e.ED_DESCRICAO AS EDITORIA, m.MA_DATA, "
-    + clean_location_sql("m.MA_LOCAL") + " AS MA_LOCAL, m.MA_RETRANCA "
-    "FROM materia m "
-    "LEFT JOIN usuario r ON m.CODREPORTER = r.CODUSUARIO "
-    "LEFT JOIN usuario p ON m.CODPRODUTOR = p.CODUSUARIO "
-    "LEFT JOIN usuario c ON m.CODCINEGRAFISTA = c.CODUSUARIO "
-    "LEFT JOIN municipio mu ON m.CODMUNICIPIO = mu.CODMUNICIPIO "
-    "LEFT JOIN editoria e ON m.CODEDITORIA = e.CODEDITORIA "
-    "LEFT JOIN tipomateria t ON m.CODTIPOMATERIA = t.CODTIPOMATERIA")
-
-
-def with_stories(select: str) -> str:
+def stories_sql(extra=()) -> str:
+    """The curated stories as one SELECT over the source tables; ``extra``
+    names story-table columns carried after the curated ones."""
+    carried = "".join(f', m."{c}"' for c in extra)
+    return (
+        "SELECT m.CODMATERIA, p.US_NOME AS PRODUTOR, r.US_NOME AS REPORTER, "
+        "c.US_NOME AS CINEGRAFISTA, mu.MU_NOME AS MUNICIPIO, t.TM_DESCRICAO AS TIPO_MATERIA, "
+        "e.ED_DESCRICAO AS EDITORIA, m.MA_DATA, "
+        + clean_location_sql("m.MA_LOCAL") + " AS MA_LOCAL, m.MA_RETRANCA" + carried + " "
+        "FROM materia m "
+        "LEFT JOIN usuario r ON m.CODREPORTER = r.CODUSUARIO "
+        "LEFT JOIN usuario p ON m.CODPRODUTOR = p.CODUSUARIO "
+        "LEFT JOIN usuario c ON m.CODCINEGRAFISTA = c.CODUSUARIO "
+        "LEFT JOIN municipio mu ON m.CODMUNICIPIO = mu.CODMUNICIPIO "
+        "LEFT JOIN editoria e ON m.CODEDITORIA = e.CODEDITORIA "
+        "LEFT JOIN tipomateria t ON m.CODTIPOMATERIA = t.CODTIPOMATERIA")
+
+
+STORIES_SQL = stories_sql()
+
+
+def with_stories(select: str, extra=()) -> str:
     """Prefix a query over ``stories`` with the curated-stories CTE."""
-    return f"WITH stories AS ({STORIES_SQL}) {select}"
+    return f"WITH stories AS ({stories_sql(extra)}) {select}"
 
 
 CURATE_STORIES_SQL = with_stories("SELECT * FROM stories")
