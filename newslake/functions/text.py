@@ -1,7 +1,7 @@
 """Column expressions over free text.
 
-Location cleaning is one synonym ``CASE`` and one regular expression, both
-evaluated in the JVM inside whole-stage code generation. Unicode
+Location cleaning is one ``CASE`` of substring tests and two short regular
+expressions, evaluated in the JVM inside whole-stage code generation. Unicode
 normalisation (NFC/NFD), which Spark SQL has no built-in for, runs in
 vectorised pandas UDFs; callers apply them to distinct values only.
 """
@@ -55,17 +55,45 @@ def apply_synonyms(col: Column, synonyms: dict = model.LOCATION_SYNONYMS) -> Col
     return col if expr is None else expr.otherwise(col)
 
 
-def mask_matching(col: Column, pattern: str, sentinel: str = model.UNSPECIFIED) -> Column:
-    """Whole value becomes ``sentinel`` when ``pattern`` matches anywhere."""
-    return F.when(col.rlike(pattern), F.lit(sentinel)).otherwise(col)
+def mask_condition(col: Column, runs=model.MASK_RUNS, substrings=model.MASK_SUBSTRINGS,
+                   words=model.MASK_WORDS, infixes=model.MASK_INFIXES) -> Column:
+    """True when any masking rule matches anywhere in the value.
+
+    Literal rules (runs, substrings) are plain substring searches; only the
+    word and infix rules need a regex, each a short alternation. This is the
+    same predicate as ``col.rlike(mask_pattern())`` at a fraction of the cost.
+    """
+    literals = [ch * 2 for ch in runs] + list(substrings)
+    cond = None
+    for text in literals:
+        c = col.contains(text)
+        cond = c if cond is None else cond | c
+    if words:
+        alternatives = "|".join(regex_literal(w) for w in words)
+        c = col.rlike(f"(?:^|{NON_WORD})(?:{alternatives})(?:$|{NON_WORD})")
+        cond = c if cond is None else cond | c
+    if infixes:
+        alternatives = "|".join(regex_literal(i) for i in infixes)
+        c = col.rlike(f"{WORD}(?:{alternatives}){WORD}")
+        cond = c if cond is None else cond | c
+    return F.lit(False) if cond is None else cond
 
 
 def clean_location(col: Column, synonyms: dict = model.LOCATION_SYNONYMS,
-                   pattern: str | None = None,
                    sentinel: str = model.UNSPECIFIED) -> Column:
-    """Synonyms first, then masking. Null and empty values stay as they are."""
-    canonical = apply_synonyms(col, synonyms)
-    return mask_matching(canonical, pattern or mask_pattern(), sentinel)
+    """Synonyms first, then masking. Null and empty values stay as they are.
+
+    Canonical names match no masking rule (the cleaning is idempotent), so a
+    synonym's result is final and the mask is tested on the raw value: one
+    flat CASE in which every branch reads the column directly.
+    """
+    expr = None
+    for raw, canonical in synonyms.items():
+        expr = (F.when(col == F.lit(raw), F.lit(canonical)) if expr is None
+                else expr.when(col == F.lit(raw), F.lit(canonical)))
+    masked = mask_condition(col)
+    expr = F.when(masked, F.lit(sentinel)) if expr is None else expr.when(masked, F.lit(sentinel))
+    return expr.otherwise(col)
 
 
 def is_blank(col: Column) -> Column:

@@ -21,6 +21,11 @@ def dimension(df: DataFrame, key: str, label: str) -> DataFrame:
     return df.select(key, label)
 
 
+# Size decisions already made, keyed by the exact input files and the limit;
+# a rewritten table has new files, so it is checked again.
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
@@ -29,9 +34,16 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -
     """
     if max_rows <= 0:
         return df
-    # Counting one row past the limit is enough to decide.
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    files = tuple(sorted(df.inputFiles()))
+    key = (files, max_rows, df.schema.simpleString()) if files else None
+    if key is not None and key in _SIZE_CHECKS:
+        small = _SIZE_CHECKS[key]
+    else:
+        # Counting one row past the limit is enough to decide.
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if key is not None:
+            _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def lookup(fact: DataFrame, dim: DataFrame, code: str, key: str, label: str,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from newslake import model
 from newslake.functions.text import clean_location, mask_pattern
+from newslake.operators.partitioning import spread
 from newslake.operators.star import DEFAULT_MAX_BROADCAST_ROWS, denormalize
 from newslake.sources.tables import read_star, read_table
 
@@ -25,7 +26,7 @@ def curate(tables: dict[str, DataFrame],
     (for example the export time, which date checks need).
     """
     columns = list(model.CURATED_COLUMNS) + [c for c in keep if c not in model.CURATED_COLUMNS]
-    joined = denormalize(tables[model.STORY_TABLE], tables, model.LOOKUPS,
+    joined = denormalize(spread(tables[model.STORY_TABLE]), tables, model.LOOKUPS,
                          columns, max_broadcast_rows)
     return joined.withColumn("MA_LOCAL", clean_location(F.col("MA_LOCAL")))
 

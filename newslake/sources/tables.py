@@ -17,8 +17,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A source table, columns in stored order."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """A source table, columns in stored order.
+
+    Known tables are read with the model's schema, which spares a footer
+    read for schema inference on every query.
+    """
+    schema = model.SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def read_star(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
