@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from newslake import model
 
-# One CSV field; possessive so a long quoted field never backtracks.
-FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
+# One CSV field: quoted (doubled quotes inside, written as an unrolled loop
+# so long fields never backtrack) or unquoted without quotes or commas.
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 INTEGER = r"^[+-]?[0-9]+$"
 TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?$"
 
@@ -53,11 +54,9 @@ def _ts_ok(v: Column) -> Column:
     return v.rlike(TIMESTAMP) & v.try_cast("timestamp_ntz").isNotNull()
 
 
-def classify(lines: DataFrame, line: str = "line", names=model.LANDING_HEADER) -> DataFrame:
-    """Add ``__f`` (the split fields) and ``reason`` (null for a valid line)."""
-    raw = F.col(line)
-    df = lines.withColumn("__f", F.when(raw.rlike(structure_pattern(len(names))), split_fields(raw, names)))
-    f = F.col("__f")
+def _reason(line: Column, f: Column, names) -> Column:
+    """First reason the line fails, or null; ``f`` holds its split fields."""
+    structured = line.rlike(structure_pattern(len(names)))
     codes_ok = _int_ok(f["CODMATERIA"])
     for c in CODE_FIELDS[1:]:
         codes_ok = codes_ok & (f[c].isNull() | _int_ok(f[c]))
@@ -65,16 +64,13 @@ def classify(lines: DataFrame, line: str = "line", names=model.LANDING_HEADER) -
     for c in TIME_FIELDS:
         ok = f[c].isNull() | _ts_ok(f[c])
         times_ok = ok if times_ok is None else times_ok & ok
-    reason = (F.when(raw == "", F.lit("empty"))
-              .when(f.isNull(), F.lit("field_count"))
-              .when(~F.coalesce(codes_ok, F.lit(False)), F.lit("bad_integer"))
-              .when(~F.coalesce(times_ok, F.lit(False)), F.lit("bad_timestamp")))
-    return df.withColumn("reason", reason)
+    return (F.when(line == "", F.lit("empty"))
+            .when(~structured, F.lit("field_count"))
+            .when(~F.coalesce(codes_ok, F.lit(False)), F.lit("bad_integer"))
+            .when(~F.coalesce(times_ok, F.lit(False)), F.lit("bad_timestamp")))
 
 
-def typed_fields() -> list[Column]:
-    """The parsed story columns, typed, from a classified line's ``__f``."""
-    f = F.col("__f")
+def _typed(f: Column) -> list[Column]:
     out = []
     for c in PARSED_COLUMNS:
         if c in CODE_FIELDS:
@@ -84,3 +80,21 @@ def typed_fields() -> list[Column]:
         else:
             out.append(f[c].alias(c))
     return out
+
+
+def classify(lines: DataFrame, line: str = "line", names=model.LANDING_HEADER) -> DataFrame:
+    """Add ``reason`` (null for a valid line) and the typed story columns.
+
+    The line is split once: the split fields are bound to a lambda variable
+    and the outcome leaves through ``inline``, so later filters on
+    ``reason`` stay above it instead of re-running the parse.
+    """
+    raw = F.col(line)
+    outcome = F.transform(F.array(split_fields(raw, names)),
+                          lambda f: F.struct(_reason(raw, f, names).alias("reason"), *_typed(f)))
+    return lines.select("*", F.inline(outcome))
+
+
+def typed_fields() -> list[Column]:
+    """The typed story columns of a classified line."""
+    return [F.col(c) for c in PARSED_COLUMNS]

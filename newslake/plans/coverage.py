@@ -17,7 +17,7 @@ from newslake.functions.dates import period_start, plausible_date, year_of
 from newslake.functions.text import is_unfilled
 from newslake.operators.dedupe import deduplicate
 from newslake.operators.ranking import count_by, top_k_per_group
-from newslake.plans.stories import stories, with_stories
+from newslake.plans.stories import location_counts, stories, with_stories
 from newslake.sources.tables import read_table
 
 UNDERUSE_FIELDS = ("REPORTER", "PRODUTOR", "CINEGRAFISTA", "MUNICIPIO", "TIPO_MATERIA",
@@ -47,18 +47,17 @@ def type_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distribution(stories(spark, tables_dir), "TIPO_MATERIA")
 
 
-def top_locations(df: DataFrame, k: int = 10) -> DataFrame:
-    """Most frequent cleaned locations per city, leaving out missing and masked ones."""
-    kept = df.where(F.col("MA_LOCAL").isNotNull() & (F.trim(F.col("MA_LOCAL")) != "")
-                    & (F.col("MA_LOCAL") != model.UNSPECIFIED))
-    counts = count_by(kept, "MUNICIPIO", "MA_LOCAL")
-    return top_k_per_group(counts, ["MUNICIPIO"], "TOTAL", k, ["MA_LOCAL"]).select(
+def top_locations(counts: DataFrame, k: int = 10) -> DataFrame:
+    """Most frequent cleaned locations per city from :func:`location_counts`,
+    leaving out missing and masked locations."""
+    kept = counts.where(F.col("FILLED"))
+    return top_k_per_group(kept, ["MUNICIPIO"], "TOTAL", k, ["MA_LOCAL"]).select(
         "MUNICIPIO", "MA_LOCAL", "TOTAL", F.col("RANK").cast("int"))
 
 
 def top_locations_by_city(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent cleaned locations of each city."""
-    return top_locations(stories(spark, tables_dir), k)
+    return top_locations(location_counts(spark, tables_dir, ["MUNICIPIO"]), k)
 
 
 def volume(df: DataFrame, grain: str = "month", by=("TIPO_MATERIA",)) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newslake import model
 from newslake.plans.history import landing_delays
-from newslake.plans.stories import stories
+from newslake.plans.stories import location_counts, stories
 from newslake.sources.tables import read_table
 
 # Relative standard error of the distinct-count sketch (5% bound at ~5 sigma).
@@ -27,8 +27,8 @@ HEAVY_SHARE = 0.0095
 
 def approx_distinct_locations_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city: exact story rows and the estimated number of distinct locations."""
-    return stories(spark, tables_dir).groupBy("MUNICIPIO").agg(
-        F.count(F.lit(1)).alias("EXACT_STORIES"),
+    return location_counts(spark, tables_dir, ["MUNICIPIO"]).groupBy("MUNICIPIO").agg(
+        F.sum("TOTAL").cast("bigint").alias("EXACT_STORIES"),
         F.approx_count_distinct("MA_LOCAL", DISTINCT_RSD).cast("double").alias("APPROX_LOCATIONS"))
 
 
@@ -41,21 +41,21 @@ def approx_landing_delay_quantiles(spark: SparkSession, tables_dir: str) -> Data
                                          for i, n in enumerate(("P50", "P95", "P99"))])
 
 
-def heavy_hitters(df: DataFrame, column: str, share: float = HEAVY_SHARE) -> DataFrame:
-    """Values of ``column`` holding at least ``share`` of all rows, with counts.
+def heavy_hitters(counts: DataFrame, column: str, share: float = HEAVY_SHARE) -> DataFrame:
+    """Values of ``column`` holding at least ``share`` of all rows, from
+    (``column``, TOTAL, PRESENT) counts that include the null group.
 
     Counting is a partial (map-side) aggregation, so each task sends one row
-    per value it saw; the threshold is a scalar subquery over the row count.
+    per value it saw; the threshold is a scalar subquery over the row total.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") >= total * F.lit(share)).select(
-        column, F.col("n").cast("double").alias("APPROX_STORIES"))
+    total = counts.select(F.sum("TOTAL")).scalar()
+    kept = counts.where(F.col("PRESENT") & (F.col("TOTAL") >= total * F.lit(share)))
+    return kept.select(column, F.col("TOTAL").cast("double").alias("APPROX_STORIES"))
 
 
 def approx_top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned locations that each account for at least one percent of stories."""
-    return heavy_hitters(stories(spark, tables_dir), "MA_LOCAL")
+    return heavy_hitters(location_counts(spark, tables_dir, ()), "MA_LOCAL")
 
 
 def sample_stories_by_desk(spark: SparkSession, tables_dir: str, fraction: float = 0.01,

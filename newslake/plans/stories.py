@@ -19,16 +19,18 @@ from newslake.sources.tables import read_star, read_table
 
 
 def curate(tables: dict[str, DataFrame],
-           max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, keep=()) -> DataFrame:
+           max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, keep=(), clean: bool = True) -> DataFrame:
     """Curated stories from the five star tables (keyed by table name).
 
     ``keep`` names story-table columns to carry after the curated ones
-    (for example the export time, which date checks need).
+    (for example the export time, which date checks need). ``clean=False``
+    leaves MA_LOCAL raw, for reports that aggregate first and clean each
+    distinct value once (see :func:`location_counts`).
     """
     columns = list(model.CURATED_COLUMNS) + [c for c in keep if c not in model.CURATED_COLUMNS]
     joined = denormalize(spread(tables[model.STORY_TABLE]), tables, model.LOOKUPS,
                          columns, max_broadcast_rows)
-    return joined.withColumn("MA_LOCAL", clean_location(F.col("MA_LOCAL")))
+    return joined.withColumn("MA_LOCAL", clean_location(F.col("MA_LOCAL"))) if clean else joined
 
 
 def stories(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
@@ -36,6 +38,25 @@ def stories(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
     return curate(read_star(spark, tables_dir), keep=keep)
 
 
+def location_counts(spark: SparkSession, tables_dir: str, by=("MUNICIPIO",)) -> DataFrame:
+    """Curated story rows per ``by`` and cleaned location.
+
+    Rows are first counted per raw location, so cleaning runs once per
+    distinct (``by``, raw location) instead of once per story. ``PRESENT``
+    (not null) and ``FILLED`` (not null, blank or the placeholder) come out
+    of the aggregation: filtering on them keeps the filter above it, where a
+    filter on the cleaned value itself would be pushed down to every story.
+    """
+    raw = curate(read_star(spark, tables_dir), clean=False)
+    per_raw = raw.groupBy(*by, "MA_LOCAL").agg(F.count(F.lit(1)).alias("n"))
+    cleaned = per_raw.withColumn("MA_LOCAL", clean_location(F.col("MA_LOCAL")))
+    present = F.col("MA_LOCAL").isNotNull()
+    filled = present & (F.trim(F.col("MA_LOCAL")) != "") & (F.col("MA_LOCAL") != model.UNSPECIFIED)
+    return cleaned.groupBy(*by, "MA_LOCAL").agg(
+        F.sum("n").cast("bigint").alias("TOTAL"), F.bool_or(present).alias("PRESENT"),
+        F.bool_or(filled).alias("FILLED"))
+
+
 def clean_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw location (null included) with its cleaned form."""
     raw = read_table(spark, tables_dir, model.STORY_TABLE).select("MA_LOCAL").distinct()
