@@ -103,8 +103,7 @@ def story_follow_up_chains(spark: SparkSession, tables_dir: str,
     """Stories linked by same normalised slug and city within the gap, transitively."""
     s = _stories_rows(spark, tables_dir).where(
         F.col("MA_DATA").isNotNull() & F.col("CODMUNICIPIO").isNotNull() & ~is_blank(F.col("MA_RETRANCA")))
-    keys = _keyed_distinct(s, "MA_RETRANCA", name_key_udf, "__slug")
-    keyed = s.select("CODMATERIA", "CODMUNICIPIO", "MA_DATA", "MA_RETRANCA").join(keys, "MA_RETRANCA")
+    keyed = s.select("CODMATERIA", "CODMUNICIPIO", "MA_DATA", name_key_udf("MA_RETRANCA").alias("__slug"))
     chained = chain_ids(keyed, ["__slug", "CODMUNICIPIO"], "MA_DATA", "CODMATERIA", gap_seconds)
     return _group_members(chained, ["__slug", "CODMUNICIPIO", "__chain"], "CODMATERIA", "CHAIN_ID", "CHAIN_SIZE")
 
