@@ -6,6 +6,10 @@ gap gives the same groups as linking neighbours). To keep a hot key from
 landing in one task, events are first chained inside fixed time buckets
 (each at least as wide as the gap), then buckets are stitched with a second,
 small window over one row per (key, bucket).
+
+The bucket-local result is read twice (for the per-bucket summary and to
+attach offsets), so it is checkpointed once to the shared checkpoint folder
+instead of being recomputed from the source.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newslake.session import checkpoint_root
+
 
 def chain_ids(df: DataFrame, keys, ts: str, order: str, gap_seconds: int,
               bucket_seconds: int | None = None) -> DataFrame:
@@ -26,6 +32,8 @@ def chain_ids(df: DataFrame, keys, ts: str, order: str, gap_seconds: int,
     starts = F.when((F.col("__s") - F.lag("__s").over(w_in)) <= gap_seconds, 0).otherwise(1)
     d = d.withColumn("__new", starts)
     d = d.withColumn("__local", F.sum("__new").over(w_in.rowsBetween(Window.unboundedPreceding, 0)) - 1)
+    checkpoint_root(df.sparkSession)
+    d = d.checkpoint(eager=True)
     per_bucket = d.groupBy(*keys, "__b").agg(
         F.min("__s").alias("__first"), F.max("__s").alias("__last"), F.max("__local").alias("__top"))
     w_b = Window.partitionBy(*keys).orderBy("__b")

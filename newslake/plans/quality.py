@@ -52,7 +52,13 @@ def _unpivot_one_row(df: DataFrame, names, key: str, value: str) -> DataFrame:
 
 
 def check_key_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per story code: null codes, codes with no dimension row, repeated dimension keys."""
+    """Per story code: null codes, codes with no dimension row, repeated dimension keys.
+
+    One pass over the stories with each dimension's distinct keys joined
+    (size-checked broadcasts) gives all null and orphan counts; repeated keys
+    come from one small aggregation per dimension. Nothing runs until the
+    result is used.
+    """
     fact = _materia(spark, tables_dir)
     stats = []
     joined = fact.select(*model.CODE_COLUMNS)
@@ -65,14 +71,19 @@ def check_key_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.count_if(F.col(lk.code).isNull()).alias(f"{lk.code}__nulls"),
             F.count_if(F.col(lk.code).isNotNull() & F.col(f"__hit_{lk.code}").isNull()).alias(f"{lk.code}__orphans"),
         ]
-    counts = joined.agg(*stats).collect()[0]
-    dup = {}
-    for table, key in {(lk.table, lk.key) for lk in model.LOOKUPS}:
-        dup[table] = (read_table(spark, tables_dir, table).groupBy(key).count()
-                      .where(F.col("count") > 1).count())
-    rows = [(lk.code, counts[f"{lk.code}__nulls"], counts[f"{lk.code}__orphans"], dup[lk.table])
-            for lk in model.LOOKUPS]
-    return spark.createDataFrame(rows, "relation STRING, nulls BIGINT, orphans BIGINT, duplicate_keys BIGINT")
+    counts = joined.agg(*stats)
+    per_code = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(lk.code).alias("relation"), F.lit(lk.table).alias("table"),
+                 F.col(f"{lk.code}__nulls").alias("nulls"), F.col(f"{lk.code}__orphans").alias("orphans"))
+        for lk in model.LOOKUPS])).alias("r")).select("r.*")
+    dups = None
+    for table, key in sorted({(lk.table, lk.key) for lk in model.LOOKUPS}):
+        d = (read_table(spark, tables_dir, table).groupBy(key).count().where(F.col("count") > 1)
+             .agg(F.count(F.lit(1)).alias("duplicate_keys")).select(F.lit(table).alias("table"), "duplicate_keys"))
+        dups = d if dups is None else dups.unionByName(d)
+    return per_code.join(dups, "table").select(
+        "relation", F.col("nulls").cast("bigint"), F.col("orphans").cast("bigint"),
+        F.col("duplicate_keys").cast("bigint"))
 
 
 VALIDITY_RULES = ("null_date", "date_out_of_range", "null_reporter", "blank_location",
