@@ -168,3 +168,19 @@ def stream_story_changes(spark: SparkSession, tables_dir: str, folder: str | Non
     export = deduplicate(read_table(spark, tables_dir, model.STORY_TABLE), ["CODMATERIA"])
     return run_story_changes(spark, export, table_source(tables_dir, model.CHANGE_TABLE),
                              f"{folder}/stories", f"{folder}/checkpoint")
+
+
+# ---- Reference SQL (DuckDB dialect): final tables after the whole feed ----
+
+_DELAY_SQL = "(epoch_us(LANDED_AT) - epoch_us(\"TIMESTAMP\")) / 1e6"
+
+DEDUPED_CHANGES_SQL = "SELECT DISTINCT * FROM materia_cdc"
+
+LATE_ALERTS_SQL = (
+    f"SELECT CHANGE_SEQ, CODMATERIA, Op, \"TIMESTAMP\", LANDED_AT, {_DELAY_SQL} AS DELAY_SECONDS "
+    f"FROM (SELECT DISTINCT * FROM materia_cdc) WHERE {_DELAY_SQL} > {LATE_SECONDS}")
+
+HOURLY_CHANGES_SQL = (
+    "SELECT date_trunc('hour', \"TIMESTAMP\") AS WINDOW_START, "
+    "date_trunc('hour', \"TIMESTAMP\") + INTERVAL 1 HOUR AS WINDOW_END, Op, COUNT(*) AS CHANGES "
+    f"FROM (SELECT DISTINCT * FROM materia_cdc) WHERE {_DELAY_SQL} <= {TOO_LATE_SECONDS} GROUP BY 1, 2, 3")
