@@ -1,10 +1,10 @@
 """Story history from the export and the change feed.
 
-The feed may deliver a change twice and out of order; changes are collapsed
-per CHANGE_SEQ and applied by sequence number, never by arrival. The state of
-a story after all changes is its highest-sequence change (or its export row
-when it has none), so merging is one partial aggregation (``max_by``) plus a
-join with the export, instead of replaying changes one by one.
+The feed may deliver a change twice and out of order; changes are applied
+by sequence number, never by arrival. The state of a story after all changes
+is its highest-sequence change (or its export row when it has none), so
+merging is one partial aggregation (``max_by``) over export rows and changes
+together, instead of replaying changes one by one.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from newslake.operators.dedupe import deduplicate
 from newslake.sources.tables import read_table
 
 STORY_FIELDS = model.STORY_COLUMNS[1:]          # the nine columns a change sets
-MERGED_COLUMNS = (*model.STORY_COLUMNS, "LAST_CHANGE_SEQ")
 DEFAULT_AS_OF = "2025-10-01 00:00:00"
 
 
@@ -27,38 +26,33 @@ def collapse_changes(changes: DataFrame) -> DataFrame:
     return deduplicate(changes, ["CHANGE_SEQ"])
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """Per story, its highest-sequence change: Op, sequence and the nine columns."""
-    latest = changes.groupBy("CODMATERIA").agg(
-        F.max_by(F.struct("CHANGE_SEQ", "Op", *STORY_FIELDS), F.col("CHANGE_SEQ")).alias("c"))
-    return latest.select("CODMATERIA", "c.*")
-
-
 def apply_changes(stories: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge a change feed into a story table.
 
     ``stories`` has the ten story columns and optionally LAST_CHANGE_SEQ
-    (null when absent). A change applies when its sequence is above the
-    story's LAST_CHANGE_SEQ: I and U set the story (inserting unknown ids),
-    D removes it. Reapplying the same changes changes nothing.
+    (null when absent). Each story ends in the state of its highest-sequence
+    event, where a table row ranks by its LAST_CHANGE_SEQ (lowest when null)
+    and a change by its CHANGE_SEQ: I and U set the story (inserting unknown
+    ids), D removes it. Repeated rows and deliveries are copies, so they need
+    no separate dedupe, and reapplying the same changes changes nothing.
+
+    The whole merge is one aggregation (``max_by``, combined map-side) over
+    the union of table rows and changes: one shuffle, and a story changed
+    many times never needs its changes in one place.
     """
     if "LAST_CHANGE_SEQ" not in stories.columns:
         stories = stories.withColumn("LAST_CHANGE_SEQ", F.lit(None).cast("bigint"))
-    base = stories.select(*MERGED_COLUMNS)
-    latest = latest_changes(collapse_changes(changes)).select(
-        F.col("CODMATERIA").alias("__id"), F.col("CHANGE_SEQ").alias("__seq"), F.col("Op").alias("__op"),
-        *[F.col(c).alias(f"__{c}") for c in STORY_FIELDS])
-    joined = base.join(latest, base["CODMATERIA"] == latest["__id"], "full_outer")
-    newer = F.col("__seq").isNotNull() & (
-        F.col("LAST_CHANGE_SEQ").isNull() | (F.col("__seq") > F.col("LAST_CHANGE_SEQ")))
-    take_change = newer & F.col("__op").isin("I", "U")
-    deleted = newer & (F.col("__op") == "D")
-    keep_base = ~newer & F.col("CODMATERIA").isNotNull()
-    out = joined.where(take_change | keep_base).where(~deleted)
-    cols = [F.when(take_change, F.col("__id")).otherwise(F.col("CODMATERIA")).alias("CODMATERIA")]
-    cols += [F.when(take_change, F.col(f"__{c}")).otherwise(F.col(c)).alias(c) for c in STORY_FIELDS]
-    cols += [F.when(take_change, F.col("__seq")).otherwise(F.col("LAST_CHANGE_SEQ")).alias("LAST_CHANGE_SEQ")]
-    return out.select(*cols)
+    table_rows = stories.select(
+        "CODMATERIA", F.coalesce(F.col("LAST_CHANGE_SEQ"), F.lit(-(2 ** 63))).alias("__rank"),
+        F.lit("T").alias("__op"), *STORY_FIELDS, "LAST_CHANGE_SEQ")
+    change_rows = changes.select(
+        "CODMATERIA", F.col("CHANGE_SEQ").alias("__rank"), F.col("Op").alias("__op"), *STORY_FIELDS,
+        F.col("CHANGE_SEQ").alias("LAST_CHANGE_SEQ"))
+    events = table_rows.unionByName(change_rows)
+    last = events.groupBy("CODMATERIA").agg(
+        F.max_by(F.struct("__op", *STORY_FIELDS, "LAST_CHANGE_SEQ"), F.col("__rank")).alias("e"))
+    return last.where(F.col("e.__op") != "D").select(
+        "CODMATERIA", *[F.col(f"e.{c}").alias(c) for c in STORY_FIELDS], F.col("e.LAST_CHANGE_SEQ"))
 
 
 def _export(spark, tables_dir):
@@ -71,7 +65,8 @@ def _changes(spark, tables_dir):
 
 def apply_story_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exported stories with the whole change feed merged in."""
-    return apply_changes(_export(spark, tables_dir).select(*model.STORY_COLUMNS), _changes(spark, tables_dir))
+    export = read_table(spark, tables_dir, model.STORY_TABLE).select(*model.STORY_COLUMNS)
+    return apply_changes(export, _changes(spark, tables_dir))
 
 
 def merge_into_table(spark: SparkSession, story_table: str, changes: DataFrame) -> DataFrame:
@@ -89,7 +84,7 @@ def merge_into_table(spark: SparkSession, story_table: str, changes: DataFrame)
 def stories_as_of(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The story table as it stood at ``as_of``: export rows and changes committed by then."""
     t = ntz(as_of)
-    export = _export(spark, tables_dir).where(F.col("TIMESTAMP") <= t)
+    export = read_table(spark, tables_dir, model.STORY_TABLE).where(F.col("TIMESTAMP") <= t)
     changes = _changes(spark, tables_dir).where(F.col("TIMESTAMP") <= t)
     return apply_changes(export.select(*model.STORY_COLUMNS), changes)
 
