@@ -56,6 +56,18 @@ def test_ordinal_is_gapless_and_ordered(spark):
     assert keys == sorted(keys)
 
 
+@pytest.mark.parametrize("buckets", [1, 37])
+def test_ordinal_with_many_buckets(spark, buckets):
+    from newslake.operators.ordinal import with_ordinal
+    from newslake.sources.tables import read_table
+    df = read_table(spark, sf_dir("sf0.01"), "materia")
+    rows = with_ordinal(df, "CODMATERIA", "index", buckets=buckets).select("CODMATERIA", "index").collect()
+    by_index = sorted(rows, key=lambda r: r["index"])
+    assert [r["index"] for r in by_index] == list(range(df.count()))
+    keys = [r["CODMATERIA"] for r in by_index]
+    assert keys == sorted(keys)
+
+
 def test_active_reporters_date_range(spark):
     d = sf_dir("sf0.01")
     out = activity.active_reporters(spark, d, "2023-01-01", "2024-01-01").collect()
