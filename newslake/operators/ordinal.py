@@ -30,9 +30,12 @@ def with_ordinal(df: DataFrame, order_by: str, name: str = "index", buckets: int
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
         cuts = sorted(set(keyed.approxQuantile("__key", probs, relative_error)))
-    splits = [float("-inf")] + cuts + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="__key", outputCol="__bucket",
-                          handleInvalid="keep").transform(keyed)
+    if cuts:
+        splits = [float("-inf")] + cuts + [float("inf")]
+        bucketed = Bucketizer(splits=splits, inputCol="__key", outputCol="__bucket",
+                              handleInvalid="keep").transform(keyed)
+    else:
+        bucketed = keyed.withColumn("__bucket", F.lit(0.0))
     # Null keys land in the extra "invalid" bucket; put them first.
     bucketed = bucketed.withColumn(
         "__bucket", F.when(F.col("__key").isNull(), F.lit(-1.0)).otherwise(F.col("__bucket")))
