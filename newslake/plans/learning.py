@@ -50,6 +50,8 @@ def classify_stories(df: DataFrame, label: str) -> DataFrame:
     labelled = labelled.withColumn("__label", F.col(label).cast("string"))
     held_out = (F.col("CODMATERIA") % TEST_MODULUS) == 0
     train, test = labelled.where(~held_out), labelled.where(held_out)
+    if not train.take(1):
+        return df.sparkSession.createDataFrame([], "CODMATERIA BIGINT, ACTUAL BIGINT, PREDICTED BIGINT")
     indexer = StringIndexer(inputCol="__label", outputCol="__y", handleInvalid="keep")
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_FEATURES)
     nb = NaiveBayes(featuresCol="features", labelCol="__y", modelType="multinomial", smoothing=1.0)
@@ -107,6 +109,9 @@ def slug_topic_clusters(spark: SparkSession, tables_dir: str, topics: int = 20,
     k-means); each topic is described by its most frequent words."""
     s = _stories_rows(spark, tables_dir).select(
         "CODMATERIA", F.concat(_words("MA_RETRANCA", ""), _words("MA_LOCAL", "@")).alias("tokens"))
+    if not s.take(1):
+        return spark.createDataFrame(
+            [], "CODMATERIA BIGINT, TOPIC INT, TOPIC_SIZE BIGINT, TOPIC_TERMS ARRAY<STRING>")
     stages = [HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 14),
               IDF(inputCol="tf", outputCol="tfidf"),
               Normalizer(inputCol="tfidf", outputCol="features"),

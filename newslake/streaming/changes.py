@@ -127,7 +127,9 @@ def run_story_changes(spark: SparkSession, export: DataFrame, source: str, table
     upserts the latest change of every story it touched, rewriting only the
     table buckets those stories fall in.
     """
-    table = BucketedTable(spark, table_path, "CODMATERIA", buckets)
+    schema = ", ".join(f.strip() for f in model.SCHEMAS[model.STORY_TABLE].split(",")
+                       if f.split()[0] not in model.LOAD_COLUMNS) + ", LAST_CHANGE_SEQ BIGINT"
+    table = BucketedTable(spark, table_path, "CODMATERIA", schema, buckets)
     table.init(export.select(*model.STORY_COLUMNS).withColumn("LAST_CHANGE_SEQ", F.lit(None).cast("bigint")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:

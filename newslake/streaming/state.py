@@ -53,28 +53,25 @@ class VersionedTable:
 
 
 class BucketedTable:
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: str, buckets: int = 64):
         self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), key, buckets
+        self._schema_b = f"{schema}, DELETED BOOLEAN, bucket INT"
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
-    def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).limit(0).collect()
-            return True
-        except AnalysisException:
-            return False
+    def _all(self) -> DataFrame:
+        return self.spark.read.schema(self._schema_b).parquet(self.path)
 
     def init(self, df: DataFrame) -> None:
         """Write the starting rows (with DELETED = false) unless the table exists."""
-        if not self.exists():
+        if not _exists(self.spark, self.path, self._schema_b):
             (df.withColumn("DELETED", F.lit(False)).withColumn("bucket", self._bucket())
              .write.mode("overwrite").partitionBy("bucket").parquet(self.path))
 
     def read(self) -> DataFrame:
         """Live rows (tombstones dropped)."""
-        return self.spark.read.parquet(self.path).where(~F.col("DELETED")).drop("DELETED", "bucket")
+        return self._all().where(~F.col("DELETED")).drop("DELETED", "bucket")
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the rows of the keys in ``rows`` (which carry DELETED)."""
@@ -83,7 +80,7 @@ class BucketedTable:
         touched = [r[0] for r in rows.select("bucket").distinct().collect()]
         if not touched:
             return
-        current = self.spark.read.parquet(self.path).where(F.col("bucket").isin(touched))
+        current = self._all().where(F.col("bucket").isin(touched))
         kept = current.join(rows.select(self.key), self.key, "left_anti")
         merged = kept.unionByName(rows).checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
