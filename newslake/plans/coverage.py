@@ -76,10 +76,7 @@ def seasonality(df: DataFrame) -> DataFrame:
     """Mean stories per calendar month over the mean of all months in the span,
     empty months counted as zero."""
     monthly = count_by(df.withColumn("M", F.trunc(F.col("MA_DATA"), "month")), "M")
-    span = monthly.agg(F.min("M").alias("lo"), F.max("M").alias("hi")).where(F.col("lo").isNotNull())
-    months = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("M"))
-    filled = months.join(monthly, "M", "left").select(
-        F.month("M").alias("MONTH"), F.coalesce(F.col("TOTAL"), F.lit(0)).alias("TOTAL"))
+    filled = fill_gaps(monthly, "M", "MONTH").select(F.month("M").alias("MONTH"), "TOTAL")
     overall = filled.select(F.avg("TOTAL")).scalar()
     per_month = filled.groupBy("MONTH").agg(F.avg("TOTAL").cast("double").alias("MEAN_TOTAL"))
     return per_month.select(F.col("MONTH").cast("int"), "MEAN_TOTAL",
@@ -111,13 +108,25 @@ def weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         "WEEKDAY", "HOUR", F.coalesce(F.col("TOTAL"), F.lit(0)).cast("bigint").alias("TOTAL"))
 
 
+def fill_gaps(counts: DataFrame, period: str, step: str) -> DataFrame:
+    """Counts per period with every missing period in between added as 0.
+
+    Each period's row expands to itself plus the empty periods before the
+    next one (``lead`` over the periods, then ``sequence``), so the calendar
+    needs no separate span query or join. The window runs over one row per
+    active period, a calendar-sized series whatever the data volume.
+    """
+    with_next = counts.withColumn("__next", F.lead(period).over(Window.orderBy(period)))
+    last = F.coalesce(F.col("__next") - F.expr(f"INTERVAL 1 {step}"), F.col(period))
+    expanded = with_next.select(F.col(period).alias("__p"), "TOTAL",
+                                F.explode(F.sequence(F.col(period), last, F.expr(f"INTERVAL 1 {step}"))).alias(period))
+    return expanded.select(period, F.when(F.col(period) == F.col("__p"), F.col("TOTAL"))
+                           .otherwise(F.lit(0)).cast("bigint").alias("TOTAL"))
+
+
 def daily_totals(dated: DataFrame) -> DataFrame:
     """Rows per calendar day for every day from the first to the last, zeros included."""
-    daily = count_by(dated.select(F.to_date("MA_DATA").alias("DAY")), "DAY")
-    span = daily.agg(F.min("DAY").alias("lo"), F.max("DAY").alias("hi")).where(F.col("lo").isNotNull())
-    days = span.select(F.explode(F.sequence("lo", "hi")).alias("DAY"))
-    return days.join(daily, "DAY", "left").select(
-        "DAY", F.coalesce(F.col("TOTAL"), F.lit(0)).cast("bigint").alias("TOTAL"))
+    return fill_gaps(count_by(dated.select(F.to_date("MA_DATA").alias("DAY")), "DAY"), "DAY", "DAY")
 
 
 def daily_volume_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
