@@ -50,3 +50,30 @@ def with_ordinal(df: DataFrame, order_by: str, name: str = "index", buckets: int
     out = numbered.join(offset_df, numbered["__bucket"] == offset_df["__b"], "inner")
     return out.withColumn(name, (F.col("__offset") + F.col("__local")).cast("bigint")).drop(
         "__key", "__bucket", "__b", "__offset", "__local")
+
+
+def rank_within_groups(df: DataFrame, group: str, value: str, name: str = "__rank",
+                       partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1-based position of each row within its ``group`` when
+    ordered by ``value`` (ties in arbitrary order), exactly.
+
+    Rows are range-partitioned on (group, value), so a large group is spread
+    over many tasks instead of being sorted in one. Each task numbers its
+    rows per group; a group's offset in a task is the count of its rows in
+    all lower tasks (a table with one row per task and group). The ranged
+    rows are checkpointed first so both passes see the same partitions.
+    """
+    from newslake.session import checkpoint_root
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    partitions = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = (df.repartitionByRange(partitions, group, value)
+              .withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True))
+    per_task = ranged.groupBy("__pid", group).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_task.select("__pid", group, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    local = Window.partitionBy("__pid", group).orderBy(value)
+    numbered = ranged.withColumn("__local", F.row_number().over(local))
+    out = numbered.join(offsets, ["__pid", group])
+    return out.withColumn(name, (F.col("__offset") + F.col("__local")).cast("bigint")).drop(
+        "__pid", "__offset", "__local")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from newslake import model
 from newslake.functions.dates import ntz, seconds_between
 from newslake.operators.dedupe import deduplicate
+from newslake.operators.ordinal import rank_within_groups
 from newslake.sources.tables import read_table
 
 STORY_FIELDS = model.STORY_COLUMNS[1:]          # the nine columns a change sets
@@ -143,24 +144,30 @@ def landing_delays(changes: DataFrame) -> DataFrame:
 def change_landing_delay(spark: SparkSession, tables_dir: str, late_seconds: float = 3600.0) -> DataFrame:
     """Per commit day: changes, nearest-rank p50/p95 and max delay, late changes.
 
-    Nearest-rank percentiles are exact: within each day, a range-frame count
-    gives each delay the number of delays at or below it; p is the smallest
-    delay whose count reaches p% of the day.
+    The nearest-rank p-th percentile of n delays is the k-th smallest with
+    k = ceil(p * n / 100). Exact ranks within each day come from
+    :func:`rank_within_groups`, which spreads a busy day over many tasks.
     """
     d = landing_delays(_changes(spark, tables_dir)).select(F.to_date("TIMESTAMP").alias("DAY"), "DELAY")
-    by_day = Window.partitionBy("DAY")
-    upto = by_day.orderBy("DELAY").rangeBetween(Window.unboundedPreceding, 0)
-    ranked = d.withColumn("__n", F.count(F.lit(1)).over(by_day)).withColumn("__c", F.count(F.lit(1)).over(upto))
-
-    def pct(p):
-        return F.min(F.when(F.col("__c") * 100 >= F.col("__n") * p, F.col("DELAY")))
-    return ranked.groupBy("DAY").agg(
+    ranked = rank_within_groups(d, "DAY", "DELAY", "__r")
+    per_day = d.groupBy("DAY").agg(
         F.count(F.lit(1)).alias("CHANGES"),
-        pct(50).cast("double").alias("P50_SECONDS"),
-        pct(95).cast("double").alias("P95_SECONDS"),
         F.max("DELAY").cast("double").alias("MAX_SECONDS"),
         F.count_if(F.col("DELAY") > late_seconds).alias("LATE"))
 
+    def kth(p):
+        return ((F.col("CHANGES") * p + 99) / 100).cast("bigint")
+
+    targets = per_day.select("DAY", kth(50).alias("__k50"), kth(95).alias("__k95"))
+    picked = (ranked.join(targets, "DAY")
+              .where((F.col("__r") == F.col("__k50")) | (F.col("__r") == F.col("__k95")))
+              .groupBy("DAY").agg(
+                  F.max(F.when(F.col("__r") == F.col("__k50"), F.col("DELAY"))).alias("P50_SECONDS"),
+                  F.max(F.when(F.col("__r") == F.col("__k95"), F.col("DELAY"))).alias("P95_SECONDS")))
+    return per_day.join(picked, "DAY").select(
+        "DAY", "CHANGES", F.col("P50_SECONDS").cast("double"), F.col("P95_SECONDS").cast("double"),
+        "MAX_SECONDS", "LATE")
+
 
 # ---- Reference SQL (DuckDB dialect) ----
 

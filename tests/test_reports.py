@@ -83,3 +83,22 @@ def test_volume_grains(spark):
     weekly = coverage.volume_by_period(spark, d, "week")
     assert weekly.groupBy().sum("TOTAL").collect()[0][0] == total
     assert {r[0] for r in weekly.selectExpr("dayofweek(PERIOD)").distinct().collect()} == {2}
+
+
+def test_rank_within_groups_splits_a_hot_group(spark):
+    from pyspark.sql import functions as F
+    from newslake.operators.ordinal import rank_within_groups
+    # Made-up values: group 0 holds most rows, with ties; groups 1-3 are small.
+    rows = [(0, float(i % 97)) for i in range(3000)] + [(g, float(i)) for g in (1, 2, 3) for i in range(7)]
+    df = spark.createDataFrame(rows, "g INT, v DOUBLE")
+    out = rank_within_groups(df, "g", "v", "r", partitions=13).collect()
+    by_group = {}
+    for r in out:
+        by_group.setdefault(r.g, []).append((r.r, r.v))
+    for g, items in by_group.items():
+        items.sort()
+        assert [r for r, _ in items] == list(range(1, len(items) + 1))
+        values = [v for _, v in items]
+        assert values == sorted(values)
+    parts = df.repartitionByRange(13, "g", "v").select(F.spark_partition_id().alias("p"), "g")
+    assert parts.where("g = 0").select("p").distinct().count() > 1
