@@ -81,7 +81,12 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by=(), mode: str = "overwrite") -> None:
+    """Write ``df`` as Parquet. Overwriting replaces the whole folder, every
+    partition included, whatever the session's partition overwrite mode;
+    jobs that replace single partitions ask for dynamic overwrite themselves."""
     writer = df.write.mode(mode)
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
