@@ -79,14 +79,40 @@ def mask_condition(col: Column, runs=model.MASK_RUNS, substrings=model.MASK_SUBS
     return F.lit(False) if cond is None else cond
 
 
-def clean_location(col: Column, synonyms: dict = model.LOCATION_SYNONYMS,
+def _sql_string(text: str) -> str:
+    """A Spark SQL string literal (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def clean_location_sql(column: str, synonyms: dict = model.LOCATION_SYNONYMS,
+                       sentinel: str = model.UNSPECIFIED) -> str:
+    """The cleaning of :func:`clean_location` as Spark SQL text over ``column``."""
+    c = f"`{column}`"
+    branches = [f"WHEN {c} = {_sql_string(raw)} THEN {_sql_string(canonical)}"
+                for raw, canonical in synonyms.items()]
+    tests = [f"contains({c}, {_sql_string(ch * 2)})" for ch in model.MASK_RUNS]
+    tests += [f"contains({c}, {_sql_string(t)})" for t in model.MASK_SUBSTRINGS]
+    words = "|".join(regex_literal(w) for w in model.MASK_WORDS)
+    infixes = "|".join(regex_literal(i) for i in model.MASK_INFIXES)
+    tests.append(f"{c} RLIKE {_sql_string(f'(?:^|{NON_WORD})(?:{words})(?:$|{NON_WORD})')}")
+    tests.append(f"{c} RLIKE {_sql_string(f'{WORD}(?:{infixes}){WORD}')}")
+    branches.append(f"WHEN {' OR '.join(tests)} THEN {_sql_string(sentinel)}")
+    return f"CASE {' '.join(branches)} ELSE {c} END"
+
+
+def clean_location(col, synonyms: dict = model.LOCATION_SYNONYMS,
                    sentinel: str = model.UNSPECIFIED) -> Column:
     """Synonyms first, then masking. Null and empty values stay as they are.
 
     Canonical names match no masking rule (the cleaning is idempotent), so a
     synonym's result is final and the mask is tested on the raw value: one
-    flat CASE in which every branch reads the column directly.
+    flat CASE in which every branch reads the column directly. Given a column
+    name with the standard rules, the CASE is parsed from SQL text in one call.
     """
+    if isinstance(col, str):
+        if synonyms is model.LOCATION_SYNONYMS and sentinel == model.UNSPECIFIED:
+            return F.expr(clean_location_sql(col))
+        col = F.col(col)
     expr = None
     for raw, canonical in synonyms.items():
         expr = (F.when(col == F.lit(raw), F.lit(canonical)) if expr is None

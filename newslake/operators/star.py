@@ -80,5 +80,6 @@ def denormalize(fact: DataFrame, dims: dict[str, DataFrame], lookups, columns,
                 max_broadcast_rows)
         side = checked[dim_key].select(F.col("__k").alias(f"__key_{lk.name}"),
                                        F.col("__v").alias(lk.name))
-        out = out.join(side, out[lk.code] == side[f"__key_{lk.name}"], "left").drop(f"__key_{lk.name}")
+        out = out.join(side, out[lk.code] == side[f"__key_{lk.name}"], "left")
+    # The final projection also drops the join keys.
     return out.select(*columns)

@@ -30,7 +30,7 @@ def curate(tables: dict[str, DataFrame],
     columns = list(model.CURATED_COLUMNS) + [c for c in keep if c not in model.CURATED_COLUMNS]
     joined = denormalize(spread(tables[model.STORY_TABLE]), tables, model.LOOKUPS,
                          columns, max_broadcast_rows)
-    return joined.withColumn("MA_LOCAL", clean_location(F.col("MA_LOCAL"))) if clean else joined
+    return joined.withColumn("MA_LOCAL", clean_location("MA_LOCAL")) if clean else joined
 
 
 def stories(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
@@ -49,7 +49,7 @@ def location_counts(spark: SparkSession, tables_dir: str, by=("MUNICIPIO",)) ->
     """
     raw = curate(read_star(spark, tables_dir), clean=False)
     per_raw = raw.groupBy(*by, "MA_LOCAL").agg(F.count(F.lit(1)).alias("n"))
-    cleaned = per_raw.withColumn("MA_LOCAL", clean_location(F.col("MA_LOCAL")))
+    cleaned = per_raw.withColumn("MA_LOCAL", clean_location("MA_LOCAL"))
     present = F.col("MA_LOCAL").isNotNull()
     filled = present & (F.trim(F.col("MA_LOCAL")) != "") & (F.col("MA_LOCAL") != model.UNSPECIFIED)
     return cleaned.groupBy(*by, "MA_LOCAL").agg(
@@ -60,7 +60,7 @@ def location_counts(spark: SparkSession, tables_dir: str, by=("MUNICIPIO",)) ->
 def clean_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw location (null included) with its cleaned form."""
     raw = read_table(spark, tables_dir, model.STORY_TABLE).select("MA_LOCAL").distinct()
-    return raw.select("MA_LOCAL", clean_location(F.col("MA_LOCAL")).alias("CLEANED"))
+    return raw.select("MA_LOCAL", clean_location("MA_LOCAL").alias("CLEANED"))
 
 
 # ---- Reference SQL (DuckDB dialect) over the source tables ----

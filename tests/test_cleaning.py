@@ -60,3 +60,9 @@ def test_idempotent(spark, cases_df):
     once = cases_df.select(clean_location(F.col("raw")).alias("x"))
     twice = once.select(F.col("x"), clean_location(F.col("x")).alias("y")).collect()
     assert all(r.x == r.y for r in twice)
+
+
+def test_sql_text_form_agrees(spark, cases_df):
+    out = cases_df.select(clean_location("raw").alias("a"), clean_location(F.col("raw")).alias("b"),
+                          "expected").collect()
+    assert all(r.a == r.b == r.expected for r in out)
