@@ -189,7 +189,7 @@ def staff_workload_all_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
                         for c in (*ROLE_CODES, "STORIES")])
 
 
-# ---- Reference SQL (DuckDB dialect) ----
+# ---- Expected-result SQL (DuckDB dialect) ----
 
 def _most_active_sql(role: str) -> str:
     return with_stories(

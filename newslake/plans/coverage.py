@@ -189,7 +189,7 @@ def volume_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies(daily_totals(dated_stories(spark, tables_dir)))
 
 
-# ---- Reference SQL (DuckDB dialect) ----
+# ---- Expected-result SQL (DuckDB dialect) ----
 
 CITY_COVERAGE_SQL = with_stories(
     "SELECT MUNICIPIO, COUNT(*) AS TOTAL, COUNT(*) / (SELECT COUNT(*) FROM stories) AS SHARE "

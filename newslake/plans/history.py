@@ -169,7 +169,7 @@ def change_landing_delay(spark: SparkSession, tables_dir: str, late_seconds: flo
         "MAX_SECONDS", "LATE")
 
 
-# ---- Reference SQL (DuckDB dialect) ----
+# ---- Expected-result SQL (DuckDB dialect) ----
 
 _CHANGES_SQL = "SELECT DISTINCT * FROM materia_cdc"
 _FIELDS = ", ".join(STORY_FIELDS)

@@ -130,7 +130,7 @@ def reconcile_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile(_materia(spark, tables_dir), stories(spark, tables_dir), "CODMATERIA")
 
 
-# ---- Reference SQL (DuckDB dialect) ----
+# ---- Expected-result SQL (DuckDB dialect) ----
 
 COUNT_STORIES_SQL = "SELECT COUNT(*) AS TOTAL FROM materia"
 

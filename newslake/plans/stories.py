@@ -63,7 +63,7 @@ def clean_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw.select("MA_LOCAL", clean_location("MA_LOCAL").alias("CLEANED"))
 
 
-# ---- Reference SQL (DuckDB dialect) over the source tables ----
+# ---- Expected-result SQL (DuckDB dialect) over the source tables ----
 
 def _sql_literal(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"

@@ -172,7 +172,7 @@ def stream_story_changes(spark: SparkSession, tables_dir: str, folder: str | Non
                              f"{folder}/stories", f"{folder}/checkpoint")
 
 
-# ---- Reference SQL (DuckDB dialect): final tables after the whole feed ----
+# ---- Expected-result SQL (DuckDB dialect): final tables after the whole feed ----
 
 _DELAY_SQL = "(epoch_us(LANDED_AT) - epoch_us(\"TIMESTAMP\")) / 1e6"
 

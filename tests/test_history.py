@@ -30,7 +30,8 @@ def test_changes_apply_in_sequence_order(spark):
 
     def ch(seq, op, id_, rep):
         return (seq, op, None, id_, rep, None, None, None, None, None, None, None, "x", None)
-    # Delivered out of order and twice: delete then re-insert of 1, update of unknown 3, delete of 2.
+    # Made-up changes for the test, delivered out of order and twice: delete
+    # then re-insert of 1, update of unknown 3, delete of 2.
     changes = spark.createDataFrame([ch(5, "I", 1, 11), ch(3, "D", 1, None), ch(3, "D", 1, None),
                                      ch(4, "U", 3, 33), ch(6, "D", 2, None), ch(1, "U", 2, 22)], ch_cols)
     out = {r.CODMATERIA: (r.CODREPORTER, r.LAST_CHANGE_SEQ)

@@ -15,7 +15,7 @@ TS = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$")
 
 
 def split_csv(line):
-    """Reference tokenizer: a list of fields (None for empty unquoted) or None if malformed."""
+    """Brute-force tokenizer: a list of fields (None for empty unquoted) or None if malformed."""
     fields, i, n = [], 0, len(line)
     while True:
         if i < n and line[i] == '"':
@@ -70,7 +70,7 @@ def to_ts(v):
         return "bad"
 
 
-def reference(folder):
+def expected_lines(folder):
     rows = pq.read_table(f"{folder}/materia_landing.parquet").to_pylist()
     parsed, bad = [], []
     for r in rows:
@@ -99,9 +99,9 @@ def reference(folder):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_parse_and_quarantine_match_reference(spark, folder):
+def test_parse_and_quarantine_match_brute_force(spark, folder):
     d = sf_dir(folder)
-    parsed, bad = reference(d)
+    parsed, bad = expected_lines(d)
     assert bad, "the landing table holds invalid lines"
     assert_same_rows(rows_of_spark(landing.parse_landing_csv(spark, d)), parsed)
     assert_same_rows(rows_of_spark(landing.quarantine_landing_lines(spark, d)), bad)
@@ -134,10 +134,10 @@ def test_quarantine_reasons_on_made_up_lines(spark):
     assert parsed[10].MA_LOCAL is None and parsed[10].TIMESTAMP is None
 
 
-def test_manifest_matches_reference(spark):
+def test_manifest_matches_brute_force(spark):
     d = sf_dir("odd")
     rows = pq.read_table(f"{d}/materia_landing.parquet").to_pylist()
-    _, bad = reference(d)
+    _, bad = expected_lines(d)
     bad_keys = {(b[0], b[1]) for b in bad}
     files = {}
     for r in rows:
