@@ -31,6 +31,15 @@ def top_k(df: DataFrame, measure: str, k: int, ties=()) -> DataFrame:
     return ranked(df, measure, ties).limit(k)
 
 
+def preview(df: DataFrame, n: int = 20, order_by=()) -> DataFrame:
+    """The first ``n`` rows, in ``order_by`` order when given (any rows otherwise).
+
+    With an order this is a top-k (each task keeps its best ``n``); without
+    one Spark stops reading as soon as ``n`` rows are found.
+    """
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def rank_desc(df: DataFrame, measure: str, partition_by=(), name: str = "RANK") -> DataFrame:
     """Add ``name`` = 1 + number of rows of the same partition with a larger measure.
 

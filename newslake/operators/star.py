@@ -21,6 +21,11 @@ def dimension(df: DataFrame, key: str, label: str) -> DataFrame:
     return df.select(key, label)
 
 
+def rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns (old name -> new name); other columns pass unchanged."""
+    return df.withColumnsRenamed(mapping)
+
+
 # Size decisions already made, keyed by the exact input files and the limit;
 # a rewritten table has new files, so it is checked again.
 _SIZE_CHECKS: dict[tuple, bool] = {}
