@@ -87,11 +87,18 @@ def hourly_counts(changes: DataFrame) -> DataFrame:
     drop the state of hours that can no longer change."""
     delay = seconds_between(F.col("LANDED_AT"), F.col("TIMESTAMP"))
     counted = distinct_changes(changes).where(delay <= TOO_LATE_SECONDS)
-    timed = counted.withColumn("__t", F.col("TIMESTAMP").cast("timestamp"))
+    # Watermarks need a zoned timestamp. The wall-clock commit time is mapped
+    # to the instant with the same reading in UTC and back, so hours align
+    # with the wall clock whatever the session time zone.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    timed = counted.withColumn("__t", F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("TIMESTAMP"))))
     agg = (timed.withWatermark("__t", f"{TOO_LATE} 1 hour")
            .groupBy(F.window("__t", "1 hour").alias("w"), "Op").agg(F.count(F.lit(1)).alias("CHANGES")))
-    return agg.select(F.col("w.start").cast("timestamp_ntz").alias("WINDOW_START"),
-                      F.col("w.end").cast("timestamp_ntz").alias("WINDOW_END"), "Op", "CHANGES")
+
+    def wall_clock(c):
+        return F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch)
+    return agg.select(wall_clock(F.col("w.start")).alias("WINDOW_START"),
+                      wall_clock(F.col("w.end")).alias("WINDOW_END"), "Op", "CHANGES")
 
 
 def run_hourly(spark: SparkSession, source: str, output: str, checkpoint: str,

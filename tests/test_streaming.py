@@ -116,3 +116,20 @@ def test_landing_stream_restarts_without_repeats(spark):
     assert_same_rows(rows_of_spark(got), rows_of_spark(landed.select("CODMATERIA", "CODREPORTER")))
     assert_same_rows(rows_of_spark(tables.reporter_counts.read()),
                      rows_of_spark(landed.groupBy("CODREPORTER").agg(F.count(F.lit(1)))))
+
+
+def test_hourly_windows_follow_the_wall_clock_in_any_session_zone(spark):
+    d = sf_dir(FOLDER)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = rows_of_spark(sc.stream_hourly_changes(spark, d, _scratch() + "/hourly"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    starts = {r[0] for r in got}
+    assert all(s.minute == 0 and s.second == 0 for s in starts)
+    cdc = read_table(spark, d, "materia_cdc")
+    kept = history.landing_delays(cdc).where(F.col("DELAY") <= 7 * 86400)
+    exp = kept.groupBy(F.date_trunc("hour", "TIMESTAMP").alias("s"), "Op").count().select(
+        F.col("s").cast("timestamp_ntz"), "Op", "count")
+    assert_same_rows([(r[0], r[2], r[3]) for r in got], rows_of_spark(exp))
