@@ -43,7 +43,8 @@ def preview(df: DataFrame, n: int = 20, order_by=()) -> DataFrame:
 def rank_desc(df: DataFrame, measure: str, partition_by=(), name: str = "RANK") -> DataFrame:
     """Add ``name`` = 1 + number of rows of the same partition with a larger measure.
 
-    Ties share a rank. Ranks come from a histogram of measure values per
+    ``measure`` is a row count per group (as from :func:`count_by`). Ties
+    share a rank. Ranks come from a histogram of measure values per
     partition, which stays small even when the groups are many.
     """
     parts = list(partition_by)
@@ -53,6 +54,10 @@ def rank_desc(df: DataFrame, measure: str, partition_by=(), name: str = "RANK")
     keys = [*parts, measure]
     hist = hist.select(*[F.col(c).alias(f"__h_{c}") for c in keys],
                        (F.coalesce(F.sum("__n").over(w), F.lit(0)) + 1).cast("int").alias(name))
+    # Distinct counts in a partition of N rows number at most sqrt(2N) (they
+    # are distinct positive integers summing to at most N), so the histogram
+    # is small by construction and safe to broadcast.
+    hist = F.broadcast(hist)
     cond = None
     for c in keys:
         eq = df[c].eqNullSafe(hist[f"__h_{c}"])
