@@ -84,6 +84,27 @@ def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def location_rule(col: Column, synonyms: dict = model.LOCATION_SYNONYMS) -> Column:
+    """Which cleaning rule decides a raw location: ``synonym``, ``run``,
+    ``substring``, ``word``, ``infix`` (masked by that kind of rule, first
+    kind that matches), ``kept``, ``empty`` or ``null``."""
+    def any_of(tests):
+        cond = None
+        for t in tests:
+            cond = t if cond is None else cond | t
+        return F.lit(False) if cond is None else cond
+    words = "|".join(regex_literal(w) for w in model.MASK_WORDS)
+    infixes = "|".join(regex_literal(i) for i in model.MASK_INFIXES)
+    return (F.when(col.isNull(), F.lit("null"))
+            .when(col.isin(*synonyms), F.lit("synonym"))
+            .when(any_of([col.contains(ch * 2) for ch in model.MASK_RUNS]), F.lit("run"))
+            .when(any_of([col.contains(t) for t in model.MASK_SUBSTRINGS]), F.lit("substring"))
+            .when(col.rlike(f"(?:^|{NON_WORD})(?:{words})(?:$|{NON_WORD})"), F.lit("word"))
+            .when(col.rlike(f"{WORD}(?:{infixes}){WORD}"), F.lit("infix"))
+            .when(col == "", F.lit("empty"))
+            .otherwise(F.lit("kept")))
+
+
 def clean_location_sql(column: str, synonyms: dict = model.LOCATION_SYNONYMS,
                        sentinel: str = model.UNSPECIFIED) -> str:
     """The cleaning of :func:`clean_location` as Spark SQL text over ``column``."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslake import model
-from newslake.functions.text import clean_location, mask_pattern
+from newslake.functions.text import NON_WORD, WORD, clean_location, location_rule, mask_pattern, regex_literal
 from newslake.operators.partitioning import spread
 from newslake.operators.star import DEFAULT_MAX_BROADCAST_ROWS, denormalize
 from newslake.sources.tables import read_star, read_table
@@ -63,6 +63,20 @@ def clean_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw.select("MA_LOCAL", clean_location("MA_LOCAL").alias("CLEANED"))
 
 
+def location_rule_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which cleaning rule decides the stories' locations: per rule kind, the
+    story rows and distinct raw values it decides (for tuning the rules).
+
+    Rows are counted per raw location first, so the rules run once per
+    distinct value.
+    """
+    m = read_table(spark, tables_dir, model.STORY_TABLE)
+    per_value = m.groupBy("MA_LOCAL").agg(F.count(F.lit(1)).alias("n"))
+    ruled = per_value.withColumn("RULE", location_rule(F.col("MA_LOCAL")))
+    return ruled.groupBy("RULE").agg(F.sum("n").cast("bigint").alias("ROWS"),
+                                     F.count(F.lit(1)).cast("bigint").alias("VALUES"))
+
+
 # ---- Expected-result SQL (DuckDB dialect) over the source tables ----
 
 def _sql_literal(text: str) -> str:
@@ -116,3 +130,24 @@ def with_stories(select: str, extra=()) -> str:
 
 
 CURATE_STORIES_SQL = with_stories("SELECT * FROM stories")
+
+
+def _rule_sql() -> str:
+    def any_contains(items):
+        return " OR ".join(f"contains(MA_LOCAL, {_sql_literal(t)})" for t in items)
+    words = "|".join(regex_literal(w) for w in model.MASK_WORDS)
+    infixes = "|".join(regex_literal(i) for i in model.MASK_INFIXES)
+    synonyms = ", ".join(_sql_literal(k) for k in model.LOCATION_SYNONYMS)
+    return (
+        "CASE WHEN MA_LOCAL IS NULL THEN 'null' "
+        f"WHEN MA_LOCAL IN ({synonyms}) THEN 'synonym' "
+        f"WHEN {any_contains([c * 2 for c in model.MASK_RUNS])} THEN 'run' "
+        f"WHEN {any_contains(model.MASK_SUBSTRINGS)} THEN 'substring' "
+        f"WHEN regexp_matches(MA_LOCAL, {_sql_literal(f'(?:^|{NON_WORD})(?:{words})(?:$|{NON_WORD})')}) THEN 'word' "
+        f"WHEN regexp_matches(MA_LOCAL, {_sql_literal(f'{WORD}(?:{infixes}){WORD}')}) THEN 'infix' "
+        "WHEN MA_LOCAL = '' THEN 'empty' ELSE 'kept' END")
+
+
+LOCATION_RULE_HITS_SQL = (
+    f"SELECT {_rule_sql()} AS RULE, SUM(n) AS ROWS, COUNT(*) AS \"VALUES\" FROM "
+    "(SELECT MA_LOCAL, COUNT(*) AS n FROM materia GROUP BY MA_LOCAL) GROUP BY 1")

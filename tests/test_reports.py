@@ -5,6 +5,7 @@ from newslake.plans import activity, coverage, quality, stories
 
 CASES = [
     (stories.clean_locations, stories.CLEAN_LOCATIONS_SQL),
+    (stories.location_rule_hits, stories.LOCATION_RULE_HITS_SQL),
     (quality.count_stories, quality.COUNT_STORIES_SQL),
     (quality.number_stories, quality.NUMBER_STORIES_SQL),
     (quality.deduplicate_stories, quality.DEDUPLICATE_STORIES_SQL),
