@@ -136,6 +136,31 @@ def story_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions(_export(spark, tables_dir), _changes(spark, tables_dir))
 
 
+def reassignments(versions_df: DataFrame) -> DataFrame:
+    """Per desk and month: story version transitions, how many changed the
+    reporter or the camera operator, and how many stories were reassigned.
+
+    A transition is a version after a story's first; its desk and month are
+    those of the new version (its CODEDITORIA and VALID_FROM).
+    """
+    w = Window.partitionBy("CODMATERIA").orderBy("VERSION")
+    steps = versions_df.select(
+        "CODMATERIA", "VERSION", "CODEDITORIA", F.trunc("VALID_FROM", "month").alias("MONTH"),
+        (~F.col("CODREPORTER").eqNullSafe(F.lag("CODREPORTER").over(w))).alias("__rep"),
+        (~F.col("CODCINEGRAFISTA").eqNullSafe(F.lag("CODCINEGRAFISTA").over(w))).alias("__cam"))
+    steps = steps.where(F.col("VERSION") > 1)
+    return steps.groupBy("CODEDITORIA", "MONTH").agg(
+        F.count(F.lit(1)).alias("TRANSITIONS"),
+        F.count_if("__rep").alias("REPORTER_CHANGES"),
+        F.count_if("__cam").alias("CAMERA_CHANGES"),
+        F.countDistinct(F.when(F.col("__rep") | F.col("__cam"), F.col("CODMATERIA"))).alias("STORIES_REASSIGNED"))
+
+
+def reporter_reassignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often stories change reporter or camera operator after export."""
+    return reassignments(story_versions(spark, tables_dir))
+
+
 def landing_delays(changes: DataFrame) -> DataFrame:
     return collapse_changes(changes).withColumn(
         "DELAY", seconds_between(F.col("LANDED_AT"), F.col("TIMESTAMP")))
@@ -215,3 +240,14 @@ CHANGE_LANDING_DELAY_SQL = (
     "SELECT DAY, COUNT(*) AS CHANGES, MIN(DELAY) FILTER (WHERE c * 100 >= n * 50) AS P50_SECONDS, "
     "MIN(DELAY) FILTER (WHERE c * 100 >= n * 95) AS P95_SECONDS, MAX(DELAY) AS MAX_SECONDS, "
     "COUNT(*) FILTER (WHERE DELAY > 3600) AS LATE FROM r GROUP BY DAY")
+
+REPORTER_REASSIGNMENTS_SQL = (
+    f"WITH v AS ({STORY_VERSIONS_SQL}), "
+    "s AS (SELECT CODMATERIA, VERSION, CODEDITORIA, CAST(date_trunc('month', VALID_FROM) AS DATE) AS MONTH, "
+    "CODREPORTER IS DISTINCT FROM lag(CODREPORTER) OVER (PARTITION BY CODMATERIA ORDER BY VERSION) AS rep, "
+    "CODCINEGRAFISTA IS DISTINCT FROM lag(CODCINEGRAFISTA) OVER (PARTITION BY CODMATERIA ORDER BY VERSION) AS cam "
+    "FROM v) "
+    "SELECT CODEDITORIA, MONTH, COUNT(*) AS TRANSITIONS, COUNT(*) FILTER (WHERE rep) AS REPORTER_CHANGES, "
+    "COUNT(*) FILTER (WHERE cam) AS CAMERA_CHANGES, "
+    "COUNT(DISTINCT CASE WHEN rep OR cam THEN CODMATERIA END) AS STORIES_REASSIGNED "
+    "FROM s WHERE VERSION > 1 GROUP BY 1, 2")

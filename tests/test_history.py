@@ -9,6 +9,7 @@ CASES = [
     (history.changes_per_story, history.CHANGES_PER_STORY_SQL),
     (history.story_versions, history.STORY_VERSIONS_SQL),
     (history.change_landing_delay, history.CHANGE_LANDING_DELAY_SQL),
+    (history.reporter_reassignments, history.REPORTER_REASSIGNMENTS_SQL),
 ]
 
 
