@@ -83,3 +83,21 @@ def manifest(lines: DataFrame) -> DataFrame:
 def landing_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary of each landed story file."""
     return manifest(read_table(spark, tables_dir, model.LANDING_TABLE))
+
+
+def freshness(lines: DataFrame) -> DataFrame:
+    """Per landed file: valid story lines, the newest export time among them
+    and how long after it the file landed (seconds; null without valid lines)."""
+    from newslake.functions.dates import seconds_between
+    c = classify(data_lines(lines))
+    per_file = c.groupBy("file_name").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count_if(F.col("reason").isNull()).alias("STORIES"),
+        F.max(F.when(F.col("reason").isNull(), F.col("TIMESTAMP"))).alias("NEWEST_EXPORT"))
+    return per_file.select("file_name", "landed_at", "STORIES", "NEWEST_EXPORT",
+                           seconds_between(F.col("landed_at"), F.col("NEWEST_EXPORT")).alias("LAG_SECONDS"))
+
+
+def landing_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fresh each landed story file is: lag from its newest export to landing."""
+    return freshness(read_table(spark, tables_dir, model.LANDING_TABLE))

@@ -158,3 +158,24 @@ def test_manifest_matches_brute_force(spark):
     got = rows_of_spark(landing.landing_file_manifest(spark, d))
     assert_same_rows(got, expected)
     assert any(r[-1] is not None for r in got)
+
+
+def test_freshness_matches_brute_force(spark):
+    d = sf_dir("odd")
+    rows = pq.read_table(f"{d}/materia_landing.parquet").to_pylist()
+    parsed, _ = expected_lines(d)
+    landed = {}
+    for r in rows:
+        landed.setdefault(r["file_name"], r["landed_at"])
+    newest, count = {}, {}
+    for p in parsed:
+        f, ts = p[0], p[-1]
+        count[f] = count.get(f, 0) + 1
+        if ts is not None and (newest.get(f) is None or ts > newest[f]):
+            newest[f] = ts
+    expected = []
+    for f, at in landed.items():
+        n = newest.get(f)
+        lag = None if n is None else (at - n).total_seconds()
+        expected.append((f, at, count.get(f, 0), n, lag))
+    assert_same_rows(rows_of_spark(landing.landing_freshness(spark, d)), expected)
