@@ -64,10 +64,24 @@ def _changes(spark, tables_dir):
     return read_table(spark, tables_dir, model.CHANGE_TABLE)
 
 
-def apply_story_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The exported stories with the whole change feed merged in."""
-    export = read_table(spark, tables_dir, model.STORY_TABLE).select(*model.STORY_COLUMNS)
-    return apply_changes(export, _changes(spark, tables_dir))
+MERGED_SCHEMA = (", ".join(f.strip() for f in model.SCHEMAS[model.STORY_TABLE].split(",")
+                           if f.split()[0] not in model.LOAD_COLUMNS) + ", LAST_CHANGE_SEQ BIGINT")
+
+
+def apply_story_changes(spark: SparkSession, tables_dir: str, story_table: str | None = None) -> DataFrame:
+    """Merge the whole change feed into the story table at ``story_table``.
+
+    A new table (the default) starts as the exported stories collapsed to
+    one row per id. The table is replaced by the merged result; running it
+    again with the same changes leaves it unchanged.
+    """
+    from newslake.session import work_dir
+    from newslake.sources.lake import write_parquet
+    if story_table is None:
+        story_table = work_dir(spark, "stories")
+        export = deduplicate(read_table(spark, tables_dir, model.STORY_TABLE).select(*model.STORY_COLUMNS))
+        write_parquet(export.withColumn("LAST_CHANGE_SEQ", F.lit(None).cast("bigint")), story_table)
+    return merge_into_table(spark, story_table, _changes(spark, tables_dir))
 
 
 def merge_into_table(spark: SparkSession, story_table: str, changes: DataFrame) -> DataFrame:
@@ -76,10 +90,12 @@ def merge_into_table(spark: SparkSession, story_table: str, changes: DataFrame)
     The current table is checkpointed first so the folder can be overwritten.
     """
     from newslake.session import checkpoint_root
+    from newslake.sources.lake import write_parquet
     checkpoint_root(spark)
-    current = spark.read.parquet(story_table).checkpoint(eager=True)
-    apply_changes(current, changes).write.mode("overwrite").parquet(story_table)
-    return spark.read.parquet(story_table)
+    current = spark.read.schema(MERGED_SCHEMA).parquet(story_table)
+    merged = apply_changes(current, changes).checkpoint(eager=True)
+    write_parquet(merged, story_table)
+    return spark.read.schema(MERGED_SCHEMA).parquet(story_table)
 
 
 def stories_as_of(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

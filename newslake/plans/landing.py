@@ -36,14 +36,17 @@ def parse_landing_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_lines(read_table(spark, tables_dir, model.LANDING_TABLE))
 
 
+QUARANTINE_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, reason STRING"
+
+
 def quarantine_landing_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Every landed story line that cannot be loaded, with its reason; written
-    to ``output`` as a Parquet table when given."""
-    q = quarantine_lines(read_table(spark, tables_dir, model.LANDING_TABLE))
-    if output:
-        q.write.mode("overwrite").parquet(output)
-        return spark.read.parquet(output)
-    return q
+    """Every landed story line that cannot be loaded, with its reason, written
+    to the quarantine table at ``output`` (a new folder when not given)."""
+    from newslake.session import work_dir
+    from newslake.sources.lake import write_parquet
+    output = output or work_dir(spark, "quarantine")
+    write_parquet(quarantine_lines(read_table(spark, tables_dir, model.LANDING_TABLE)), output)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(output)
 
 
 def earliest_landed(parsed: DataFrame) -> DataFrame:

@@ -40,3 +40,19 @@ def test_changes_apply_in_sequence_order(spark):
     assert out == {1: (11, 5), 3: (33, 4)}
     again = history.apply_changes(history.apply_changes(base, changes), changes)
     assert {r.CODMATERIA: (r.CODREPORTER, r.LAST_CHANGE_SEQ) for r in again.collect()} == out
+
+
+def test_story_table_replaced_and_rerun_is_stable(spark):
+    import tempfile
+    d = sf_dir("odd")
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/stories"
+    first = rows_of_spark(history.apply_story_changes(spark, d, None))
+    from newslake.operators.dedupe import deduplicate
+    from newslake.sources.tables import read_table
+    from pyspark.sql import functions as F
+    export = deduplicate(read_table(spark, d, "materia").select(*history.model.STORY_COLUMNS))
+    export.withColumn("LAST_CHANGE_SEQ", F.lit(None).cast("bigint")).write.parquet(table)
+    once = rows_of_spark(history.apply_story_changes(spark, d, table))
+    twice = rows_of_spark(history.apply_story_changes(spark, d, table))
+    assert_same_rows(once, first)
+    assert_same_rows(twice, first)
