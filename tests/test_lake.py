@@ -149,3 +149,16 @@ def test_copy_to_staging_and_parallel_read(spark):
         assert back.rdd.getNumPartitions() == parts
         assert back.columns == src.columns
         assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_command_line_jobs(spark):
+    from newslake import cli
+    d = sf_dir("sf0.001")
+    root = _scratch()
+    assert cli.main(["export", "--tables", d, "--landing", root + "/landing",
+                     "--loaded-at", "2025-01-01 00:00:00"]) == 0
+    assert cli.main(["promote", "--landing", root + "/landing", "--processed", root + "/promoted"]) == 0
+    assert cli.main(["curate", "--landing", root + "/landing", "--processed", root + "/processed",
+                     "--curated", root + "/curated", "--files", "2"]) == 0
+    assert len(_data_files(root + "/curated")) == 2
+    assert_same_rows(rows_of_spark(spark.read.parquet(root + "/curated")), rows_of_spark(stories(spark, d)))
