@@ -133,3 +133,17 @@ def test_hourly_windows_follow_the_wall_clock_in_any_session_zone(spark):
     exp = kept.groupBy(F.date_trunc("hour", "TIMESTAMP").alias("s"), "Op").count().select(
         F.col("s").cast("timestamp_ntz"), "Op", "count")
     assert_same_rows([(r[0], r[2], r[3]) for r in got], rows_of_spark(exp))
+
+
+def test_command_line_streams(spark):
+    from newslake import cli
+    d = sf_dir(FOLDER)
+    root = _scratch()
+    assert cli.main(["refresh-landed", "--source", sc.table_source(d, "materia_landing"), "--tables", d,
+                     "--out", root + "/landed", "--checkpoint", root + "/ck1"]) == 0
+    curated = sl.LandingTables.under(spark, root + "/landed").curated.read()
+    star = {n: read_table(spark, d, n) for n in model.SOURCE_TABLES}
+    star["materia"] = _batch_landed(spark, d)
+    assert_same_rows(rows_of_spark(curated), rows_of_spark(curate(star)))
+    assert cli.main(["stream-stories", "--source", sc.table_source(d, "materia_cdc"), "--tables", d,
+                     "--stories", root + "/stories", "--checkpoint", root + "/ck2"]) == 0
