@@ -13,6 +13,7 @@ Layout:
 * ``plans``     the jobs: each takes a SparkSession and the folder holding the
   source tables and returns a DataFrame.
 * ``streaming`` long-running jobs over arriving changes and landing files.
+* ``cli``       command-line entry for jobs submitted with their locations.
 """
 
 __version__ = "0.1.0"
