@@ -9,9 +9,11 @@ vectorised pandas UDFs; callers apply them to distinct values only.
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -155,6 +157,10 @@ def is_unfilled(col: Column, sentinel: str = model.UNSPECIFIED) -> Column:
 
 # ---- Unicode keys (Python helpers, applied batch-wise through Arrow) ----
 
+# The helpers below run in Python workers. Their module is shipped with the
+# functions (pickled by value), so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 def _collapse_upper(text: str) -> str:
     return " ".join(text.split()).upper()
 
