@@ -1,72 +1,74 @@
 """Graph algorithms as iterated DataFrame joins.
 
-Connected components use min-label propagation with pointer jumping; each
-round is one join with the edge list and one aggregation, and the labels are
-checkpointed to the shared checkpoint folder every round so lineage stays
-short and a lost executor recomputes one round at most. Rounds run to
-completion (no change left); a round limit only guards against misuse and
-fails loudly instead of returning partial components.
+Connected components alternate two star steps. The large step links every
+neighbour above a vertex to the smallest neighbour, the small step links the
+neighbours below it; both keep the components and shorten every path, so the
+edges become one star per component after a number of rounds that grows with
+the logarithm of the longest path, whatever the order of the ids. Each round's
+edges are written to the shared checkpoint folder and read back: the plan stays
+short, its size estimates start afresh, and a lost executor repeats one round.
 
 PageRank is a weighted power iteration with the same checkpointing.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslake.session import checkpoint_root
+from newslake.session import checkpoint_root, discard, materialize
+
 
+def _stars(e: DataFrame) -> DataFrame:
+    """One round over edges (hi, lo) with hi > lo."""
+    both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+        e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    large = (both.where(F.col("v") > F.col("u")).join(least, "u")
+             .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
+    low = large.groupBy("hi").agg(F.min("lo").alias("m"))
+    small = (large.join(low, "hi").where(F.col("lo") > F.col("m"))
+             .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
+    return small.unionByName(low.select("hi", F.col("m").alias("lo"))).distinct()
 
-def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Both directions of every edge, self-loops and repeats removed."""
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.where(F.col("src") != F.col("dst")).distinct()
 
+def _all_stars(e: DataFrame) -> bool:
+    """No vertex has two lower neighbours, or both a lower and a higher one."""
+    ends = e.select(F.col("hi").alias("v"), F.lit(1).alias("up")).unionByName(
+        e.select(F.col("lo").alias("v"), F.lit(0).alias("up")).distinct())
+    twice = ends.groupBy("v").agg(F.count(F.lit(1)).alias("n"), F.sum("up").alias("ups")).where(
+        (F.col("ups") > 1) | ((F.col("ups") == 1) & (F.col("n") > 1)))
+    return twice.isEmpty()
 
-def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "id",
-                         max_rounds: int = 200) -> DataFrame:
+
+def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "id") -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
     ``vertices`` has column ``vertex``; ``edges`` has ``src`` and ``dst`` of the
     same type. Returns (``vertex``, ``component``).
     """
-    spark = vertices.sparkSession
-    checkpoint_root(spark)
-    e = undirected(edges).checkpoint(eager=True)
-    labels = vertices.select(F.col(vertex).alias("v")).distinct().withColumn("label", F.col("v"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        # Smallest label among neighbours.
-        nb = (e.join(labels, e["src"] == labels["v"]).groupBy(e["dst"].alias("v"))
-              .agg(F.min("label").alias("nl")))
-        step = (labels.join(nb, "v", "left")
-                .select("v", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")))
-        # Pointer jumping: adopt the label of one's label.
-        hop = step.select(F.col("v").alias("hv"), F.col("label").alias("hl"))
-        jumped = (step.join(hop, step["label"] == hop["hv"], "left")
-                  .select("v", F.least(F.col("label"), F.coalesce(F.col("hl"), F.col("label"))).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.alias("n").join(labels.alias("o"), "v")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.select(F.col("v").alias(vertex), F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
-def with_component_size(components: DataFrame, vertex: str = "id") -> DataFrame:
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return components.join(sizes, "component")
-
-
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 500) -> DataFrame:
+    e, folder = materialize(edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct(), "edges")
+    while not _all_stars(e):
+        after, written = materialize(_stars(e), "edges")
+        discard(e.sparkSession, folder)
+        e, folder = after, written
+    labels = e.select(F.col("hi").alias("__v"), F.col("lo").alias("__root"))
+    ids = vertices.select(vertex).distinct()
+    return ids.join(labels, ids[vertex] == labels["__v"], "left").select(
+        vertex, F.coalesce("__root", vertex).alias("component"))
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank of a weighted undirected graph given as (src, dst, weight) with
     both directions present. Returns (v, score); scores sum to 1.
 
     score(v) = (1 - d) / V + d * sum_u score(u) * w(u, v) / W(u)
+
+    A round shrinks the distance to the answer by the damping factor at least,
+    and it starts below 2, so the rounds needed follow from the two settings.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -79,15 +81,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         return verts.withColumn("score", F.lit(0.0))
     scores = verts.withColumn("score", F.lit(1.0 / n)).checkpoint(eager=True)
     base = (1.0 - damping) / n
-    for _ in range(max_rounds):
+    for _ in range(math.ceil(math.log(tol / 2) / math.log(damping)) + 1):
         contrib = (trans.join(scores, trans["src"] == scores["v"])
                    .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("p") * F.col("score")).alias("s")))
-        new = (verts.join(contrib, "v", "left")
-               .select("v", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("score"))
-               .checkpoint(eager=True))
+        new, _folder = materialize(verts.join(contrib, "v", "left").select(
+            "v", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("score")), "ranks")
         delta = (new.alias("n").join(scores.alias("o"), "v")
                  .agg(F.sum(F.abs(F.col("n.score") - F.col("o.score")))).first()[0])
         scores = new
         if delta is not None and delta < tol:
-            return scores
-    raise RuntimeError(f"pagerank did not converge in {max_rounds} rounds")
+            break
+    return scores

@@ -6,7 +6,10 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Folders written by ``materialize`` in this process.
+_made: set[str] = set()
 
 
 def build_session(app: str = "newslake", master: str | None = None,
@@ -58,6 +61,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def materialize(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write rows to a new folder under the checkpoint root and read them back.
+
+    Cuts the plan like a checkpoint does, and survives lost executors; unlike
+    it, the rows read back carry their real size, not an estimate. Returns the
+    rows and their folder, which ``discard`` removes.
+    """
+    spark = df.sparkSession
+    folder = f"{checkpoint_root(spark)}/newslake/{name}-{uuid.uuid4().hex[:12]}"
+    _made.add(folder)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder), folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``materialize`` has made in this process; no other."""
+    _made.remove(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     root = checkpoint_root(spark)
