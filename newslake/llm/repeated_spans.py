@@ -45,7 +45,7 @@ PLACES = LENGTH - GRAM + 1
 #: A suffix as it is sorted: the LENGTH bytes from its start, then the bytes before it, nearest first.
 WIDTH = LENGTH + PLACES - 1
 #: Bytes of text in a run, and hashed at a time.
-RUN_BYTES, HASHED_AT_ONCE = 16 << 20, 1 << 19
+RUN_BYTES, HASHED_AT_ONCE = 16 << 20, 1 << 17
 #: Bytes that UTF-8 never has: past the ends of a text, and in place of zero bytes.
 OUTSIDE, ZERO = 0xFF, 0xFE
 NO_ID = 2**63 - 1
@@ -53,13 +53,29 @@ NO_ID = 2**63 - 1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    h = data.astype(np.uint64)
+def _rolling_hashes(data: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each string of GRAM bytes, good enough to choose by."""
+    h = data.astype(np.uint32)
     width, factor = 1, int(_MIX)
     while width < GRAM:
-        h = h[:-width] * np.uint64(factor) + h[width:]
-        width, factor = 2 * width, factor * factor % 2**64
-    h ^= h >> np.uint64(29)
+        h = h[:-width] * np.uint32(factor % 2**32) + h[width:]
+        width, factor = 2 * width, factor * factor
+    h ^= h >> np.uint32(15)
+    return h * np.uint32(0x9E3779B1)
+
+
+def _strings(data: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """The ``size`` bytes from each place, one row a place."""
+    every = np.ndarray(len(data) - size + 1, f"V{size}", data, strides=(1,))
+    return every[places].view(np.uint8).reshape(-1, size)
+
+
+def _string_hashes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the strings of GRAM bytes at the given places."""
+    h = np.zeros(len(places), np.uint64)
+    for word in _strings(data, places, GRAM).view("<u8").T:
+        h = (h ^ word) * _MIX
+        h ^= h >> np.uint64(29)
     return h * _MIX
 
 
@@ -85,23 +101,20 @@ class Run:
 
     def choose(self) -> tuple[np.ndarray, np.ndarray]:
         """Chosen places in the buffer and the hashes of the strings there."""
-        places, hashes, margin = [], [], LENGTH + PLACES
+        places, margin = [np.zeros(0, np.int64)], LENGTH + PLACES
         for at in range(0, len(self.data), HASHED_AT_ONCE):
             low = max(0, at - margin)
             part = self.data[low:at + HASHED_AT_ONCE + margin]
             if len(part) < LENGTH:
                 break
-            h = _gram_hashes(part)
-            high = (h >> np.uint64(32)).astype(np.uint32)
-            least = np.pad(_sliding(high, PLACES, np.minimum), PLACES - 1)
-            chosen = np.flatnonzero(_sliding(least, PLACES, np.maximum) == high)
-            chosen = chosen[(chosen >= at - low) & (chosen < at - low + HASHED_AT_ONCE)]
-            places.append(chosen + low)
-            hashes.append(h[chosen])
-        places, hashes = (np.concatenate([np.zeros(0, t), *x]) for t, x in ((np.int64, places), (np.uint64, hashes)))
+            h = _rolling_hashes(part)
+            least = np.pad(_sliding(h, PLACES, np.minimum), PLACES - 1)
+            chosen = np.flatnonzero(_sliding(least, PLACES, np.maximum) == h)
+            places.append(chosen[(chosen >= at - low) & (chosen < at - low + HASHED_AT_ONCE)] + low)
+        places = np.concatenate(places)
         doc = self.document(places)
         own = (doc >= 0) & (places + GRAM <= self.starts[doc] + self.sizes[doc]) & (self.sizes[doc] >= LENGTH)
-        return places[own], hashes[own]
+        return places[own], _string_hashes(self.data, places[own])
 
     def document(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.starts, places, "right") - 1
@@ -143,9 +156,8 @@ class Suffixes:
 
 
 def sort_suffixes(run: Run, places: np.ndarray, hashes: np.ndarray) -> Suffixes:
-    after = np.lib.stride_tricks.sliding_window_view(run.data, LENGTH)[places]
-    before = np.lib.stride_tricks.sliding_window_view(run.data, PLACES - 1)[places - PLACES + 1][:, ::-1]
-    rows = np.ascontiguousarray(np.hstack([after, before]))
+    before = _strings(run.data, places - PLACES + 1, PLACES - 1)[:, ::-1]
+    rows = np.hstack([_strings(run.data, places, LENGTH), before])
     order = np.argsort(np.frombuffer(rows, f"S{WIDTH}") if len(rows) else places, kind="stable")
     rows, places, hashes = rows[order], places[order], hashes[order]
     new = np.r_[True, (rows[1:] != rows[:-1]).any(1)] if len(rows) else np.zeros(0, bool)
