@@ -1,9 +1,9 @@
 """Star-schema joins: resolve codes to labels with left outer equi-joins.
 
-A dimension is broadcast only after its size is checked: its row count must
-stay under ``max_broadcast_rows``. Larger dimensions (staff grows with the
-data) fall back to a shuffle join, where adaptive execution splits skewed
-keys such as a reporter on a tenth of all stories.
+Spark picks the join for each dimension by its size in bytes: those under
+``spark.sql.autoBroadcastJoinThreshold`` are broadcast, larger ones shuffled,
+where adaptive execution splits skewed keys such as a reporter on a tenth of
+all stories.
 """
 
 from __future__ import annotations
@@ -11,80 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Key plus a short label is well under 100 bytes a row, so this keeps a
-# broadcast table below roughly 100 MB on every executor.
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
-
-
-def dimension(df: DataFrame, key: str, label: str) -> DataFrame:
-    """Narrow a dimension table to its key and label."""
-    return df.select(key, label)
-
 
 def rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Rename columns (old name -> new name); other columns pass unchanged."""
     return df.withColumnsRenamed(mapping)
 
 
-# Size decisions already made, keyed by the exact input files and the limit;
-# a rewritten table has new files, so it is checked again.
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    Counting a narrowed dimension is a metadata-light scan; the check keeps
-    a growing table from being shipped to every executor.
-    """
-    if max_rows <= 0:
-        return df
-    files = tuple(sorted(df.inputFiles()))
-    key = (files, max_rows, df.schema.simpleString()) if files else None
-    if key is not None and key in _SIZE_CHECKS:
-        small = _SIZE_CHECKS[key]
-    else:
-        # Counting one row past the limit is enough to decide.
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if key is not None:
-            _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
-
-
-def lookup(fact: DataFrame, dim: DataFrame, code: str, key: str, label: str,
-           name: str, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-           sized: DataFrame | None = None) -> DataFrame:
-    """Left-join ``dim`` on ``fact[code] == dim[key]`` and add ``dim[label]`` as ``name``.
-
-    A null or unmatched code keeps the fact row with a null label; a key held
-    k times by the dimension yields k rows. ``sized`` passes a dimension that
-    was already size-checked, so a dimension used for several roles is
-    counted once and its broadcast reused.
-    """
-    k = f"__key_{name}"
-    side = sized if sized is not None else sized_broadcast(
-        dim.select(F.col(key).alias(k), F.col(label).alias(name)), max_broadcast_rows)
-    joined = fact.join(side, fact[code] == side[k], "left")
-    return joined.drop(k)
-
-
-def denormalize(fact: DataFrame, dims: dict[str, DataFrame], lookups, columns,
-                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def denormalize(fact: DataFrame, dims: dict[str, DataFrame], lookups, columns) -> DataFrame:
     """Fold left lookups over ``fact``, then keep ``columns`` in order.
 
-    ``dims`` maps a table name to its DataFrame. Each dimension projection is
-    size-checked once and reused for every lookup that names it.
+    ``dims`` maps a table name to its DataFrame. A null or unmatched code keeps
+    the fact row with a null label; a key held k times by the dimension yields
+    k rows. The same projection is used for every lookup that names a
+    dimension, so its broadcast is reused.
     """
-    checked: dict[tuple, DataFrame] = {}
     out = fact
     for lk in lookups:
-        dim_key = (lk.table, lk.key, lk.label)
-        if dim_key not in checked:
-            checked[dim_key] = sized_broadcast(
-                dims[lk.table].select(F.col(lk.key).alias("__k"), F.col(lk.label).alias("__v")),
-                max_broadcast_rows)
-        side = checked[dim_key].select(F.col("__k").alias(f"__key_{lk.name}"),
-                                       F.col("__v").alias(lk.name))
+        side = dims[lk.table].select(F.col(lk.key).alias(f"__key_{lk.name}"), F.col(lk.label).alias(lk.name))
         out = out.join(side, out[lk.code] == side[f"__key_{lk.name}"], "left")
     # The final projection also drops the join keys.
     return out.select(*columns)

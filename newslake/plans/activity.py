@@ -16,7 +16,6 @@ from newslake import model
 from newslake.functions.dates import in_range, plausible_date, seconds_between, week_start, year_of
 from newslake.operators.dedupe import deduplicate
 from newslake.operators.ranking import count_by, rank_desc, ranked, top_k_per_group
-from newslake.operators.star import sized_broadcast
 from newslake.plans.stories import stories, with_stories
 from newslake.sources.tables import read_table
 
@@ -161,7 +160,7 @@ def crew_loyalty(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reporter_city_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many cities each reporter covers and the share of the top city."""
-    cities = sized_broadcast(read_table(spark, tables_dir, model.CITY_TABLE)
+    cities = (read_table(spark, tables_dir, model.CITY_TABLE)
                              .select(F.col("CODMUNICIPIO").alias("__city")).distinct())
     s = _stories_rows(spark, tables_dir).where(F.col("CODREPORTER").isNotNull())
     s = s.join(cities, s["CODMUNICIPIO"] == cities["__city"], "left_semi")

@@ -16,7 +16,6 @@ from newslake.functions.text import accentless_key_udf, is_blank, name_key_udf,
 from newslake.operators.dedupe import deduplicate
 from newslake.operators.graph import connected_components
 from newslake.operators.sessions import chain_ids
-from newslake.operators.star import sized_broadcast
 from newslake.sources.tables import read_table
 
 FOLLOW_UP_GAP_SECONDS = 72 * 3600
@@ -154,7 +153,7 @@ def crew_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
             pairs = p if pairs is None else pairs.unionByName(p)
     pairs = pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
     pairs = pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
-    staff = sized_broadcast(read_table(spark, tables_dir, model.STAFF_TABLE)
+    staff = (read_table(spark, tables_dir, model.STAFF_TABLE)
                             .select(F.col("CODUSUARIO").alias("__id")).distinct())
     pairs = pairs.join(staff, pairs["src"] == staff["__id"], "left_semi")
     return pairs.join(staff, pairs["dst"] == staff["__id"], "left_semi")
@@ -175,7 +174,7 @@ def staff_pagerank(spark: SparkSession, tables_dir: str, damping: float = 0.85)
     from newslake.operators.graph import pagerank
     s = _stories_rows(spark, tables_dir).select(
         F.col("CODREPORTER").alias("a"), F.col("CODCINEGRAFISTA").alias("b"))
-    staff = sized_broadcast(read_table(spark, tables_dir, model.STAFF_TABLE)
+    staff = (read_table(spark, tables_dir, model.STAFF_TABLE)
                             .select(F.col("CODUSUARIO").alias("__id")).distinct())
     s = s.where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
     s = s.join(staff, s["a"] == staff["__id"], "left_semi").join(staff, s["b"] == staff["__id"], "left_semi")

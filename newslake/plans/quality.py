@@ -15,7 +15,6 @@ from newslake.functions.dates import ntz
 from newslake.functions.text import is_blank
 from newslake.operators.dedupe import deduplicate, fill_missing
 from newslake.operators.ordinal import with_ordinal
-from newslake.operators.star import sized_broadcast
 from newslake.plans.stories import stories, with_stories
 from newslake.sources.tables import read_table
 
@@ -63,7 +62,7 @@ def check_key_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = []
     joined = fact.select(*model.CODE_COLUMNS)
     for lk in model.LOOKUPS:
-        keys = sized_broadcast(read_table(spark, tables_dir, lk.table)
+        keys = (read_table(spark, tables_dir, lk.table)
                                .select(F.col(lk.key).alias(f"__k_{lk.code}")).distinct()
                                .withColumn(f"__hit_{lk.code}", F.lit(True)))
         joined = joined.join(keys, joined[lk.code] == keys[f"__k_{lk.code}"], "left")

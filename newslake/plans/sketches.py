@@ -61,5 +61,13 @@ def approx_top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_stories_by_desk(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                            seed: int = 42) -> DataFrame:
     """Each story row kept independently with probability ``fraction``, so every
-    desk is sampled at that rate; the same seed and input give the same rows."""
-    return stories(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    desk is sampled at that rate; the same seed and rows give the same sample.
+
+    A row's draw is a hash of the seed, its values and, for repeated rows, the
+    number of the copy. How the table is stored or split plays no part.
+    """
+    rows = stories(spark, tables_dir)
+    copies = rows.groupBy(*rows.columns).count().withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))))
+    shown = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+    draw = F.pmod(F.xxhash64(F.lit(seed), "copy", shown), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return copies.where(draw < fraction).select(*rows.columns)

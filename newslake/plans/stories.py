@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from newslake import model
 from newslake.functions.text import NON_WORD, WORD, clean_location, location_rule, mask_pattern, regex_literal
 from newslake.operators.partitioning import spread
-from newslake.operators.star import DEFAULT_MAX_BROADCAST_ROWS, denormalize
+from newslake.operators.star import denormalize
 from newslake.sources.tables import read_star, read_table
 
 
-def curate(tables: dict[str, DataFrame],
-           max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, keep=(), clean: bool = True) -> DataFrame:
+def curate(tables: dict[str, DataFrame], keep=(), clean: bool = True) -> DataFrame:
     """Curated stories from the five star tables (keyed by table name).
 
     ``keep`` names story-table columns to carry after the curated ones
@@ -28,8 +27,7 @@ def curate(tables: dict[str, DataFrame],
     distinct value once (see :func:`location_counts`).
     """
     columns = list(model.CURATED_COLUMNS) + [c for c in keep if c not in model.CURATED_COLUMNS]
-    joined = denormalize(spread(tables[model.STORY_TABLE]), tables, model.LOOKUPS,
-                         columns, max_broadcast_rows)
+    joined = denormalize(spread(tables[model.STORY_TABLE]), tables, model.LOOKUPS, columns)
     return joined.withColumn("MA_LOCAL", clean_location("MA_LOCAL")) if clean else joined
 
 

@@ -30,6 +30,8 @@ def build_session(app: str = "newslake", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Narrowed to key and label, a million staff fit; larger dimensions are shuffled.
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
     if shuffle_partitions:

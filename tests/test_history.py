@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, duck_views, rows_of_duck, rows_of_spark, sf_dir
+from table_checks import assert_same_rows, duck_views, rows_of_duck, rows_of_spark, sf_dir
 from newslake.plans import history
 
 CASES = [

@@ -2,9 +2,10 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of_spark, sf_dir
+from table_checks import assert_same_rows, rows_of_spark, sf_dir
 from newslake import model
 from newslake.plans import lake
 from newslake.plans.stories import stories
@@ -107,6 +108,46 @@ def test_partition_by_year_and_backfill(spark):
     assert [os.path.getmtime(p) for p in other] == mtimes
 
 
+def test_backfill_of_an_empty_year_and_of_stories_without_date(spark):
+    d = sf_dir("odd")
+    folder = _scratch() + "/by-year"
+    counts = {r.ANO: r.rows for r in lake.partition_curated_by_year(spark, d, folder).collect()}
+    tables = {n: read_table(spark, d, n) for n in model.SOURCE_TABLES}
+    fewer = tables | {"materia": tables["materia"].where("MA_DATA is not null and year(MA_DATA) <> 2023")}
+    after = {r.ANO: r.rows for r in lake.backfill_year(spark, fewer, folder, 2023).collect()}
+    assert after == {k: n for k, n in counts.items() if k != 2023}
+    after = {r.ANO: r.rows for r in lake.backfill_year(spark, fewer, folder, None).collect()}
+    assert after == {k: n for k, n in counts.items() if k not in (2023, None)}
+    after = {r.ANO: r.rows for r in lake.backfill_year(spark, tables, folder, None).collect()}
+    assert after == {k: n for k, n in counts.items() if k != 2023}
+
+
+def test_queries_by_name_read_current_files_and_any_text(spark):
+    folder = _scratch() + "/current"
+    spark.range(100).write.parquet(folder)
+    table = catalog.register(spark, folder, "current_rows", "newsroom_test")
+
+    def rows():
+        return catalog.run_sql(spark, f"SELECT count(*) AS n FROM {table} WHERE 'AA' RLIKE 'A{{2}}'").first().n
+    assert rows() == 100
+    spark.range(100).write.mode("append").parquet(folder)
+    assert rows() == 200
+    spark.range(7).write.mode("overwrite").parquet(folder)
+    assert rows() == 7
+    result = lake.export_query_result(spark, sf_dir("sf0.001"), "SELECT 'AA' RLIKE 'A{2}' AS hit")
+    assert [r.hit for r in result.collect()] == [True]
+
+
+def test_a_failed_copy_leaves_the_others_copied(spark):
+    url = lake.derby_url(_scratch() + "/db")
+    # Made-up tables: Derby has no type for the array.
+    tables = {"a": spark.range(2), "b": spark.sql("SELECT array(1) AS x"), "c": spark.range(3)}
+    with pytest.raises(ExceptionGroup) as failed:
+        lake.copy_tables(spark, tables, url)
+    assert len(failed.value.exceptions) == 1 and "copying b" in failed.value.exceptions[0].__notes__[0]
+    assert jdbc.row_count(spark, url, "dbo_c") == 3
+
+
 def test_register_resync_and_export(spark):
     d = sf_dir("sf0.01")
     desc = lake.register_curated_table(spark, d, name="stories_t", database="newsroom_test", prefix="crawl_")

@@ -4,7 +4,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, rows_of_spark, sf_dir
+from table_checks import assert_same_rows, rows_of_spark, sf_dir
 from newslake.plans import landing
 
 CODES = ("CODMATERIA", "CODREPORTER", "CODPRODUTOR", "CODCINEGRAFISTA", "CODMUNICIPIO",

@@ -1,9 +1,10 @@
 import math
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from newslake.operators.dedupe import deduplicate
 from newslake.plans import coverage, history, learning, sketches
 from newslake.plans.stories import stories
@@ -68,7 +69,12 @@ def test_sample_is_reproducible_and_stratified(spark):
     f = 0.05
     a = sketches.sample_stories_by_desk(spark, d, f, seed=7)
     b = sketches.sample_stories_by_desk(spark, d, f, seed=7)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    other = tempfile.mkdtemp(prefix="run-sample-")
+    for name in ("materia", "usuario", "municipio", "editoria", "tipomateria"):
+        read_table(spark, d, name).repartition(7).write.parquet(f"{other}/{name}.parquet")
+    moved = sketches.sample_stories_by_desk(spark, other, f, seed=7)
+    assert sorted(map(str, moved.collect())) == sorted(map(str, a.collect()))
     per = {r[0]: r[1] for r in stories(spark, d).groupBy("EDITORIA").count().collect()}
     got = {r[0]: r[1] for r in a.groupBy("EDITORIA").count().collect()}
     for k, n in per.items():

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, rows_of_spark, sf_dir
+from table_checks import assert_same_rows, rows_of_spark, sf_dir
 from newslake.plans import names
 
 

@@ -1,8 +1,9 @@
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from newslake import model
 from newslake.operators.dedupe import deduplicate, fill_missing
 from newslake.operators.ranking import preview
@@ -46,3 +47,14 @@ def test_database_snapshot_export(spark):
     promoted = {r.table_name: r.rows for r in lake.promote(spark, landing, landing + "-processed",
                                                            tables=("materia", "editoria")).collect()}
     assert promoted == {"materia": out["materia"], "editoria": out["editoria"]}
+
+
+def test_components_of_a_long_path_take_few_rounds(spark, monkeypatch):
+    from newslake.operators import graph
+    rng, n, rounds, step = random.Random(1), 2000, [], graph._stars
+    ids = rng.sample(range(n), n)
+    monkeypatch.setattr(graph, "_stars", lambda e: rounds.append(1) or step(e))
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])) + [(n, n), (n + 1, n + 2), (n + 2, n + 1)], "src long, dst long")
+    got = graph.connected_components(spark.range(n + 4), edges).collect()
+    assert sorted(map(tuple, got)) == [(i, 0) for i in range(n)] + [(n, n), (n + 1, n + 1), (n + 2, n + 1), (n + 3, n + 3)]
+    assert len(rounds) < 24

@@ -4,7 +4,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of_spark, sf_dir
+from table_checks import assert_same_rows, rows_of_spark, sf_dir
 from newslake import model
 from newslake.operators.dedupe import deduplicate
 from newslake.plans import history, landing
