@@ -100,11 +100,22 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "row long, line_no int, line long, keys array<long>")
 
 
+def shingle_set(text: str) -> np.ndarray:
+    """Its distinct shingle hashes, sorted."""
+    h = shingle_hashes(text)
+    h.sort()
+    new = np.ones(len(h), bool)
+    np.not_equal(h[1:], h[:-1], out=new[1:])
+    return h[new]
+
+
 def _similar(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether two sorted sets of shingles have the least similarity."""
     if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
         return False
-    both = len(np.intersect1d(a, b, assume_unique=True))
+    joined = np.concatenate([a, b])
+    joined.sort(kind="stable")
+    both = np.count_nonzero(joined[1:] == joined[:-1])
     return both >= SIMILARITY * (len(a) + len(b) - both)
 
 
@@ -116,7 +127,7 @@ def _bucket_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for key, line, text in zip(*(c.to_pylist() for c in batch.columns)):
             if key != bucket:
                 bucket, leaders = key, []
-            own, alone = np.unique(shingle_hashes(normal_line(text))), True
+            own, alone = shingle_set(normal_line(text)), True
             for other, shingles in leaders:
                 if _similar(own, shingles):
                     src.append(line)
