@@ -21,6 +21,7 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import ahocorasick
 import pyarrow as pa
@@ -32,7 +33,7 @@ from newslake.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Pieces of text whose encodings a task remembers, and their greatest length.
-REMEMBERED, REMEMBERED_LENGTH = 600_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 200_000, 64
 
 #: Splits a piece without white space into words.
 _WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|[\W_]+")
@@ -154,9 +155,13 @@ class Codec(dict):
 
     def __init__(self, content: str):
         super().__init__()
+        self.content = content
         self.vocabulary = Vocabulary(content)
-        # Only normalises and splits pieces with rare characters, whose classes depend on the Unicode version.
-        self.rules = Tokenizer.from_str(content)
+
+    @cached_property
+    def rules(self) -> Tokenizer:
+        """Only normalises and splits pieces with rare characters, whose classes depend on the Unicode version."""
+        return Tokenizer.from_str(self.content)
 
     def _words(self, piece: str) -> list[str]:
         """The words of a piece, one character a byte."""

@@ -177,13 +177,13 @@ def merge_spans(spans: list) -> list[list[int]]:
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
                    item_text: str = "text", window: int = WINDOW, block_words: int = BLOCK_WORDS,
-                   with_text: bool = True) -> DataFrame:
+                   with_text: bool = True, cut: bool = False) -> DataFrame:
     """Add n_words, hit_spans (word positions, end exclusive) and hit_items to every document.
 
     Null and empty texts have no words and no hits. Items without an id or
     text are ignored; repeated items count once. Columns of the documents with
     one of the added names are replaced. ``with_text`` says whether the text
-    comes back too.
+    comes back too, ``cut`` whether the spans are cut out of it.
     """
     out = docs.drop("n_words", "hit_spans", "hit_items")
     carried, at = out.schema.fields, out.columns.index(text)
@@ -193,7 +193,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
     for number, shared in enumerate(blocks, 1):
         whole = with_text or number < len(blocks)
 
-        def make(shared=shared, whole=whole, width=len(carried)):
+        def make(shared=shared, whole=whole, cut=cut and number == len(blocks), width=len(carried)):
             automaton = ItemAutomaton(*shared.value)
 
             def row(*values):
@@ -201,6 +201,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
                 spans, items = automaton.scan(words)
                 if len(values) > width:
                     spans, items = merge_spans(spans + values[width + 1]), items | set(values[width + 2])
+                if cut and spans:
+                    values = *values[:at], cut_words(values[at], spans), *values[at + 1:]
                 kept = values[:width] if whole else values[:at] + values[at + 1:width]
                 return *kept, len(words), spans, sorted(items)
             return row
@@ -232,24 +234,13 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "te
     Other documents keep their text as it is. A column n_chars, if there is
     one, follows the new text.
     """
-    found = benchmark_hits(docs, benchmark, text, window=window)
-    columns = docs.columns
-    at, size = columns.index(text), columns.index("n_chars") if "n_chars" in columns else None
-
-    def make():
-        def row(*values):
-            values = list(values)
-            spans = values.pop()
-            if spans:
-                values[at] = cut_words(values[at], spans)
-                if size is not None:
-                    values[size] = len(values[at])
-            return tuple(values)
-        return row
-
+    found = benchmark_hits(docs, benchmark, text, window=window, cut=True)
     covered = F.aggregate("hit_spans", F.lit(0), lambda total, span: total + span[1] - span[0])
-    kept = found.where(covered <= F.col("n_words") * max_coverage).select(*columns, "hit_spans")
-    return map_rows(kept, docs.schema, make)
+    kept = found.where(covered <= F.col("n_words") * max_coverage)
+    if "n_chars" in docs.columns:
+        size = F.length(text).cast(docs.schema["n_chars"].dataType)
+        kept = kept.withColumn("n_chars", F.when(F.size("hit_spans") > 0, size).otherwise(F.col("n_chars")))
+    return kept.select(*docs.columns)
 
 
 def documents_benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
