@@ -37,7 +37,7 @@ CATEGORIES = {"toxic": 0, "repeated": 3, "severe": 6}
 FOLDS = 3
 THRESHOLD = 0.5
 #: Words whose features a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -57,18 +57,18 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, rounds: int
         share = (y.sum() + 0.01) / (len(y) + 1.0)
         return np.r_[np.zeros(x.shape[1]), np.log(share / (1 - share))]
     rows = np.c_[x, np.ones(len(x), x.dtype)]
-    loss = np.r_[np.full(x.shape[1], penalty), 0.0]
-    start = np.ones(rows.shape[1])
+    loss = np.r_[np.full(x.shape[1], penalty), 0.0].astype(x.dtype)
+    start = np.ones(rows.shape[1], x.dtype)
     for _ in range(20):  # the largest curvature, by power iteration
         start = rows.T @ (rows @ start)
         size = np.linalg.norm(start)
         start /= size
-    step = 1.0 / (size / 4 + penalty)
-    weights = ahead = np.zeros(rows.shape[1])
+    step = x.dtype.type(1 / (size / 4 + penalty))
+    weights = ahead = np.zeros(rows.shape[1], x.dtype)
     for k in range(rounds):
         error = 1 / (1 + np.exp(-(rows @ ahead))) - y
         after = ahead - step * (rows.T @ error + loss * ahead)
-        ahead = after + k / (k + 3) * (after - weights)
+        ahead = after + x.dtype.type(k / (k + 3)) * (after - weights)
         weights = after
     return weights
 
