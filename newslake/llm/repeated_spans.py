@@ -45,7 +45,7 @@ PLACES = LENGTH - GRAM + 1
 #: A suffix as it is sorted: the LENGTH bytes from its start, then the bytes before it, nearest first.
 WIDTH = LENGTH + PLACES - 1
 #: Bytes of text in a run, and hashed at a time.
-RUN_BYTES, HASHED_AT_ONCE = 16 << 20, 1 << 17
+RUN_BYTES, HASHED_AT_ONCE = 8 << 20, 1 << 17
 #: Bytes that UTF-8 never has: past the ends of a text, and in place of zero bytes.
 OUTSIDE, ZERO = 0xFF, 0xFE
 NO_ID = 2**63 - 1
@@ -315,10 +315,10 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def find_repeated(batches):
         for bucket, rows in _by_bucket(batches):
-            own = [np.frombuffer(r["answer"], "<u4") for r in rows]
-            values, counts = np.unique(np.concatenate([np.unique(x) for x in own]), return_counts=True)
-            often = values[counts > 1]
-            yield _batch([(r["part"], r["run"], bucket, np.intersect1d(x, often).tobytes())
+            own = [np.unique(np.frombuffer(r["answer"], "<u4")) for r in rows]
+            values = np.sort(np.concatenate(own))
+            often = np.r_[values[1:][values[1:] == values[:-1]], np.uint32(2**32 - 1)]
+            yield _batch([(r["part"], r["run"], bucket, x[often[np.searchsorted(often[:-1], x)] == x].tobytes())
                           for r, x in zip(rows, own)], "part run bucket answer")
 
     def kept_suffixes(run: Run, answers: dict[int, bytes]) -> Suffixes:
