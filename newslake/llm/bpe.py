@@ -33,7 +33,7 @@ from newslake.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Pieces of text whose encodings a task remembers, and their greatest length.
-REMEMBERED, REMEMBERED_LENGTH = 200_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 400_000, 64
 
 #: Splits a piece without white space into words.
 _WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|[\W_]+")
@@ -173,8 +173,9 @@ class Codec(dict):
         return ["".join(chr(self.vocabulary.symbols[c]) for c in word) for word, _ in split]
 
     def __missing__(self, piece: str) -> bytes:
-        encode = self.vocabulary.encode_word
-        ids = array("I", [i for word in self._words(piece) for i in encode(word)]).tobytes()
+        # A plain word inside a piece may be known from elsewhere.
+        ids = b"".join([self[word] if word != piece and word.isascii() else
+                        array("I", self.vocabulary.encode_word(word)).tobytes() for word in self._words(piece)])
         if len(piece) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED:
                 self.clear()
