@@ -37,7 +37,9 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--processed", required=True)
 
     f = sub.add_parser("refresh-landed", help="curate story files continuously as they land")
-    f.add_argument("--source", required=True, help="folder of landed line files")
+    f.add_argument("--source", required=True, help="folder where story files land")
+    f.add_argument("--source-format", choices=("csv", "parquet"), default="csv",
+                   help="csv: the files themselves; parquet: their numbered lines")
     f.add_argument("--tables", required=True, help="folder with the lookup tables")
     f.add_argument("--out", required=True, help="root of the curated, quarantine and count tables")
     f.add_argument("--checkpoint", required=True)
@@ -75,7 +77,7 @@ def main(argv=None) -> int:
         from newslake.streaming.landing import run_landing
         dims = {n: read_table(spark, args.tables, n) for n in model.SOURCE_TABLES if n != model.STORY_TABLE}
         run_landing(spark, args.source, args.out, args.checkpoint, dims=dims,
-                    max_files=args.max_files, continuous=args.continuous)
+                    max_files=args.max_files, continuous=args.continuous, source_format=args.source_format)
     elif args.command == "stream-stories":
         from newslake.operators.dedupe import deduplicate
         from newslake.streaming.changes import run_story_changes

@@ -2,14 +2,9 @@
 
 Events of a key sorted by time form one chain while consecutive events are at
 most ``gap_seconds`` apart (in one dimension, linking every pair within the
-gap gives the same groups as linking neighbours). To keep a hot key from
-landing in one task, events are first chained inside fixed time buckets
-(each at least as wide as the gap), then buckets are stitched with a second,
-small window over one row per (key, bucket).
-
-The bucket-local result is read twice (for the per-bucket summary and to
-attach offsets), so it is checkpointed once to the shared checkpoint folder
-instead of being recomputed from the source.
+gap gives the same groups as linking neighbours). Time is cut into buckets as
+wide as the gap: all events of a key in one bucket are linked already, so only
+one row per (key, bucket) is put in order and a hot key stays small.
 """
 
 from __future__ import annotations
@@ -17,33 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newslake.session import checkpoint_root
 
+def chained(df: DataFrame, keys, ts: str, event: str, gap_seconds: int, chain: str, size: str) -> DataFrame:
+    """(event, chain, size) of every event: the smallest event of its chain and the chain's size.
 
-def chain_ids(df: DataFrame, keys, ts: str, order: str, gap_seconds: int,
-              bucket_seconds: int | None = None) -> DataFrame:
-    """Add ``__chain`` (a per-key chain number) to every row of ``df``."""
-    keys = list(keys)
-    width = max(bucket_seconds or 7 * 86400, gap_seconds + 1)
+    Events with a null key or time belong to no chain and are left out.
+    """
+    keys, width = list(keys), max(1, gap_seconds * 1_000_000)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    secs = F.timestamp_diff("MICROSECOND", epoch, F.col(ts)).cast("double") / F.lit(1e6)
-    d = df.withColumn("__s", secs).withColumn("__b", F.floor(F.col("__s") / width))
-    w_in = Window.partitionBy(*keys, "__b").orderBy("__s", order)
-    starts = F.when((F.col("__s") - F.lag("__s").over(w_in)) <= gap_seconds, 0).otherwise(1)
-    d = d.withColumn("__new", starts)
-    d = d.withColumn("__local", F.sum("__new").over(w_in.rowsBetween(Window.unboundedPreceding, 0)) - 1)
-    checkpoint_root(df.sparkSession)
-    d = d.checkpoint(eager=True)
-    per_bucket = d.groupBy(*keys, "__b").agg(
-        F.min("__s").alias("__first"), F.max("__s").alias("__last"), F.max("__local").alias("__top"))
-    w_b = Window.partitionBy(*keys).orderBy("__b")
-    linked = F.when((F.col("__first") - F.lag("__last").over(w_b)) <= gap_seconds, 1).otherwise(0)
-    per_bucket = per_bucket.withColumn("__linked", linked).withColumn("__n", F.col("__top") + 1)
-    before = w_b.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w_b.rowsBetween(Window.unboundedPreceding, 0)
-    per_bucket = per_bucket.withColumn(
-        "__offset",
-        F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.sum("__linked").over(upto))
-    joined = d.join(per_bucket.select(*keys, "__b", "__offset"), [*keys, "__b"])
-    return joined.withColumn("__chain", F.col("__offset") + F.col("__local")).drop(
-        "__s", "__b", "__new", "__local", "__offset")
+    timed = df.select(*keys, event, F.timestamp_diff("MICROSECOND", epoch, F.col(ts)).alias("__t"))
+    timed = timed.withColumn("__bucket", F.col("__t") - F.pmod("__t", F.lit(width)))
+    buckets = timed.where(F.col("__t").isNotNull()).groupBy(*keys, "__bucket").agg(
+        F.min("__t").alias("__first"), F.max("__t").alias("__last"), F.min(event).alias("__least"),
+        F.count(F.lit(1)).alias("__n"))
+    in_order = Window.partitionBy(*keys).orderBy("__bucket")
+    follows = F.col("__first") - F.lag("__last").over(in_order) <= gap_seconds * 1_000_000
+    numbered = buckets.withColumn("__new", F.when(follows, 0).otherwise(1)).withColumn(
+        "__chain", F.sum("__new").over(in_order))
+    whole = Window.partitionBy(*keys, "__chain")
+    chains = numbered.select(*keys, "__bucket", F.min("__least").over(whole).alias(chain),
+                             F.sum("__n").over(whole).cast("bigint").alias(size))
+    return timed.join(chains, [*keys, "__bucket"]).select(event, chain, size)

@@ -26,7 +26,9 @@ def _stories_rows(spark, tables_dir):
 
 
 def _dated(spark, tables_dir):
-    return _stories_rows(spark, tables_dir).where(plausible_date(F.col("MA_DATA"), F.col("TIMESTAMP")))
+    """Export rows with a plausible date; repeated rows stay."""
+    return read_table(spark, tables_dir, model.STORY_TABLE).where(
+        plausible_date(F.col("MA_DATA"), F.col("TIMESTAMP")))
 
 
 def most_active(df: DataFrame, role: str, start=None, end=None) -> DataFrame:
@@ -113,21 +115,21 @@ def reporter_active_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reporter_story_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, longest and mean gap (days) between a reporter's consecutive stories.
 
-    Stories are first split by (reporter, month): consecutive gaps inside a
-    month come from a window over that month's stories only; the gap across
-    month boundaries comes from a second window over per-month first and
-    last times, one row per active month.
+    Stories are first split by (reporter, day): consecutive gaps inside a day
+    come from a window over that day's stories only; the gap across days comes
+    from a second window over per-day first and last times, one row per active
+    day.
     """
-    d = (_dated(spark, tables_dir).where(F.col("CODREPORTER").isNotNull())
-         .select("CODREPORTER", "MA_DATA", F.trunc("MA_DATA", "month").alias("__m")))
-    w_in = Window.partitionBy("CODREPORTER", "__m").orderBy("MA_DATA")
+    d = (deduplicate(_dated(spark, tables_dir), ["CODMATERIA"]).where(F.col("CODREPORTER").isNotNull())
+         .select("CODREPORTER", "MA_DATA", F.to_date("MA_DATA").alias("__d")))
+    w_in = Window.partitionBy("CODREPORTER", "__d").orderBy("MA_DATA")
     inner = d.withColumn("__gap", seconds_between(F.col("MA_DATA"), F.lag("MA_DATA").over(w_in)))
-    months = inner.groupBy("CODREPORTER", "__m").agg(
+    days = inner.groupBy("CODREPORTER", "__d").agg(
         F.count(F.lit(1)).alias("n"), F.min("MA_DATA").alias("first"), F.max("MA_DATA").alias("last"),
         F.max("__gap").alias("inner_gap"))
-    w_m = Window.partitionBy("CODREPORTER").orderBy("__m")
-    months = months.withColumn("cross_gap", seconds_between(F.col("first"), F.lag("last").over(w_m)))
-    per = months.groupBy("CODREPORTER").agg(
+    w_d = Window.partitionBy("CODREPORTER").orderBy("__d")
+    days = days.withColumn("cross_gap", seconds_between(F.col("first"), F.lag("last").over(w_d)))
+    per = days.groupBy("CODREPORTER").agg(
         F.sum("n").cast("bigint").alias("N_STORIES"),
         F.max(F.greatest("inner_gap", "cross_gap")).alias("max_gap"),
         F.min("first").alias("first"), F.max("last").alias("last"))
@@ -173,14 +175,11 @@ ROLE_CODES = {"AS_REPORTER": "CODREPORTER", "AS_PRODUCER": "CODPRODUTOR", "AS_CA
 def staff_workload_all_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per staff id: distinct stories as reporter, producer, camera operator and in any role."""
     s = _stories_rows(spark, tables_dir)
-    roles = s.select("CODMATERIA", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("role"), F.col(code).alias("id")) for name, code in ROLE_CODES.items()
-    ])).alias("r")).select("CODMATERIA", "r.role", "r.id").where(F.col("id").isNotNull())
-    per_story = roles.groupBy("id", "CODMATERIA").agg(
-        *[F.max(F.when(F.col("role") == name, 1).otherwise(0)).alias(name) for name in ROLE_CODES])
-    per_id = per_story.groupBy("id").agg(
-        *[F.sum(name).cast("bigint").alias(name) for name in ROLE_CODES],
-        F.count(F.lit(1)).cast("bigint").alias("STORIES"))
+    codes = list(ROLE_CODES.values())
+    people = s.select(*codes, F.explode(F.array_distinct(F.array_compact(F.array(*codes)))).alias("id"))
+    per_id = people.groupBy("id").agg(
+        *[F.count_if(F.col(code) == F.col("id")).alias(name) for name, code in ROLE_CODES.items()],
+        F.count(F.lit(1)).alias("STORIES"))
     staff = read_table(spark, tables_dir, model.STAFF_TABLE).select("CODUSUARIO", "US_NOME")
     out = staff.join(per_id, staff["CODUSUARIO"] == per_id["id"], "left")
     return out.select("CODUSUARIO", "US_NOME",

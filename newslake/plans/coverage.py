@@ -25,15 +25,15 @@ UNDERUSE_FIELDS = ("REPORTER", "PRODUTOR", "CINEGRAFISTA", "MUNICIPIO", "TIPO_MA
 
 
 def dated_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export rows collapsed to one per story, keeping plausible story dates only."""
+    """Export rows with a plausible story date, collapsed to one per story."""
     m = read_table(spark, tables_dir, model.STORY_TABLE)
-    return deduplicate(m, ["CODMATERIA"]).where(plausible_date(F.col("MA_DATA"), F.col("TIMESTAMP")))
+    return deduplicate(m.where(plausible_date(F.col("MA_DATA"), F.col("TIMESTAMP"))), ["CODMATERIA"])
 
 
 def distribution(df: DataFrame, column: str) -> DataFrame:
     """Rows and share of all rows per value of ``column``."""
-    total = df.select(F.count(F.lit(1))).scalar()
     counts = count_by(df, column)
+    total = counts.select(F.sum("TOTAL")).scalar()
     return counts.select(column, "TOTAL", (F.col("TOTAL") / total).cast("double").alias("SHARE"))
 
 

@@ -71,17 +71,18 @@ MERGED_SCHEMA = (", ".join(f.strip() for f in model.SCHEMAS[model.STORY_TABLE].s
 def apply_story_changes(spark: SparkSession, tables_dir: str, story_table: str | None = None) -> DataFrame:
     """Merge the whole change feed into the story table at ``story_table``.
 
-    A new table (the default) starts as the exported stories collapsed to
-    one row per id. The table is replaced by the merged result; running it
-    again with the same changes leaves it unchanged.
+    The table is replaced by the merged result; running it again with the same
+    changes leaves it unchanged. Without a table, the exported stories and the
+    changes are merged into a new one, which is written once.
     """
     from newslake.session import work_dir
     from newslake.sources.lake import write_parquet
-    if story_table is None:
-        story_table = work_dir(spark, "stories")
-        export = deduplicate(read_table(spark, tables_dir, model.STORY_TABLE).select(*model.STORY_COLUMNS))
-        write_parquet(export.withColumn("LAST_CHANGE_SEQ", F.lit(None).cast("bigint")), story_table)
-    return merge_into_table(spark, story_table, _changes(spark, tables_dir))
+    if story_table is not None:
+        return merge_into_table(spark, story_table, _changes(spark, tables_dir))
+    story_table = work_dir(spark, "stories")
+    export = read_table(spark, tables_dir, model.STORY_TABLE).select(*model.STORY_COLUMNS)
+    write_parquet(apply_changes(export, _changes(spark, tables_dir)), story_table)
+    return spark.read.schema(MERGED_SCHEMA).parquet(story_table)
 
 
 def merge_into_table(spark: SparkSession, story_table: str, changes: DataFrame) -> DataFrame:

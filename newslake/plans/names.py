@@ -15,7 +15,8 @@ from newslake import model
 from newslake.functions.text import accentless_key_udf, is_blank, name_key_udf, words_udf
 from newslake.operators.dedupe import deduplicate
 from newslake.operators.graph import connected_components
-from newslake.operators.sessions import chain_ids
+from newslake.operators.sessions import chained
+from newslake.session import materialize
 from newslake.sources.tables import read_table
 
 FOLLOW_UP_GAP_SECONDS = 72 * 3600
@@ -103,48 +104,49 @@ def story_follow_up_chains(spark: SparkSession, tables_dir: str,
     """Stories linked by same normalised slug and city within the gap, transitively."""
     s = _stories_rows(spark, tables_dir).where(
         F.col("MA_DATA").isNotNull() & F.col("CODMUNICIPIO").isNotNull() & ~is_blank(F.col("MA_RETRANCA")))
-    keyed = s.select("CODMATERIA", "CODMUNICIPIO", "MA_DATA", name_key_udf("MA_RETRANCA").alias("__slug"))
-    chained = chain_ids(keyed, ["__slug", "CODMUNICIPIO"], "MA_DATA", "CODMATERIA", gap_seconds)
-    return _group_members(chained, ["__slug", "CODMUNICIPIO", "__chain"], "CODMATERIA", "CHAIN_ID", "CHAIN_SIZE")
+    slugs = _keyed_distinct(s, "MA_RETRANCA", name_key_udf, "__slug")
+    keyed = s.select("CODMATERIA", "CODMUNICIPIO", "MA_DATA", "MA_RETRANCA").join(slugs, "MA_RETRANCA")
+    return chained(keyed, ["__slug", "CODMUNICIPIO"], "MA_DATA", "CODMATERIA", gap_seconds,
+                   "CHAIN_ID", "CHAIN_SIZE").where(F.col("CHAIN_SIZE") >= 2)
 
 
-def edit_distance_one_edges(keys: DataFrame, key: str = "k") -> DataFrame:
+def edit_distance_one_edges(keys: DataFrame) -> DataFrame:
     """Edges between keys at edit distance exactly one, without comparing all pairs.
 
-    Every key emits its one-deletion variants (position, text). Keys sharing a
+    ``keys`` has column k and its MD5 as id, which stands for it in the edges.
+    Every key emits its one-deletion variants (position, MD5), so what is
+    shuffled does not grow with the square of a key's length. Keys sharing a
     variant at the same position differ by one substitution: each is linked
     to the group's smallest key, which gives the same components as linking
     all of them. A variant equal to another key is an insertion/deletion.
     """
     variants = keys.select(
-        F.col(key).alias("k"),
-        F.posexplode(F.sequence(F.lit(0), F.length(key) - 1)).alias("pos", "__i")).select(
-        "k", "pos", F.concat(F.substring("k", 1, F.col("pos")),
-                             F.expr("substring(k, pos + 2)")).alias("variant"))
-    firsts = variants.groupBy("pos", "variant").agg(F.min("k").alias("root"))
-    subst = variants.join(firsts, ["pos", "variant"]).where(F.col("k") != F.col("root")).select(
-        F.col("k").alias("src"), F.col("root").alias("dst"))
-    indel = variants.join(keys.select(F.col(key).alias("variant")), "variant").select(
-        F.col("k").alias("src"), F.col("variant").alias("dst"))
+        "id", "k", F.explode(F.sequence(F.lit(0), F.length("k") - 1)).alias("pos")).select(
+        "id", "pos", F.md5(F.expr("concat(substring(k, 1, pos), substring(k, pos + 2))")).alias("variant"))
+    firsts = variants.groupBy("pos", "variant").agg(F.min("id").alias("root"))
+    subst = variants.join(firsts, ["pos", "variant"]).where(F.col("id") != F.col("root")).select(
+        F.col("id").alias("src"), F.col("root").alias("dst"))
+    indel = variants.join(keys.select(F.col("id").alias("variant")), "variant").select(
+        F.col("id").alias("src"), F.col("variant").alias("dst"))
     return subst.unionByName(indel).distinct()
 
 
 def location_variant_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of location keys linked by one-character typos, followed transitively."""
-    keys = (location_keys(spark, tables_dir).select(F.col("LOCATION_KEY").alias("k")).distinct()
-            .where(F.length("k") >= MIN_CLUSTER_KEY_LENGTH))
+    keys, _folder = materialize(
+        location_keys(spark, tables_dir).select(F.col("LOCATION_KEY").alias("k")).distinct()
+        .where(F.length("k") >= MIN_CLUSTER_KEY_LENGTH).withColumn("id", F.md5("k")), "location-keys")
     edges = edit_distance_one_edges(keys)
     linked = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
-    comps = connected_components(linked, edges)
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("CLUSTER_SIZE"))
-    return comps.join(sizes, "component").select(
-        F.col("id").alias("LOCATION_KEY"), F.col("component").alias("CLUSTER"),
-        F.col("CLUSTER_SIZE").cast("bigint")).where(F.col("CLUSTER_SIZE") >= 2)
+    named = connected_components(linked, edges).join(keys, "id")
+    clusters = named.groupBy("component").agg(F.min("k").alias("CLUSTER"), F.count(F.lit(1)).alias("CLUSTER_SIZE"))
+    return named.join(clusters.where(F.col("CLUSTER_SIZE") >= 2), "component").select(
+        F.col("k").alias("LOCATION_KEY"), "CLUSTER", "CLUSTER_SIZE")
 
 
 def crew_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct pairs of staff ids named together by a story, in any two roles."""
-    s = _stories_rows(spark, tables_dir)
+    s = read_table(spark, tables_dir, model.STORY_TABLE)
     roles = ["CODREPORTER", "CODPRODUTOR", "CODCINEGRAFISTA"]
     pairs = None
     for i in range(3):

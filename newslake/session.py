@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: Folders written by ``materialize`` in this process.
+#: Folders that this process has made and may remove.
 _made: set[str] = set()
 
 
@@ -78,8 +78,13 @@ def materialize(df: DataFrame, name: str, partition_by: str | None = None) -> tu
     return spark.read.schema(df.schema).parquet(folder), folder
 
 
+def removable(folder: str) -> None:
+    """Note a folder that this process has made, so that ``discard`` may remove it."""
+    _made.add(folder)
+
+
 def discard(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that ``materialize`` has made in this process; no other."""
+    """Remove a folder that this process has made; no other."""
     _made.remove(folder)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

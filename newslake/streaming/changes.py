@@ -13,14 +13,16 @@ it stands when all available input has been processed
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslake import model
-from newslake.functions.dates import seconds_between
+from newslake.functions.dates import ntz, seconds_between
 from newslake.plans.history import STORY_FIELDS
 from newslake.session import work_dir
-from newslake.streaming.state import BucketedTable, VersionedTable
+from newslake.streaming.state import BatchTable, BucketedTable, VersionedTable
 
 LATE_SECONDS = 3600
 TOO_LATE = "7 days"
@@ -65,8 +67,9 @@ def run_dedupe(spark: SparkSession, source: str, output: str, checkpoint: str,
 
 def late_alerts(changes: DataFrame, late_seconds: float = LATE_SECONDS) -> DataFrame:
     delay = seconds_between(F.col("LANDED_AT"), F.col("TIMESTAMP"))
-    return (distinct_changes(changes).withColumn("DELAY_SECONDS", delay)
-            .where(F.col("DELAY_SECONDS") > late_seconds)
+    late = changes.withColumn("DELAY_SECONDS", delay).where(F.col("DELAY_SECONDS") > late_seconds)
+    # Only late changes are remembered, not the whole feed.
+    return (distinct_changes(late)
             .select("CHANGE_SEQ", "CODMATERIA", "Op", "TIMESTAMP", "LANDED_AT", "DELAY_SECONDS"))
 
 
@@ -103,18 +106,28 @@ def hourly_counts(changes: DataFrame) -> DataFrame:
 
 def run_hourly(spark: SparkSession, source: str, output: str, checkpoint: str,
                max_files: int | None = None, continuous: bool = False) -> DataFrame:
-    """Keep hourly change counts in a versioned result table."""
-    table = VersionedTable(spark, output, HOURLY_SCHEMA)
-    table.init()
+    """Hourly change counts: each hour is appended to ``output``/closed once, when it
+    can no longer change; the hours that still can are kept in ``output``/open."""
+    closed = BatchTable(spark, f"{output}/closed", HOURLY_SCHEMA)
+    still_open = VersionedTable(spark, f"{output}/open", HOURLY_SCHEMA)
+    for table in (closed, still_open):
+        table.init()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = table.read(before=batch_id)
-        keys = batch.select("WINDOW_START", "Op")
-        table.write(prev.join(keys, ["WINDOW_START", "Op"], "left_anti").unionByName(batch), batch_id)
+        batch = batch.persist()
+        before = still_open.read(before=batch_id)
+        hours = before.join(batch.select("WINDOW_START", "Op"), ["WINDOW_START", "Op"], "left_anti").unionByName(batch)
+        # The next batch drops changes this much older than the newest one known before this batch.
+        newest = before.agg(F.max("WINDOW_START")).first()[0]
+        final = F.lit(False) if newest is None else (
+            F.col("WINDOW_END") <= ntz(str(newest - dt.timedelta(seconds=TOO_LATE_SECONDS + 3600))))
+        closed.write(hours.where(final), batch_id)
+        still_open.write(hours.where(~final), batch_id)
+        batch.unpersist()
 
     stream = hourly_counts(read_changes(spark, source, max_files))
     _run(stream.writeStream.outputMode("update").foreachBatch(merge), checkpoint, continuous)
-    return table.read()
+    return closed.read().unionByName(still_open.read())
 
 
 def latest_per_story(changes: DataFrame) -> DataFrame:

@@ -98,15 +98,34 @@ def process_batch(lines: DataFrame, batch_id: int, tables: LandingTables,
         c.unpersist()
 
 
+def landed_lines(spark: SparkSession, source: str, source_format: str = "parquet",
+                 max_files: int | None = None) -> DataFrame:
+    """Stream of landed lines (file_name, line_no, line, landed_at).
+
+    With ``source_format`` "csv", ``source`` holds the story files themselves. A
+    file is numbered line by line in one task, so it should fit in a task's
+    memory; it counts as landed when it was last modified. With "parquet", it
+    holds lines that already have these columns.
+    """
+    reader = spark.readStream
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    if source_format == "parquet":
+        return reader.schema(model.SCHEMAS[model.LANDING_TABLE]).parquet(source)
+    files = reader.format("text").option("wholetext", "true").load(source)
+    lines = F.split(F.regexp_replace("value", r"(\r\n|\n|\r)\z", ""), r"\r\n|\n|\r")
+    return files.select(
+        F.col("_metadata.file_path").alias("file_name"), F.posexplode(lines).alias("at", "line"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at")).select(
+        "file_name", (F.col("at") + 1).cast("bigint").alias("line_no"), "line", "landed_at")
+
+
 def run_landing(spark: SparkSession, source: str, root: str, checkpoint: str,
                 dims: dict[str, DataFrame] | None = None, max_files: int | None = None,
-                continuous: bool = False) -> LandingTables:
-    """Process landed lines from ``source`` into the tables under ``root``."""
+                continuous: bool = False, source_format: str = "parquet") -> LandingTables:
+    """Process landed files from ``source`` into the tables under ``root``."""
     tables = LandingTables.under(spark, root)
-    reader = spark.readStream.schema(model.SCHEMAS[model.LANDING_TABLE])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    stream = reader.parquet(source)
+    stream = landed_lines(spark, source, source_format, max_files)
     _run(stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, tables, dims)),
          checkpoint, continuous)
     return tables

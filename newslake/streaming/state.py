@@ -3,7 +3,8 @@
 ``VersionedTable`` suits small results (counts per reporter, per hour): each
 micro-batch writes the whole result as partition ``v=<batch id>`` and readers
 take the highest version. Rewriting a version is idempotent, so a batch that
-is run again after a failure gives the same table.
+is run again after a failure gives the same table. Of the versions that a run
+writes, the last two stay.
 
 ``BucketedTable`` suits large keyed tables (the story table): rows live in
 ``bucket=<hash(key) mod B>`` partitions and a micro-batch rewrites only the
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from newslake.session import checkpoint_root
+from newslake.session import checkpoint_root, discard, removable
 
 
 def _exists(spark: SparkSession, path: str, schema) -> bool:
@@ -32,6 +33,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
         self._schema_v = f"{schema}, v BIGINT"
+        self._written: list[str] = []
 
     def init(self) -> None:
         if not _exists(self.spark, self.path, self._schema_v):
@@ -50,6 +52,13 @@ class VersionedTable:
     def write(self, df: DataFrame, version: int) -> None:
         (df.withColumn("v", F.lit(version).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(self.path))
+        folder = f"{self.path}/v={version}"
+        if folder not in self._written:
+            self._written.append(folder)
+            removable(folder)
+        # The version before this one is what a repeated batch starts from.
+        while len(self._written) > 2:
+            discard(self.spark, self._written.pop(0))
 
 
 class BucketedTable:

@@ -118,6 +118,38 @@ def test_landing_stream_restarts_without_repeats(spark):
                      rows_of_spark(landed.groupBy("CODREPORTER").agg(F.count(F.lit(1)))))
 
 
+def test_landed_csv_files_are_read_once(spark):
+    d = sf_dir(FOLDER)
+    root = _scratch()
+    src = root + "/landing"
+    os.makedirs(src)
+    rows = pq.read_table(f"{d}/materia_landing.parquet").to_pylist()
+    names = sorted({r["file_name"] for r in rows if r["file_name"]})[:6]
+    for i, name in enumerate(names):
+        lines = sorted({(r["line_no"], r["line"]) for r in rows if r["file_name"] == name and r["line"] is not None})
+        with open(f"{src}/{i}.csv", "w", encoding="utf-8", newline="") as out:
+            out.write("".join(line + ("\r\n" if i % 2 else "\n") for _, line in lines))
+        if i in (2, 5):
+            tables = sl.run_landing(spark, src, root + "/tables", root + "/ck", source_format="csv")
+    valid = landing.parse_lines(read_table(spark, d, "materia_landing").where(F.col("file_name").isin(names)))
+    ids = {r[0] for r in valid.select("CODMATERIA").collect()}
+    got = [r[0] for r in tables.stories.read().select("CODMATERIA").collect()]
+    assert len(got) == len(set(got)) and set(got) == ids and ids
+
+
+def test_hours_are_closed_once_and_old_versions_go(spark):
+    d = sf_dir(FOLDER)
+    root = _scratch()
+    src = root + "/feed"
+    _split_table(f"{d}/materia_cdc.parquet", src, 5, "LANDED_AT")
+    out = sc.run_hourly(spark, src, root + "/hourly", root + "/ck", max_files=1)
+    assert_same_rows(rows_of_spark(out), rows_of_spark(sc.stream_hourly_changes(spark, d, root + "/whole")))
+    closed = spark.read.parquet(root + "/hourly/closed")
+    assert closed.count() == closed.select("WINDOW_START", "Op").distinct().count() > 0
+    assert closed.select("batch_id").distinct().count() > 1
+    assert len([v for v in os.listdir(root + "/hourly/open") if v.startswith("v=")]) <= 2
+
+
 def test_hourly_windows_follow_the_wall_clock_in_any_session_zone(spark):
     d = sf_dir(FOLDER)
     zone = spark.conf.get("spark.sql.session.timeZone")
@@ -140,6 +172,7 @@ def test_command_line_streams(spark):
     d = sf_dir(FOLDER)
     root = _scratch()
     assert cli.main(["refresh-landed", "--source", sc.table_source(d, "materia_landing"), "--tables", d,
+                     "--source-format", "parquet",
                      "--out", root + "/landed", "--checkpoint", root + "/ck1"]) == 0
     curated = sl.LandingTables.under(spark, root + "/landed").curated.read()
     star = {n: read_table(spark, d, n) for n in model.SOURCE_TABLES}
