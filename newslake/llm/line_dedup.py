@@ -9,8 +9,12 @@ the lines connected by links one stays, the first by document and place.
 
 Case and white space do not count. Blank lines are never dropped. A line is only
 sent to buckets that it shares, and buckets with the same lines are looked at
-once. A bucket is streamed: each line is compared with the lines that were
-unlike all before them, so a common line costs one comparison a copy.
+once. In a bucket a line is compared with each group of connected lines until one
+is similar, so groups come out as if all pairs had been compared.
+
+Crowded buckets are dealt to several tasks in parts, and two of their lines go to
+all parts to connect them. Similar lines that are still in different groups then
+share one of their rarest shingles (prefix filter), by which a join finds them.
 """
 
 from __future__ import annotations
@@ -30,6 +34,10 @@ from newslake.sources.tables import read_table
 SHINGLE = 8
 SIMILARITY = 0.8
 BANDS, ROWS = 8, 3
+#: Lines of a bucket that one task compares with each other.
+CROWD = 256
+#: Counters for how often shingles occur, a power of two.
+SLOTS = 1 << 16
 #: Characters hashed at a time, so that the arrays stay in the processor's cache.
 CHARACTERS_AT_ONCE = 1 << 16
 
@@ -120,26 +128,44 @@ def _similar(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def _bucket_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between similar lines of (bucket, line, text) rows sorted by bucket."""
-    bucket, leaders = None, []
+    """Links that connect all similar lines of (bucket, line, text) rows sorted by bucket."""
+    bucket, groups = None, []
     for batch in batches:
         src, dst = [], []
         for key, line, text in zip(*(c.to_pylist() for c in batch.columns)):
             if key != bucket:
-                bucket, leaders = key, []
-            own, alone = shingle_set(normal_line(text)), True
-            for other, shingles in leaders:
-                if _similar(own, shingles):
+                bucket, groups = key, []
+            own = shingle_set(normal_line(text))
+            joined, apart = [(line, own)], []
+            for group in groups:
+                similar = next((other for other, shingles in group if _similar(own, shingles)), None)
+                if similar is None:
+                    apart.append(group)
+                else:
                     src.append(line)
-                    dst.append(other)
-                    alone = False
-            if alone:
-                leaders.append((line, own))
+                    dst.append(similar)
+                    group.extend(joined)
+                    joined = group
+            groups = [*apart, joined]
         yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], names=["src", "dst"])
 
 
+def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(line, shingles) of (line, text) rows."""
+    for batch in batches:
+        sets = [shingle_set(normal_line(text.as_py())).view(np.int64) for text in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["line", "shingles"])
+
+
+def _texts(shown: DataFrame, docs: DataFrame) -> DataFrame:
+    """(line, text) for lines with the place ``at`` where each is shown."""
+    places = shown.groupBy("at.row").agg(F.collect_list(F.struct("at.line_no", "line")).alias("places"))
+    return docs.join(places, "row").select(F.explode(F.transform("places", lambda p: F.struct(
+        p["line"].alias("line"), F.get(F.split("text", "\n"), p["line_no"]).alias("text")))).alias("x")).select("x.*")
+
+
 def line_links(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """(src, dst) between similar lines, for lines as ``_lines`` gives them."""
+    """(src, dst) that connect similar lines, for lines as ``_lines`` gives them."""
     shown = lines.groupBy("line").agg(F.min(F.struct("row", "line_no")).alias("at"), F.first("keys").alias("keys"))
     bands = shown.select("line", F.posexplode("keys").alias("band", "key"))
     own = F.xxhash64("line")
@@ -147,17 +173,74 @@ def line_links(lines: DataFrame, docs: DataFrame) -> DataFrame:
         bands.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.min("line").alias("low"), F.max("line").alias("high"),
                                          F.bit_xor(own).alias("all")).where("n > 1")
         .groupBy("n", "low", "high", "all").agg(F.min(F.struct("band", "key")).alias("bucket"))
-        .select("bucket.band", "bucket.key", "n", "low", "high"), "buckets")
-    pairs = buckets.where("n = 2").select("band", "key", F.explode(F.array("low", "high")).alias("line"))
-    more = bands.join(buckets.where("n > 2").select("band", "key"), ["band", "key"]).select("band", "key", "line")
+        .select("bucket.band", "bucket.key", "n", "low", "high", F.ceil(F.col("n") / CROWD).alias("parts")), "buckets")
+    pairs = buckets.where("n = 2").select("band", "key", "parts", F.lit(0).cast("long").alias("part"),
+                                          F.explode(F.array("low", "high")).alias("line"))
+    part = F.when(F.col("line").isin(F.col("low"), F.col("high")), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("line", F.lit("part")), "parts")))
+    more = bands.join(buckets.where("n > 2"), ["band", "key"]).select("band", "key", "parts", F.explode(part).alias("part"), "line")
     members, _folder = materialize(pairs.unionByName(more), "members")
-    wanted = members.select("line").distinct().join(shown.select("line", "at.row", "at.line_no"), "line")
-    places = wanted.groupBy("row").agg(F.collect_list(F.struct("line_no", "line")).alias("places"))
-    texts = docs.join(places, "row").select(F.explode(F.transform("places", lambda p: F.struct(
-        p["line"].alias("line"), F.get(F.split("text", "\n"), p["line_no"]).alias("text")))).alias("x")).select("x.*")
-    full = members.join(texts, "line").select(F.xxhash64("band", "key").alias("bucket"), "line", "text")
-    return full.repartition("bucket").sortWithinPartitions("bucket", F.xxhash64("line", "bucket")).mapInArrow(
-        _bucket_links, "src long, dst long")
+    texts = _texts(members.select("line").distinct().join(shown.select("line", "at"), "line"), docs)
+    full = members.join(texts, "line").select(F.xxhash64("band", "key", "part").alias("bucket"), "line", "text")
+    links, _folder = materialize(full.repartition("bucket").sortWithinPartitions("bucket", F.xxhash64("line", "bucket")).mapInArrow(
+        _bucket_links, "src long, dst long"), "line-links")
+    crowded = members.where("parts > 1").select("band", "key", "line").distinct()
+    if crowded.isEmpty():
+        return links
+    groups = connected_components(crowded.select(F.col("line").alias("id")), links).withColumnRenamed("id", "line")
+    placed = crowded.join(groups, "line")
+    mixed = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = placed.join(mixed.select("band", "key"), ["band", "key"]).select("line", "component").distinct().join(shown, "line")
+    apart, _folder = materialize(apart, "apart")
+    sets = _texts(apart, docs).mapInArrow(_shingle_sets, "line long, shingles array<long>")
+    sets, _folder = materialize(apart.select("line", "component", "keys").join(sets, "line"), "shingles")
+    return links.unionByName(_links_between(sets))
+
+
+def _links_between(lines: DataFrame) -> DataFrame:
+    """(src, dst) between similar lines of different components, for (line, component, keys, shingles).
+
+    With the shingles of all lines in one order, the first that two similar lines
+    have in common stands so early in both that enough can follow. Rare ones come
+    first, so that few lines share one; how rare is counted by ``SLOTS`` hashes.
+    """
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            n += np.bincount(batch.column(0).flatten().to_numpy() & (SLOTS - 1), minlength=SLOTS)
+        used = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n[used])], names=["slot", "n"])
+
+    often = np.zeros(SLOTS, np.int64)
+    for slot, n in lines.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n")).collect():
+        often[slot] = n
+
+    def rarest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for line, component, shingles in zip(batch.column(0), batch.column(1), batch.column(2)):
+                own = shingles.values.to_numpy()
+                n = often[own & (SLOTS - 1)]
+                first = np.lexsort((own, n))[:int(len(own) * (1 - SIMILARITY) + 1e-6) + 1]
+                places = np.flatnonzero(n[first] > 1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own[first[places]]), pa.array([line.as_py()] * len(places), pa.int64()),
+                     pa.array([component.as_py()] * len(places), pa.int64()), pa.array(places),
+                     pa.array([len(own)] * len(places), pa.int64())], names=["shingle", "line", "component", "place", "size"])
+
+    rare = lines.select("line", "component", "shingles").mapInArrow(
+        rarest, "shingle long, line long, component long, place long, size long")
+    shared = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rare = rare.join(shared.select("shingle"), "shingle")
+    a, b = rare.alias("a"), rare.alias("b")
+    most = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component")) & (
+        most + 1e-6 >= SIMILARITY / (1 + SIMILARITY) * (F.col("a.size") + F.col("b.size")))).select(
+        F.col("a.line").alias("src"), F.col("b.line").alias("dst")).distinct()
+    both = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    x, y = (lines.select(F.col("line").alias(end), F.struct("keys", "shingles").alias(name)) for end, name in (("src", "x"), ("dst", "y")))
+    return pairs.join(x, "src").join(y, "dst").where(
+        F.exists(F.zip_with("x.keys", "y.keys", lambda k, m: k == m), lambda same: same)
+        & (both >= SIMILARITY * (F.size("x.shingles") + F.size("y.shingles") - both))).select("src", "dst")
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from newslake.llm import line_dedup
@@ -13,13 +14,13 @@ def shingles(line):
 
 
 def brute(docs):
-    """All pairs of lines, then the smallest place of each connected group."""
+    """All pairs of lines that share a band, then the smallest place of each connected group."""
     lines = [(d is None, d or 0, r, i, line) for r, (d, text) in enumerate(docs)
              for i, line in enumerate((text or "").split("\n")) if line.strip()]
     lines.sort(key=lambda x: x[:4])
     sets, root = [shingles(x[4]) for x in lines], list(range(len(lines)))
-    changed = True
-    links = [(a, b) for a in range(len(lines)) for b in range(a)
+    changed, keys = True, signatures([normal_line(x[4]) for x in lines])
+    links = [(a, b) for a in range(len(lines)) for b in np.flatnonzero((keys[:a] == keys[a]).any(1))
              if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     while changed:
         changed = False
@@ -57,8 +58,22 @@ def test_matches_brute_force(spark):
     got = sorted(((r.doc_id, r.n_lines, r.dropped) for r in repeated_lines(rows).collect()), key=str)
     want = brute(docs)
     assert [g[:2] for g in got] == [w[:2] for w in want]
-    found, due = (sum(len(x[2]) for x in rows) for rows in (got, want))
-    assert due > 200 and 0.98 * due <= found <= due
+    assert got == want and sum(len(x[2]) for x in want) > 200
+
+
+@pytest.mark.parametrize("crowd", [256, 5])
+def test_lines_connected_by_others_only(spark, monkeypatch, crowd):
+    monkeypatch.setattr(line_dedup, "CROWD", crowd)
+    rng, lines = random.Random(5), []
+    for _ in range(12):  # each line has one more word changed than the one before
+        words = ["".join(rng.choices("aeiounrst", k=6)) for _ in range(30)]
+        for at in rng.sample(range(30), 12):
+            lines.append(" ".join(words))
+            words[at] = "".join(rng.choices("bcdfg", k=6))
+    rng.shuffle(lines)
+    docs = list(enumerate(lines))
+    got = repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == brute(docs)
 
 
 def test_signatures_do_not_depend_on_neighbours(monkeypatch):
