@@ -250,8 +250,9 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     null id comes last. Null and empty texts have one blank line. Repeated rows
     are documents of their own. Other columns are ignored.
     """
-    ids = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
-                      F.monotonically_increasing_id().alias("row"))
+    # Row numbers depend on how the input is split, which can differ each time it is read.
+    ids, _folder = materialize(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
+                                           F.monotonically_increasing_id().alias("row")), "numbered")
     lines, _folder = materialize(_lines(ids.select("row", "text")), "lines")
     links, _folder = materialize(line_links(lines, ids), "line-links")
     ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()

@@ -17,9 +17,10 @@ meet among the chosen suffixes, about one in ten.
    belong together. For each it answers which windows occur in a smaller document.
 4. Each run marks the windows in its texts and cuts the bytes they cover.
 
-Texts are never shuffled; steps 2 and 4 read them again. Answers go through
-the shared checkpoint folder, one file for each partition of the input, which
-must therefore have the same partitions when read again, as files have.
+Texts are never shuffled. They are first written to the shared checkpoint
+folder, and every step reads those files, each file as one part; answers to a
+part go through the same folder. So parts and runs stay the same however the
+input is split when it is read.
 """
 
 from __future__ import annotations
@@ -32,7 +33,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -257,6 +257,13 @@ def earlier_windows(group: list[tuple[bytes, int]]) -> list[int]:
     return bits
 
 
+def _part(folder: str, name: str) -> Iterator[pa.RecordBatch]:
+    """Documents (id, text) of a stored file, always in the same order."""
+    files, root = FileSystem.from_uri(folder)
+    with files.open_input_file(f"{root}/{name}") as source:
+        yield from pq.ParquetFile(source).iter_batches(1000)
+
+
 def _answers(folder: str, part: int) -> dict[int, dict[int, bytes]]:
     """What other tasks have answered to a partition of the input: by run and bucket."""
     files, root = FileSystem.from_uri(folder)
@@ -303,15 +310,21 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     start or end inside a character, which is then dropped from ``kept_text``
     but not from the digest. Other columns are ignored. Ids are whole numbers.
     """
-    source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    stored, folder = materialize(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")), "parts")
+    names = sorted(file.rsplit("/", 1)[1] for file in stored.inputFiles())
     spark = docs.sparkSession
+    source = spark.range(0, len(names), 1, max(1, len(names)))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
+    def parts(batches):
+        return (part for batch in batches for part in batch.column(0).to_pylist())
+
     def send_hashes(batches):
-        part = TaskContext.get().partitionId()
-        for run in runs(batches):
-            found = np.unique(run.choose()[1])
-            yield _batch([(b, part, run.number, found[own].astype("<u4").tobytes()) for b, own in _split(found, buckets)], "bucket part run answer")
+        for part in parts(batches):
+            for run in runs(_part(folder, names[part])):
+                found = np.unique(run.choose()[1])
+                yield _batch([(b, part, run.number, found[own].astype("<u4").tobytes())
+                              for b, own in _split(found, buckets)], "bucket part run answer")
 
     def find_repeated(batches):
         for bucket, rows in _by_bucket(batches):
@@ -333,12 +346,12 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return sort_suffixes(run, places[keep], hashes[keep])
 
     def send_suffixes(batches):
-        part = TaskContext.get().partitionId()
-        answers = _answers(repeated, part)
-        for run in runs(batches):
-            suffixes = kept_suffixes(run, answers.get(run.number, {}))
-            yield _batch([(b, part, run.number, *front_code(suffixes.rows[own]), suffixes.first_doc[own].tobytes())
-                          for b, own in _split(suffixes.hashes, buckets)], "bucket part run shared rest docs")
+        for part in parts(batches):
+            answers = _answers(repeated, part)
+            for run in runs(_part(folder, names[part])):
+                suffixes = kept_suffixes(run, answers.get(run.number, {}))
+                yield _batch([(b, part, run.number, *front_code(suffixes.rows[own]), suffixes.first_doc[own].tobytes())
+                              for b, own in _split(suffixes.hashes, buckets)], "bucket part run shared rest docs")
 
     def merge(batches):
         for bucket, rows in _by_bucket(batches):
@@ -359,14 +372,14 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          "part run bucket answer")
 
     def cut(batches):
-        part = TaskContext.get().partitionId()
-        strings, windows = _answers(repeated, part), _answers(earlier, part)
-        for run in runs(batches):
-            suffixes = kept_suffixes(run, strings.get(run.number, {}))
-            answers, bits = windows.get(run.number, {}), np.zeros(len(suffixes.rows), np.uint32)
-            for bucket, own in _split(suffixes.hashes, buckets):
-                bits[own] = np.frombuffer(answers[bucket], "<u4")
-            yield _cut_run(run, suffixes, bits, with_text)
+        for part in parts(batches):
+            strings, windows = _answers(repeated, part), _answers(earlier, part)
+            for run in runs(_part(folder, names[part])):
+                suffixes = kept_suffixes(run, strings.get(run.number, {}))
+                answers, bits = windows.get(run.number, {}), np.zeros(len(suffixes.rows), np.uint32)
+                for bucket, own in _split(suffixes.hashes, buckets):
+                    bits[own] = np.frombuffer(answers[bucket], "<u4")
+                yield _cut_run(run, suffixes, bits, with_text)
 
     asked = source.mapInArrow(send_hashes, "bucket int, part int, run int, answer binary")
     repeated = _answered(_dealt(asked, buckets).mapInArrow(

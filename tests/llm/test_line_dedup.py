@@ -89,3 +89,15 @@ def test_removal_and_empty_table(spark):
     docs = spark.createDataFrame([("a\n\nb\nc", [0, 3])], "text string, dropped array<int>")
     assert docs.select(without_lines(F.col("text"), F.col("dropped"))).first()[0] == "\nb"
     assert repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_input_split_differently_when_read_again(spark, tmp_path):
+    docs = [(i, f"line number {i % 20} of the document\n{i}") for i in range(40)]
+    spark.createDataFrame(docs, "doc_id long, text string").repartition(8).write.parquet(str(tmp_path / "docs"))
+    found = repeated_lines(spark.read.parquet(str(tmp_path / "docs")))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        assert sorted(map(tuple, found.collect()), key=str) == brute(docs)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -74,3 +74,15 @@ def test_merge_of_front_coded_runs(count):
 
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_input_split_differently_when_read_again(spark, tmp_path):
+    docs = made_up(60, 4)
+    spark.createDataFrame(docs, "doc_id long, text string").repartition(8).write.parquet(f"{tmp_path}/docs")
+    found = without_repeats(spark.read.parquet(f"{tmp_path}/docs"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        assert sorted(map(tuple, found.collect()), key=str) == brute(docs)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
