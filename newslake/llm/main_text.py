@@ -9,7 +9,8 @@ element with the greatest sum is taken.
 
 Elements that are no article whatever their density (menus, footers, forms,
 adverts, comments and so on) are known by their tags, roles and class names and
-take no part. A chosen element inside an ``article`` or ``main`` stands for all
+take no part. One that holds nearly all text of the page, its ``main`` or its
+longest article is a frame around the page, and its density decides. A chosen element inside an ``article`` or ``main`` stands for all
 of it, so that short paragraphs and headings stay.
 """
 
@@ -29,8 +30,7 @@ from newslake.sources.tables import read_table
 _MARKUP = re.compile(
     r"<!--.*?(?:--!?>|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)""", re.S)
-_ATTRIBUTE = re.compile(
-    r"""(?<![\w-])(class|id|role|style|hidden|aria-hidden)(?![\w-])(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Their content is no markup; none of it is shown as page text.
@@ -54,6 +54,8 @@ NO_TEXT_NAMES = set("""ad ads adsense advert adverts advertisement advertising b
 #: These mark page headers, but an article's own header belongs to it.
 HEADERS = {"header"}
 ARTICLE = {"article", "main"}
+#: An element with this share of the page's unlinked text is no side part, whatever its name.
+MOST = 0.75
 
 
 class Page:
@@ -62,6 +64,7 @@ class Page:
     def __init__(self, source: str):
         self.tag, self.parent, self.end = ["#page"], [-1], [0]
         self.dropped, self.link = [False], [False]
+        self._named: list[int] = []  # elements that only their names mark as no article
         #: (element, text), and (-1, "") where a block starts or ends.
         self.text: list[tuple[int, str]] = []
         self._open, self._count, self._inside = [0], {}, 0
@@ -84,6 +87,25 @@ class Page:
         if at < len(source):
             self.text.append((self._open[-1], source[at:]))
         self._pop(0)
+        if self._named:
+            self._drop_named()
+
+    def _drop_named(self) -> None:
+        """Drop the elements marked by their names, but for frames around the page."""
+        size = [0] * len(self.tag)
+        for element, text in self.text:
+            if element >= 0 and not self.link[element] and not self.dropped[element]:
+                size[element] += len(text.strip())
+        for element in range(len(size) - 1, 0, -1):
+            size[self.parent[element]] += size[element]
+        holds = [self.tag[e] == "main" or self.tag[e] == "article" and 2 * size[e] > size[0] for e in range(len(size))]
+        for element in range(len(size) - 1, 0, -1):
+            holds[self.parent[element]] |= holds[element]
+        for element in self._named:
+            if not holds[element] and (not size[0] or size[element] < MOST * size[0]):
+                self.dropped[element] = True
+        for element in range(1, len(size)):
+            self.dropped[element] |= self.dropped[self.parent[element]]
 
     def _pop(self, depth: int) -> None:
         """Close open elements down to ``depth``."""
@@ -127,14 +149,16 @@ class Page:
         self.parent.append(parent)
         self.end.append(element + 1)
         self.link.append(self.link[parent] or name == "a")
-        self.dropped.append(self.dropped[parent] or self._is_no_text(name, attributes))
+        self.dropped.append(self.dropped[parent] or self._is_no_text(name, attributes, element))
         if name not in EMPTY:
             self._open.append(element)
             self._count[name] = self._count.get(name, 0) + 1
             self._inside += name in ARTICLE
 
-    def _is_no_text(self, name: str, attributes: str) -> bool:
-        if name in NO_TEXT or name in RAW or name in HEADERS and not self._inside:
+    def _is_no_text(self, name: str, attributes: str, element: int) -> bool:
+        if name == "form":
+            self._named.append(element)
+        elif name in NO_TEXT or name in RAW or name in HEADERS and not self._inside:
             return True
         if len(attributes) < 3 or name in ("html", "body", "main"):
             return False
@@ -145,10 +169,10 @@ class Page:
             if key == "style":
                 if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
                     return True
-            elif key != "aria-hidden":
+            elif key in ("class", "id", "role"):
                 words = set(re.split(r"[^a-z0-9]+", value))
                 if words & NO_TEXT_NAMES or words & HEADERS and not self._inside:
-                    return True
+                    self._named.append(element)
         return False
 
     def densities(self) -> tuple[list[float], list[float]]:

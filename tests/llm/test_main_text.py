@@ -27,6 +27,10 @@ def page(body, head="<title>T</title><style>p{}</style><script>var t='</p>';</sc
      [SHORT, SHORT]),
     (f"<main><div hidden>Secret</div><ul><li>one<li>two</ul><p>{LONG}</p><div class='notice'>Cookies</div></main>",
      ["one", "two", SHORT]),
+    # Frames around the whole page, and words in other attributes.
+    (f"<div class='content no-sidebar'><p>{LONG}</p><p>{LONG}</p><div class=sidebar>Side</div></div>", [SHORT, SHORT]),
+    (f"<form action=x><div><p>{LONG}</p><p>{LONG}</p></div></form>", [SHORT, SHORT]),
+    (f"<article data-title='Hidden costs'><p>{LONG}</p></article>", [SHORT]),
 ])
 def test_pages(body, want):
     assert extract_main_text(page(body)) == "\n\n".join(want)
