@@ -9,7 +9,8 @@ it should when it meets new text.
 
 Features are words and beginnings of words, which covers inflected forms that no
 labelled document has. Training takes a sample of ``SAMPLE`` labelled documents
-at most; counting and scoring run over whole texts in Spark.
+at most, weighted so that toxic ones have the share they have among all labels;
+counting and scoring run over whole texts in Spark.
 """
 
 from __future__ import annotations
@@ -51,8 +52,13 @@ def distinct_words(text: str | None) -> set[str]:
     return set(_WORD.findall((text or "").lower()))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, rounds: int = 200) -> np.ndarray:
-    """Weights of an L2-penalised logistic regression, the intercept last, by accelerated gradient steps."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, rounds: int = 200,
+                 counts: np.ndarray | None = None) -> np.ndarray:
+    """Weights of an L2-penalised logistic regression, the intercept last, by accelerated gradient steps.
+
+    ``counts`` says how many rows each row stands for.
+    """
+    counts = np.ones(len(x), x.dtype) if counts is None else counts
     if not len(y) or y.min() == y.max():
         share = (y.sum() + 0.01) / (len(y) + 1.0)
         return np.r_[np.zeros(x.shape[1]), np.log(share / (1 - share))]
@@ -60,13 +66,13 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, rounds: int
     loss = np.r_[np.full(x.shape[1], penalty), 0.0].astype(x.dtype)
     start = np.ones(rows.shape[1], x.dtype)
     for _ in range(20):  # the largest curvature, by power iteration
-        start = rows.T @ (rows @ start)
+        start = rows.T @ (counts * (rows @ start))
         size = np.linalg.norm(start)
         start /= size
     step = x.dtype.type(1 / (size / 4 + penalty))
     weights = ahead = np.zeros(rows.shape[1], x.dtype)
     for k in range(rounds):
-        error = 1 / (1 + np.exp(-(rows @ ahead))) - y
+        error = counts * (1 / (1 + np.exp(-(rows @ ahead))) - y)
         after = ahead - step * (rows.T @ error + loss * ahead)
         ahead = after + x.dtype.type(k / (k + 3)) * (after - weights)
         weights = after
@@ -81,14 +87,15 @@ class Chain:
     categories: list[str]
     weights: list[np.ndarray] = field(default_factory=list)
 
-    def fit(self, x: np.ndarray, labels: np.ndarray, folds: int = FOLDS) -> Chain:
-        """Learn from rows of features and one label column for each category."""
+    def fit(self, x: np.ndarray, labels: np.ndarray, folds: int = FOLDS, counts: np.ndarray | None = None) -> Chain:
+        """Learn from rows of features and one label column for each category; a row stands for ``counts`` rows."""
+        counts = np.ones(len(x), x.dtype) if counts is None else counts
         fold = np.arange(len(x)) % folds
         for k in range(len(self.categories)):
-            self.weights.append(fit_logistic(x, labels[:, k]))
+            self.weights.append(fit_logistic(x, labels[:, k], counts=counts))
             unseen = np.zeros(len(x), x.dtype)
             for f in range(folds):
-                part = fit_logistic(x[fold != f], labels[fold != f, k])
+                part = fit_logistic(x[fold != f], labels[fold != f, k], counts=counts[fold != f])
                 unseen[fold == f] = _probability(x[fold == f], part)
             x = np.c_[x, unseen]
         return self
@@ -122,9 +129,13 @@ def _probability(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-(x @ weights[:-1] + weights[-1])))
 
 
+def _labelled(labels: DataFrame) -> DataFrame:
+    return labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("__toxic"))
+
+
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """(text, toxic) of labelled documents, chosen by a hash of their id; at most half of ``size`` of each label."""
-    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("__toxic"))
+    known = _labelled(labels)
     order = F.xxhash64("doc_id", F.lit("toxicity"))
     ids = [known.where(F.col("__toxic") == label).orderBy(order, "doc_id").limit(size // 2) for label in (0, 1)]
     chosen = ids[0].union(ids[1]).withColumnRenamed("doc_id", "__labelled")
@@ -170,7 +181,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, featu
     strong = np.array([r.toxic > 20 * r.clean and not r.feature.endswith("*") for r in best], np.float32)
     x = chain.rows([r.found for r in learned])
     flag, marks = np.array([r.toxic for r in learned]), x @ strong
-    return chain.fit(x, np.stack([flag * (marks >= least) for least in CATEGORIES.values()], 1).astype(np.float32))
+    # Each sampled row stands for as many of its label, so that the threshold means the same at every size.
+    known = dict(_labelled(labels).groupBy("__toxic").count().collect())
+    counts = np.array([max(1, known.get(label, 0) / (sample // 2)) for label in (0, 1)])[flag.astype(int)]
+    counts = (counts / counts.mean() if len(counts) else counts).astype(np.float32)
+    return chain.fit(x, np.stack([flag * (marks >= least) for least in CATEGORIES.values()], 1).astype(np.float32), counts=counts)
 
 
 def score_toxicity(docs: DataFrame, chain: Chain, text: str = "text", prefix: str = "p_") -> DataFrame:

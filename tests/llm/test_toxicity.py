@@ -32,6 +32,13 @@ def test_unseen_documents(spark):
     assert kept.columns == docs.columns and 0.6 < kept.count() / 900 < 0.8
 
 
+def test_share_of_toxic_documents_does_not_depend_on_the_sample(spark):
+    docs = spark.createDataFrame([(i, "plain words only") for i in range(1500)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(1500)], "doc_id long, toxic int")
+    for sample in (200, 4000):
+        assert abs(score_toxicity(docs.limit(1), fit_toxicity(docs, labels, sample)).first().p_toxic - 0.1) < 0.02
+
+
 def test_odd_rows(spark):
     rows, labels = made_up(300, 2)
     extra = [(1000, None, None), (1001, "", None), (None, "fine text", None), (1, "again", None), (1002, "Grobzung " * 50000, "")]
