@@ -11,7 +11,9 @@ Elements that are no article whatever their density (menus, footers, forms,
 adverts, comments and so on) are known by their tags, roles and class names and
 take no part. One that holds nearly all text of the page, its ``main`` or its
 longest article is a frame around the page, and its density decides. A chosen element inside an ``article`` or ``main`` stands for all
-of it, so that short paragraphs and headings stay.
+of it, so that short paragraphs and headings stay. On pages without these, the
+smallest element around the dense parts and the page's main headings does, without
+its link lists.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -54,6 +57,7 @@ NO_TEXT_NAMES = set("""ad ads adsense advert adverts advertisement advertising b
 #: These mark page headers, but an article's own header belongs to it.
 HEADERS = {"header"}
 ARTICLE = {"article", "main"}
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 #: An element with this share of the page's unlinked text is no side part, whatever its name.
 MOST = 0.75
 
@@ -188,6 +192,7 @@ class Page:
             parent = self.parent[element]
             for values in (chars, link_chars, tags, link_tags):
                 values[parent] += values[element]
+        self.chars, self.link_chars = chars, link_chars
         linked = link_chars[0] / max(chars[0], 1)  # the share of links in the whole page
         density, total = [0.0] * n, [0.0] * n
         for element in range(n - 1, -1, -1):
@@ -226,6 +231,27 @@ class Page:
                 at = self.end[pick] if pick == at else at + 1
             else:
                 at += 1
+        return chosen if not chosen or any(whole[start] for start, _ in chosen) else self._around(chosen)
+
+    def _around(self, dense: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        """The smallest element with the dense parts and the headings of the highest rank, without its link lists."""
+        found = (
+            [e for e, tag in enumerate(self.tag) if tag == rank and self.chars[e] and not self.dropped[e]] for rank in HEADINGS)
+        kept = sorted({*dense, *((e, self.end[e]) for e in next(filter(None, found), []))})
+        top, last = kept[0][0], max(end for _, end in kept)
+        while self.end[top] < last:
+            top = self.parent[top]
+        ends, starts = dict(kept), [start for start, _ in kept]
+        chosen, at = [], top
+        while at < self.end[top]:
+            end = ends.get(at, at + 1)
+            if at not in ends and self.tag[at] in BLOCKS and self.tag[at] not in HEADINGS and 2 * self.link_chars[at] > self.chars[at]:
+                following = bisect_left(starts, at)
+                if following == len(starts) or starts[following] >= self.end[at]:
+                    at = self.end[at]
+                    continue
+            chosen.append((at, end))
+            at = end
         return chosen
 
     def main_text(self) -> str:

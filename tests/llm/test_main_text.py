@@ -27,6 +27,11 @@ def page(body, head="<title>T</title><style>p{}</style><script>var t='</p>';</sc
      [SHORT, SHORT]),
     (f"<main><div hidden>Secret</div><ul><li>one<li>two</ul><p>{LONG}</p><div class='notice'>Cookies</div></main>",
      ["one", "two", SHORT]),
+    # A headline and a short section beside the dense part, but no link list.
+    (f"<h1>Title</h1><ul><li><a href=x>Other story</a></ul><div><p>{LONG * 4}</p><p>{LONG * 4}</p><p>{LONG * 4}</p></div>"
+     "<section><h2>Part</h2><p>One sentence.</p></section>", ["Title", *[(LONG * 4).strip()] * 3, "Part", "One sentence."]),
+    (f"<div><h1>Title</h1><section><h2>Part</h2><p>One sentence.</p></section><div><p>{LONG * 4}</p><p>{LONG * 4}</p></div></div>",
+     ["Title", "Part", "One sentence.", *[(LONG * 4).strip()] * 2]),
     # Frames around the whole page, and words in other attributes.
     (f"<div class='content no-sidebar'><p>{LONG}</p><p>{LONG}</p><div class=sidebar>Side</div></div>", [SHORT, SHORT]),
     (f"<form action=x><div><p>{LONG}</p><p>{LONG}</p></div></form>", [SHORT, SHORT]),
