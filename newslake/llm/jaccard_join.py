@@ -6,8 +6,8 @@ doc_id it can reach over such links.
 
 Partition. Similar sets differ in a known number of shingles at most. When the
 shingles are dealt to more parts than that by their hashes, at least one part is
-the same in both. Documents that share a part are put in one group, so similar
-documents never stand in different groups, and most documents stand alone.
+the same in both. Documents that share a part are put in one group, so any two
+similar documents meet in a group, and most documents are in none.
 
 Matrix. For every group the union of its shingles is counted, with how many of
 its documents have each. What a document shares with the rest of its group can
@@ -15,10 +15,9 @@ be no more than the shingles that others have too. Only documents for which this
 bound reaches the threshold are opened; those changed too much drop out, however
 many there are.
 
-Verification. Opened documents that share a part are compared exactly, first with
-one document of each part, then with more and more of them. Documents already
-connected are not compared again, so a large group of near copies is linked
-through a few of them and not pair by pair.
+Verification. Opened documents are compared exactly, all with the most typical
+one of their group, and those unlike it with others whose bounds allow it. So a
+large group of near copies is linked through one of them and not pair by pair.
 """
 
 from __future__ import annotations
@@ -34,13 +33,11 @@ from pyspark.sql import functions as F
 
 from newslake.llm.batches import map_rows
 from newslake.operators.graph import connected_components
-from newslake.session import discard, materialize
+from newslake.session import materialize
 from newslake.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 PERCENT = 90
-#: How many more documents of a part others are compared with in each round.
-MORE_LEADERS = 16
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -132,14 +129,14 @@ def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return map_rows(docs, f"doc_id {kind}, n long, set long, keys array<long>", make)
 
 
-def _shared_parts(sets: DataFrame) -> DataFrame:
-    """(key, set, low) of parts that different sets have, with the lowest of these sets."""
+def _groups(sets: DataFrame) -> DataFrame:
+    """(group, set, weight) of different sets that share parts; weight counts the parts.
+
+    All sets that share a part are in the group of the lowest of them.
+    """
     keyed = sets.select("set", F.explode("keys").alias("key"))
-    shared, folder = materialize(keyed.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high"))
-                                 .where("low < high").select("key", "low"), "shared-parts")
-    members, _folder = materialize(keyed.join(shared, "key").distinct(), "part-members")
-    discard(sets.sparkSession, folder)
-    return members
+    shared = keyed.groupBy("key").agg(F.min("set").alias("group"), F.max("set").alias("high")).where("group < high")
+    return keyed.join(shared.select("key", "group"), "key").groupBy("group", "set").agg(F.count(F.lit(1)).alias("weight"))
 
 
 def _shingles(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -156,66 +153,43 @@ def _shingles(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(run, "set long, n long, shingles array<long>")
 
 
-def opened(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """(set, n, held) of sets that can be similar to others of their group.
-
-    ``sets`` has set, n and shingles, ``groups`` the component of each set.
-    ``held`` counts its shingles that others of the group have too.
-    """
-    cells = sets.join(groups, "set").select("set", F.xxhash64("component").alias("group"), F.explode("shingles").alias("shingle"))
-    matrix = cells.groupBy(F.xxhash64("group", "shingle").alias("cell")).agg(
-        F.count(F.lit(1)).alias("sets"), F.min("set").alias("set"))
-    alone = matrix.where("sets = 1").groupBy("set").agg(F.count(F.lit(1)).alias("alone"))
-    held = F.col("n") - F.coalesce("alone", F.lit(0))
-    return sets.select("set", "n").join(alone, "set", "left").select("set", "n", held.alias("held")).where(
-        100 * F.col("held") >= percent * F.col("n")).distinct()
-
-
-def _different_parts(members: DataFrame, open_sets: DataFrame) -> DataFrame:
-    """(key, set, n, held, weight) of opened sets; of parts that the same sets have, one.
+def opened(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(group, set, weight, n, held) of sets that can be similar to another of the group.
 
-    A set's weight is how many others share its parts: the original of many
-    copies has the most.
+    ``sets`` has set, n and shingles. ``held`` counts the shingles that others of
+    the group have too.
     """
-    kept = members.select("key", "set").join(open_sets, "set")
-    parts, folder = materialize(kept.groupBy("key").agg(
-        F.count(F.lit(1)).alias("size"), F.min("set").alias("low"), F.bit_xor(F.xxhash64("set")).alias("all")).where("size > 1"), "parts")
-    weights = kept.join(parts, "key").groupBy("set").agg(F.sum("size").alias("weight"))
-    one = parts.groupBy("size", "low", "all").agg(F.min("key").alias("key")).select("key")
-    out, _folder = materialize(kept.join(one, "key").join(weights, "set").select("key", "set", "n", "held", "weight"), "open-parts")
-    discard(members.sparkSession, folder)
-    return out
+    cells = groups.join(sets, "set").select("group", "set", F.explode("shingles").alias("shingle"))
+    matrix = cells.groupBy(F.xxhash64("group", "shingle")).agg(
+        F.count(F.lit(1)).alias("sets"), F.min("group").alias("group"), F.min("set").alias("set"))
+    alone = matrix.where("sets = 1").groupBy("group", "set").agg(F.count(F.lit(1)).alias("alone"))
+    return groups.join(sets.select("set", "n").distinct(), "set").join(alone, ["group", "set"], "left").withColumn(
+        "held", F.col("n") - F.coalesce("alone", F.lit(0))).drop("alone").where(100 * F.col("held") >= percent * F.col("n"))
 
 
-def similar_links(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(src, dst) that connect all similar sets which share a part.
+def similar_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(src, dst) that connect all similar sets of each group, for rows as ``opened`` gives them.
 
-    In each round some sets of every part lead: all others of the part that are
-    not connected with them yet are compared with them, and then they leave it.
+    All are compared with the set that shares most parts, such as the original of
+    many copies. Only those unlike it are compared with others.
     """
-    ids, _folder = materialize(parts.select(F.col("set").alias("id")).distinct(), "set-ids")
-    labels, links, leaders = ids.select(F.col("id").alias("set"), F.col("id").alias("component")), None, 1
-    while True:
-        placed = parts.join(labels, "set")
-        mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        placed, _folder = materialize(placed.join(mixed.select("key"), "key"), "mixed-parts")
-        if placed.isEmpty():
-            return links if links is not None else ids.select(F.col("id").alias("src"), F.col("id").alias("dst")).limit(0)
-        lead = placed.groupBy("key", F.pmod(F.xxhash64("set"), F.lit(leaders)).alias("place")).agg(
-            F.max_by(F.struct("set", "n", "held", "component"), F.struct("weight", "set")).alias("lead")).select("key", "lead")
-        shared = F.least("held", "lead.held", "n", "lead.n")
-        pairs = placed.join(lead, "key").where(
-            (F.col("component") != F.col("lead.component"))
-            & ((100 + percent) * shared >= percent * (F.col("n") + F.col("lead.n")))).select(
-            F.greatest("set", "lead.set").alias("src"), F.least("set", "lead.set").alias("dst")).distinct()
-        a, b = (sets.select(F.col("set").alias(end), F.struct("n", "shingles").alias(name)) for end, name in (("src", "a"), ("dst", "b")))
-        both = F.size(F.array_intersect("a.shingles", "b.shingles"))
-        found, _folder = materialize(pairs.join(a, "src").join(b, "dst").where(
-            100 * both >= percent * (F.col("a.n") + F.col("b.n") - both)).select("src", "dst"), "similar-sets")
-        links = found if links is None else links.unionByName(found)
-        labels, _folder = materialize(connected_components(ids, links).withColumnRenamed("id", "set"), "set-components")
-        parts = placed.drop("component").join(lead.select("key", "lead.set"), ["key", "set"], "left_anti")
-        leaders *= MORE_LEADERS
+    def verified(a: DataFrame, b: DataFrame, name: str) -> DataFrame:
+        shared = F.least("a.held", "b.held", "a.n", "b.n")
+        pairs = a.alias("a").join(b.alias("b"), "group").where(
+            (F.col("a.set") != F.col("b.set")) & ((100 + percent) * shared >= percent * (F.col("a.n") + F.col("b.n")))).select(
+            F.greatest("a.set", "b.set").alias("src"), F.least("a.set", "b.set").alias("dst")).distinct()
+        x, y = (sets.select(F.col("set").alias(end), F.struct("n", "shingles").alias(side)) for end, side in (("src", "x"), ("dst", "y")))
+        both = F.size(F.array_intersect("x.shingles", "y.shingles"))
+        return materialize(pairs.join(x, "src").join(y, "dst").where(
+            100 * both >= percent * (F.col("x.n") + F.col("y.n") - both)).select("src", "dst").distinct(), name)[0]
+
+    lead = rows.groupBy("group").agg(F.max_by(F.struct("set", "n", "held"), F.struct("weight", "set")).alias("lead"), F.count(F.lit(1)).alias("size"))
+    lead, _folder = materialize(lead.where("size > 1").select("group", "lead.*", "size"), "leading-sets")
+    first = verified(rows, lead, "links-to-leaders")
+    ends = first.unionByName(first.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    unlike = rows.join(lead.where("size > 2").select("group", F.col("set").alias("dst")), "group").where("set != dst").join(
+        ends.withColumnRenamed("src", "set"), ["set", "dst"], "left_anti").drop("dst")
+    return first.unionByName(verified(unlike, rows, "links-to-others"))
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
@@ -230,14 +204,11 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     sets, _folder = materialize(_sets(docs, words, percent), "shingle-sets")
     firsts, _folder = materialize(sets.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("first")), "distinct-sets")
-    members = _shared_parts(sets)
-    groups = connected_components(members.select(F.col("set").alias("id")), members.select(
-        F.col("set").alias("src"), F.col("low").alias("dst")).distinct()).withColumnRenamed("id", "set")
-    groups, _folder = materialize(groups, "set-groups")
-    shingles, _folder = materialize(_shingles(docs, groups.join(firsts, "set").select(
-        "set", F.col("first").alias("shown_by")), words), "shingles")
-    open_sets, _folder = materialize(opened(shingles, groups, percent), "open-sets")
-    links = similar_links(_different_parts(members, open_sets), shingles, percent)
+    groups, _folder = materialize(_groups(sets), "set-groups")
+    shown = groups.select("set").distinct().join(firsts, "set").select("set", F.col("first").alias("shown_by"))
+    shingles, _folder = materialize(_shingles(docs, shown, words), "shingles")
+    rows, _folder = materialize(opened(groups, shingles, percent), "open-sets")
+    links = similar_links(rows, shingles, percent)
     ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
     linked = firsts.join(connected_components(ends, links).withColumnRenamed("id", "set"), "set", "left").withColumn(
         "component", F.coalesce("component", "set"))
