@@ -2,7 +2,10 @@
 
     spark-submit newslake/cli.py curate --landing L --processed P --curated C [--files N]
     spark-submit newslake/cli.py export --tables T --landing L [--table-like PATTERN]
+    spark-submit newslake/cli.py export-database --url U --landing L [--schema-like S] [--table-like T] [--driver D]
     spark-submit newslake/cli.py promote --landing L --processed P
+    spark-submit newslake/cli.py preview --table T [--rows N]
+    spark-submit newslake/cli.py update-curated --tables T --changes C --curated O
     spark-submit newslake/cli.py refresh-landed --source S --tables T --out O --checkpoint C [--continuous]
     spark-submit newslake/cli.py stream-stories --source S --tables T --stories O --checkpoint C [--continuous]
 
@@ -32,6 +35,22 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("--table-like", default="%")
     e.add_argument("--loaded-at", default=None)
 
+    d = sub.add_parser("export-database", help="full load of a database's matching tables into landing CSV")
+    d.add_argument("--url", required=True)
+    d.add_argument("--landing", required=True)
+    d.add_argument("--schema-like", default="%")
+    d.add_argument("--table-like", default="%")
+    d.add_argument("--driver", default=None, help="class of the JDBC driver")
+
+    v = sub.add_parser("preview", help="print some rows of a lake table in full")
+    v.add_argument("--table", required=True, help="its folder")
+    v.add_argument("--rows", type=int, default=20)
+
+    u = sub.add_parser("update-curated", help="apply newly landed changes to the curated table")
+    u.add_argument("--tables", required=True, help="folder with the exported stories and the lookup tables")
+    u.add_argument("--changes", required=True, help="folder of the change feed")
+    u.add_argument("--curated", required=True)
+
     r = sub.add_parser("promote", help="landing CSV -> processed Parquet")
     r.add_argument("--landing", required=True)
     r.add_argument("--processed", required=True)
@@ -70,6 +89,20 @@ def main(argv=None) -> int:
         from newslake.plans.lake import export_snapshot
         tables = {n: read_table(spark, args.tables, n) for n in model.SOURCE_TABLES}
         export_snapshot(spark, tables, args.landing, args.loaded_at, args.table_like).show(truncate=False)
+    elif args.command == "export-database":
+        from newslake.plans.lake import export_matching_tables
+        export_matching_tables(spark, args.url, args.landing, args.schema_like, args.table_like,
+                               properties={"driver": args.driver} if args.driver else None).show(1000, truncate=False)
+    elif args.command == "preview":
+        from newslake.operators.ranking import preview
+        preview(spark.read.parquet(args.table), args.rows).show(args.rows, truncate=False)
+    elif args.command == "update-curated":
+        from newslake.plans.upkeep import curated_table, start_curated, update_curated
+        from newslake.sources.tables import read_star
+        table, star = curated_table(spark, args.curated), read_star(spark, args.tables)
+        start_curated(table, star)
+        changes = spark.read.schema(model.SCHEMAS[model.CHANGE_TABLE]).parquet(args.changes)
+        print(update_curated(table, star, changes), "stories changed")
     elif args.command == "promote":
         from newslake.plans.lake import promote
         promote(spark, args.landing, args.processed).show(truncate=False)

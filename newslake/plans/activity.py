@@ -54,6 +54,33 @@ def active_producers(spark: SparkSession, tables_dir: str, start=None, end=None)
     return most_active(stories(spark, tables_dir), "PRODUTOR", start, end)
 
 
+def account_findings(stories: DataFrame, staff: DataFrame, days: int = 180) -> DataFrame:
+    """Active accounts that no recent story names ('idle'), and inactive ones still named ('inactive_in_use').
+
+    Recent are the last ``days`` before the newest export. A story counts once for
+    an account, in whatever roles and repeated rows it names it.
+    """
+    end = stories.agg(F.max("TIMESTAMP")).first()[0]
+    until = F.lit(end).cast("timestamp_ntz")
+    dated = stories.where((F.col("MA_DATA") >= F.lit(model.EARLIEST_STORY_DATE).cast("timestamp_ntz")) & (F.col("MA_DATA") <= until))
+    codes = ("CODREPORTER", "CODPRODUTOR", "CODCINEGRAFISTA")
+    named = deduplicate(dated.select("CODMATERIA", "MA_DATA", *codes), ["CODMATERIA"]).select(
+        "MA_DATA", F.explode(F.array_distinct(F.array(*codes))).alias("named"))
+    use = named.groupBy("named").agg(
+        F.count_if(F.col("MA_DATA") >= F.timestamp_add("SECOND", F.lit(-86400 * days), until)).alias("RECENT"),
+        F.max("MA_DATA").alias("LAST_STORY"))
+    recent = F.coalesce("RECENT", F.lit(0))
+    finding = (F.when(F.col("US_ATIVO") & (recent == 0), "idle")
+               .when(~F.col("US_ATIVO") & (recent > 0), "inactive_in_use"))
+    return staff.join(use, F.col("CODUSUARIO") == F.col("named"), "left").select(
+        "CODUSUARIO", "US_NOME", "US_LOGIN", finding.alias("FINDING"), recent.alias("RECENT"), "LAST_STORY").where("FINDING is not null")
+
+
+def audit_staff_accounts(spark: SparkSession, tables_dir: str, days: int = 180) -> DataFrame:
+    """Under-use of the newsroom system by account."""
+    return account_findings(read_table(spark, tables_dir, model.STORY_TABLE), read_table(spark, tables_dir, model.STAFF_TABLE), days)
+
+
 def _with_year(df):
     return df.where(F.col("MA_DATA").isNotNull()).withColumn("ANO", year_of(F.col("MA_DATA")))
 

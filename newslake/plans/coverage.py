@@ -17,8 +17,8 @@ from newslake.functions.dates import period_start, plausible_date, year_of
 from newslake.functions.text import is_unfilled
 from newslake.operators.dedupe import deduplicate
 from newslake.operators.ranking import count_by, top_k_per_group
-from newslake.plans.stories import location_counts, stories, with_stories
-from newslake.sources.tables import read_table
+from newslake.plans.stories import curate, location_counts, stories, with_stories
+from newslake.sources.tables import read_star, read_table
 
 UNDERUSE_FIELDS = ("REPORTER", "PRODUTOR", "CINEGRAFISTA", "MUNICIPIO", "TIPO_MATERIA",
                    "EDITORIA", "MA_LOCAL", "MA_RETRANCA")
@@ -47,6 +47,31 @@ def type_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distribution(stories(spark, tables_dir), "TIPO_MATERIA")
 
 
+DASHBOARD_DIMENSIONS = ("ANO", "MUNICIPIO", "EDITORIA", "TIPO_MATERIA")
+
+
+def subtotals(df: DataFrame, dimensions=DASHBOARD_DIMENSIONS) -> DataFrame:
+    """Stories, reporters and camera operators for every subset of the dimensions.
+
+    ``GROUPED`` names the dimensions of a row's subset, so that a story without a
+    label differs from a dimension left out; both are null in the dimension's own
+    column. Stories with equal labels are counted first, and only these counts are
+    multiplied by the subsets.
+    """
+    equal = df.groupBy(*dimensions, "REPORTER", "CINEGRAFISTA").agg(F.count(F.lit(1)).alias("n"))
+    grouped = F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in dimensions))
+    return equal.cube(*dimensions).agg(
+        grouped.alias("GROUPED"), F.sum("n").alias("TOTAL"), F.count_distinct("REPORTER").alias("REPORTERS"),
+        F.count_distinct("CINEGRAFISTA").alias("CAMERA_OPERATORS")).select(
+        "GROUPED", *dimensions, "TOTAL", "REPORTERS", "CAMERA_OPERATORS")
+
+
+def dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboards' table: stories and staff by year, city, desk and story type, with every subtotal."""
+    rows = curate(read_star(spark, tables_dir), clean=False)
+    return subtotals(rows.withColumn("ANO", year_of(F.col("MA_DATA"))))
+
+
 def top_locations(counts: DataFrame, k: int = 10) -> DataFrame:
     """Most frequent cleaned locations per city from :func:`location_counts`,
     leaving out missing and masked locations."""
@@ -191,6 +216,12 @@ def volume_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- Expected-result SQL (DuckDB dialect) ----
 
+DASHBOARD_SUMMARY_SQL = with_stories(
+    "SELECT concat_ws(',', " + ", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in DASHBOARD_DIMENSIONS) + ") AS GROUPED, "
+    + ", ".join(DASHBOARD_DIMENSIONS) + ", COUNT(*) AS TOTAL, COUNT(DISTINCT REPORTER) AS REPORTERS, "
+    "COUNT(DISTINCT CINEGRAFISTA) AS CAMERA_OPERATORS FROM (SELECT *, CAST(year(MA_DATA) AS INTEGER) AS ANO FROM stories) "
+    f"GROUP BY CUBE ({', '.join(DASHBOARD_DIMENSIONS)}) HAVING COUNT(*) > 0")
+
 CITY_COVERAGE_SQL = with_stories(
     "SELECT MUNICIPIO, COUNT(*) AS TOTAL, COUNT(*) / (SELECT COUNT(*) FROM stories) AS SHARE "
     "FROM stories GROUP BY MUNICIPIO")

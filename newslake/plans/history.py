@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from newslake import model
 from newslake.functions.dates import ntz, seconds_between
 from newslake.operators.dedupe import deduplicate
+from newslake.operators.differences import differences
 from newslake.operators.ordinal import rank_within_groups
 from newslake.sources.tables import read_table
 
@@ -107,6 +108,11 @@ def stories_as_of(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
     return apply_changes(export.select(*model.STORY_COLUMNS), changes)
 
 
+def compare_snapshots(spark: SparkSession, tables_dir: str, old=DEFAULT_AS_OF, new="2025-11-01 00:00:00") -> DataFrame:
+    """Stories added, removed or changed between two moments, and in which columns."""
+    return differences(stories_as_of(spark, tables_dir, old), stories_as_of(spark, tables_dir, new), "CODMATERIA", STORY_FIELDS)
+
+
 def changes_per_story(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per story in the feed: counts per operation, first and last change, last
     operation, and whether the export holds the story."""
@@ -232,6 +238,14 @@ APPLY_STORY_CHANGES_SQL = _apply_sql()
 STORIES_AS_OF_SQL = _apply_sql(f"\"TIMESTAMP\" <= TIMESTAMP '{DEFAULT_AS_OF}'",
                                f"\"TIMESTAMP\" <= TIMESTAMP '{DEFAULT_AS_OF}'")
 
+_CHANGED_SQL = "list_filter([" + ", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in STORY_FIELDS) + "], lambda x: x IS NOT NULL)"
+COMPARE_SNAPSHOTS_SQL = (
+    f"WITH o AS ({STORIES_AS_OF_SQL}), n AS ({STORIES_AS_OF_SQL.replace(DEFAULT_AS_OF, '2025-11-01 00:00:00')}) "
+    "SELECT CODMATERIA, CASE WHEN o.CODMATERIA IS NULL THEN 'added' WHEN n.CODMATERIA IS NULL THEN 'removed' ELSE 'changed' END AS CHANGE, "
+    f"CASE WHEN o.CODMATERIA IS NULL OR n.CODMATERIA IS NULL THEN [] ELSE {_CHANGED_SQL} END AS CHANGED_COLUMNS "
+    "FROM o FULL JOIN n USING (CODMATERIA) "
+    f"WHERE o.CODMATERIA IS NULL OR n.CODMATERIA IS NULL OR len({_CHANGED_SQL}) > 0")
+
 CHANGES_PER_STORY_SQL = (
     f"WITH c AS ({_CHANGES_SQL}) SELECT CODMATERIA, "
     "COUNT(*) FILTER (WHERE Op = 'I') AS INSERTS, COUNT(*) FILTER (WHERE Op = 'U') AS UPDATES, "

@@ -7,18 +7,20 @@ is run again after a failure gives the same table. Of the versions that a run
 writes, the last two stay.
 
 ``BucketedTable`` suits large keyed tables (the story table): rows live in
-``bucket=<hash(key) mod B>`` partitions and a micro-batch rewrites only the
-buckets its keys fall in. Deleted keys stay as tombstones so a bucket never
+``bucket=<hash(key) mod B>`` partitions and an update writes only the buckets
+its keys fall in, to new folders. Deleted keys stay as tombstones so a bucket never
 empties and an older change arriving late cannot resurrect a newer delete.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from newslake.session import checkpoint_root, discard, removable
+from newslake.session import discard, materialize, removable
 
 
 def _exists(spark: SparkSession, path: str, schema) -> bool:
@@ -62,38 +64,81 @@ class VersionedTable:
 
 
 class BucketedTable:
+    """Rows by key, in buckets that are replaced together.
+
+    New contents of a bucket go to a new folder. A commit, one small file written
+    last, names the current folder of each bucket it changes. So readers see all
+    of an update or nothing of it, and what a stopped run left is never read.
+    """
+
     def __init__(self, spark: SparkSession, path: str, key: str, schema: str, buckets: int = 64):
         self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), key, buckets
-        self._schema_b = f"{schema}, DELETED BOOLEAN, bucket INT"
+        self._schema_b = f"{schema}, DELETED BOOLEAN, bucket INT, v STRING"
+        self._commits = "n BIGINT, bucket INT, v STRING, progress STRING"
+        self._written: dict[int, list[str]] = {}
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
-    def _all(self) -> DataFrame:
-        return self.spark.read.schema(self._schema_b).parquet(self.path)
+    def _read_commits(self) -> DataFrame:
+        return self.spark.read.schema(self._commits).parquet(f"{self.path}/commits")
+
+    def _current(self, buckets: list[int] | None = None) -> DataFrame:
+        """Current rows, tombstones included, of some buckets or of all."""
+        newest = self._read_commits().where("bucket is not null").groupBy("bucket").agg(F.max_by("v", "n").alias("v")).collect()
+        folders = [f"{self.path}/rows/bucket={r.bucket}/v={r.v}" for r in newest if buckets is None or r.bucket in buckets]
+        if not folders:
+            return self.spark.createDataFrame([], self._schema_b)
+        return self.spark.read.schema(self._schema_b).option("basePath", f"{self.path}/rows").parquet(*folders)
+
+    def _write(self, rows: DataFrame, progress: str | None) -> None:
+        """Write whole buckets and make them current."""
+        version = uuid.uuid4().hex
+        rows.drop("v").withColumn("v", F.lit(version)).hint("rebalance", "bucket").write.mode("append").partitionBy(
+            "bucket", "v").parquet(f"{self.path}/rows")
+        written = self.spark.read.schema(self._schema_b).parquet(f"{self.path}/rows").where(F.col("v") == version)
+        changed = [r.bucket for r in written.select("bucket").distinct().collect()]
+        n = self._read_commits().agg(F.max("n")).first()[0] + 1 if self.exists() else 0
+        self.spark.createDataFrame([(b, version, progress) for b in changed or [None]], "bucket INT, v STRING, progress STRING").coalesce(
+            1).write.parquet(f"{self.path}/commits/n={n}")
+        for b in changed:
+            folders = self._written.setdefault(b, [])
+            folders.append(f"{self.path}/rows/bucket={b}/v={version}")
+            removable(folders[-1])
+            while len(folders) > 2:  # one who started to read before this commit can finish
+                discard(self.spark, folders.pop(0))
+
+    def exists(self) -> bool:
+        return _exists(self.spark, f"{self.path}/commits", self._commits)
 
     def init(self, df: DataFrame) -> None:
         """Write the starting rows (with DELETED = false) unless the table exists."""
-        if not _exists(self.spark, self.path, self._schema_b):
-            (df.withColumn("DELETED", F.lit(False)).withColumn("bucket", self._bucket())
-             .write.mode("overwrite").partitionBy("bucket").parquet(self.path))
+        if not self.exists():
+            self._write(df.withColumn("DELETED", F.lit(False)).withColumn("bucket", self._bucket()), None)
 
     def read(self) -> DataFrame:
         """Live rows (tombstones dropped)."""
-        return self._all().where(~F.col("DELETED")).drop("DELETED", "bucket")
+        return self._current().where(~F.col("DELETED")).drop("DELETED", "bucket", "v")
+
+    def progress(self) -> str | None:
+        """What the newest update that noted its progress has noted."""
+        return self._read_commits().where("progress is not null").agg(F.max_by("progress", "n")).first()[0]
+
+    def touched(self, rows: DataFrame) -> list[int]:
+        return [r[0] for r in rows.select(self._bucket()).distinct().collect()]
+
+    def of_keys(self, rows: DataFrame) -> DataFrame:
+        """Current rows, tombstones included, of the buckets that the keys in ``rows`` fall in."""
+        return self._current(self.touched(rows))
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, progress: str | None = None) -> None:
         """Replace the rows of the keys in ``rows`` (which carry DELETED)."""
-        checkpoint_root(self.spark)
-        rows = rows.withColumn("bucket", self._bucket())
-        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        current = self._all().where(F.col("bucket").isin(touched))
-        kept = current.join(rows.select(self.key), self.key, "left_anti")
-        merged = kept.unionByName(rows).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path))
+        rows, folder = materialize(rows.withColumn("bucket", self._bucket()), "upsert")
+        touched = self.touched(rows)
+        if touched:
+            kept = self._current(touched).drop("v").join(rows.select(self.key), self.key, "left_anti")
+            self._write(kept.unionByName(rows), progress)
+        discard(self.spark, folder)
 
 
 class BatchTable:
