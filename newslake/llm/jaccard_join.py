@@ -16,7 +16,8 @@ bound reaches the threshold are opened; those changed too much drop out, however
 many there are.
 
 Verification. Opened documents are compared exactly, all with the most typical
-one of their group, and those unlike it with others whose bounds allow it. So a
+one of their group, and those unlike it with others. A bit sketch of the sets tells
+beforehand which pairs differ in too many shingles. So a
 large group of near copies is linked through one of them and not pair by pair.
 """
 
@@ -38,6 +39,8 @@ from newslake.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 PERCENT = 90
+#: Longs that hold the parities of a set; enough to tell sets of some thousand shingles apart.
+PARITIES = 16
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -112,6 +115,15 @@ def part_keys(shingles: np.ndarray, sizes: Sizes) -> np.ndarray:
     return np.concatenate(out)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of many cells, whether an odd number of shingles falls on it.
+
+    Sets differ in at least as many shingles as their parities do in bits.
+    """
+    odd = np.bincount((shingles % np.uint64(64 * PARITIES)).astype(np.int64), minlength=64 * PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _set_id(shingles: np.ndarray) -> int | None:
     return int(deal(shingles, 1, 3).view(np.int64)[0]) if len(shingles) else None
 
@@ -140,30 +152,30 @@ def _groups(sets: DataFrame) -> DataFrame:
 
 
 def _shingles(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(set, n, shingles) for sets with the doc_id of a document that has them."""
+    """(set, n, parities, shingles) for sets with the doc_id of a document that has them."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, text in zip(batch.column(0), batch.column(1)):
                 shingles = shingle_set(text.as_py(), words)
                 if _set_id(shingles) == number.as_py():  # ids can be repeated
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([number.as_py()]), pa.array([len(shingles)]), pa.array([shingles.view(np.int64)])],
-                        names=["set", "n", "shingles"])
+                        [pa.array([number.as_py()]), pa.array([len(shingles)]), pa.array([parities(shingles)]),
+                         pa.array([shingles.view(np.int64)])], names=["set", "n", "parities", "shingles"])
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("shown_by"))).select("set", "text")
-    return texts.mapInArrow(run, "set long, n long, shingles array<long>")
+    return texts.mapInArrow(run, "set long, n long, parities array<long>, shingles array<long>")
 
 
 def opened(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(group, set, weight, n, held) of sets that can be similar to another of the group.
+    """(group, set, weight, n, parities, held) of sets that can be similar to another of the group.
 
-    ``sets`` has set, n and shingles. ``held`` counts the shingles that others of
+    ``sets`` has set, n, parities and shingles. ``held`` counts the shingles that others of
     the group have too.
     """
     cells = groups.join(sets, "set").select("group", "set", F.explode("shingles").alias("shingle"))
     matrix = cells.groupBy(F.xxhash64("group", "shingle")).agg(
         F.count(F.lit(1)).alias("sets"), F.min("group").alias("group"), F.min("set").alias("set"))
     alone = matrix.where("sets = 1").groupBy("group", "set").agg(F.count(F.lit(1)).alias("alone"))
-    return groups.join(sets.select("set", "n").distinct(), "set").join(alone, ["group", "set"], "left").withColumn(
+    return groups.join(sets.select("set", "n", "parities").distinct(), "set").join(alone, ["group", "set"], "left").withColumn(
         "held", F.col("n") - F.coalesce("alone", F.lit(0))).drop("alone").where(100 * F.col("held") >= percent * F.col("n"))
 
 
@@ -174,16 +186,18 @@ def similar_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     many copies. Only those unlike it are compared with others.
     """
     def verified(a: DataFrame, b: DataFrame, name: str) -> DataFrame:
-        shared = F.least("a.held", "b.held", "a.n", "b.n")
+        shared, sizes = F.least("a.held", "b.held", "a.n", "b.n"), F.col("a.n") + F.col("b.n")
+        apart = sum(F.bit_count(F.get("a.parities", F.lit(i)).bitwiseXOR(F.get("b.parities", F.lit(i)))) for i in range(PARITIES))
         pairs = a.alias("a").join(b.alias("b"), "group").where(
-            (F.col("a.set") != F.col("b.set")) & ((100 + percent) * shared >= percent * (F.col("a.n") + F.col("b.n")))).select(
+            (F.col("a.set") != F.col("b.set")) & ((100 + percent) * shared >= percent * sizes)
+            & ((100 + percent) * apart <= (100 - percent) * sizes)).select(
             F.greatest("a.set", "b.set").alias("src"), F.least("a.set", "b.set").alias("dst")).distinct()
         x, y = (sets.select(F.col("set").alias(end), F.struct("n", "shingles").alias(side)) for end, side in (("src", "x"), ("dst", "y")))
         both = F.size(F.array_intersect("x.shingles", "y.shingles"))
         return materialize(pairs.join(x, "src").join(y, "dst").where(
             100 * both >= percent * (F.col("x.n") + F.col("y.n") - both)).select("src", "dst").distinct(), name)[0]
 
-    lead = rows.groupBy("group").agg(F.max_by(F.struct("set", "n", "held"), F.struct("weight", "set")).alias("lead"), F.count(F.lit(1)).alias("size"))
+    lead = rows.groupBy("group").agg(F.max_by(F.struct("set", "n", "parities", "held"), F.struct("weight", "set")).alias("lead"), F.count(F.lit(1)).alias("size"))
     lead, _folder = materialize(lead.where("size > 1").select("group", "lead.*", "size"), "leading-sets")
     first = verified(rows, lead, "links-to-leaders")
     ends = first.unionByName(first.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
