@@ -3,6 +3,7 @@
     spark-submit newslake/cli.py curate --landing L --processed P --curated C [--files N]
     spark-submit newslake/cli.py export --tables T --landing L [--table-like PATTERN]
     spark-submit newslake/cli.py export-database --url U --landing L [--schema-like S] [--table-like T] [--driver D]
+    spark-submit newslake/cli.py rebuild --source U --staging U --lake L --results R [--run NAME] [--driver D]
     spark-submit newslake/cli.py promote --landing L --processed P
     spark-submit newslake/cli.py preview --table T [--rows N]
     spark-submit newslake/cli.py update-curated --tables T --changes C --curated O
@@ -42,6 +43,15 @@ def _parser() -> argparse.ArgumentParser:
     d.add_argument("--table-like", default="%")
     d.add_argument("--driver", default=None, help="class of the JDBC driver")
 
+    b = sub.add_parser("rebuild", help="source database -> staging -> landing -> processed -> curated -> results")
+    b.add_argument("--source", required=True, help="URL of the source database")
+    b.add_argument("--staging", required=True, help="URL of the staging database")
+    b.add_argument("--lake", required=True, help="folder of the three zones")
+    b.add_argument("--results", required=True)
+    b.add_argument("--run", default=None, help="name of the run; that of a stopped one to go on with it")
+    b.add_argument("--files", type=int, default=1)
+    b.add_argument("--driver", default=None, help="class of the JDBC driver")
+
     v = sub.add_parser("preview", help="print some rows of a lake table in full")
     v.add_argument("--table", required=True, help="its folder")
     v.add_argument("--rows", type=int, default=20)
@@ -93,6 +103,11 @@ def main(argv=None) -> int:
         from newslake.plans.lake import export_matching_tables
         export_matching_tables(spark, args.url, args.landing, args.schema_like, args.table_like,
                                properties={"driver": args.driver} if args.driver else None).show(1000, truncate=False)
+    elif args.command == "rebuild":
+        from newslake.plans.rebuild import rebuild
+        from newslake.sources.lake import Zones
+        rebuild(spark, args.source, args.staging, Zones.under(args.lake), args.results, run=args.run, files=args.files,
+                properties={"driver": args.driver} if args.driver else None).show(100, truncate=False)
     elif args.command == "preview":
         from newslake.operators.ranking import preview
         preview(spark.read.parquet(args.table), args.rows).show(args.rows, truncate=False)
