@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslake.operators.graph import connected_components
-from newslake.session import materialize
+from newslake.session import discard, materialize
 from newslake.sources.tables import read_table
 
 SHINGLE = 8
@@ -36,6 +36,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 8, 3
 #: Lines of a bucket that one task compares with each other.
 CROWD = 256
+#: Cells that count how often keys occur: per key, at most, and in one bitmap.
+CELLS_PER_KEY, MOST_CELLS, BLOCK = 4, 1 << 31, 32768
 #: Counters for how often shingles occur, a power of two.
 SLOTS = 1 << 16
 #: Characters hashed at a time, so that the arrays stay in the processor's cache.
@@ -164,10 +166,24 @@ def _texts(shown: DataFrame, docs: DataFrame) -> DataFrame:
         p["line"].alias("line"), F.get(F.split("text", "\n"), p["line_no"]).alias("text")))).alias("x")).select("x.*")
 
 
+def _shared_bands(bands: DataFrame, lines: int) -> DataFrame:
+    """The rows whose key another row can have. Of most lines no band is shared, and these are never shuffled."""
+    cells = min(MOST_CELLS, max(BLOCK, 1 << (lines * BANDS * CELLS_PER_KEY - 1).bit_length()))
+    cell = F.pmod(F.col("key"), F.lit(cells))
+    often = bands.select(cell.alias("cell")).groupBy("cell").count().where("count > 1").groupBy(
+        F.expr(f"cell div {BLOCK}").alias("block")).agg(F.bitmap_construct_agg(F.col("cell") % BLOCK).alias("bitmap"))
+    at = cell % BLOCK
+    byte = F.conv(F.hex(F.substring("bitmap", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return bands.join(F.broadcast(often), F.floor(cell / BLOCK) == F.col("block")).where(
+        F.getbit(byte, (at % 8).cast("int")) == 1).drop("block", "bitmap")
+
+
 def line_links(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """(src, dst) that connect similar lines, for lines as ``_lines`` gives them."""
-    shown = lines.groupBy("line").agg(F.min(F.struct("row", "line_no")).alias("at"), F.first("keys").alias("keys"))
+    shown, _folder = materialize(lines.groupBy("line").agg(
+        F.min(F.struct("row", "line_no")).alias("at"), F.first("keys").alias("keys")), "shown-lines")
     bands = shown.select("line", F.posexplode("keys").alias("band", "key"))
+    bands, bands_folder = materialize(_shared_bands(bands, shown.count()), "shared-bands")
     own = F.xxhash64("line")
     buckets, _folder = materialize(
         bands.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.min("line").alias("low"), F.max("line").alias("high"),
@@ -180,6 +196,7 @@ def line_links(lines: DataFrame, docs: DataFrame) -> DataFrame:
         F.array(F.pmod(F.xxhash64("line", F.lit("part")), "parts")))
     more = bands.join(buckets.where("n > 2"), ["band", "key"]).select("band", "key", "parts", F.explode(part).alias("part"), "line")
     members, _folder = materialize(pairs.unionByName(more), "members")
+    discard(docs.sparkSession, bands_folder)
     texts = _texts(members.select("line").distinct().join(shown.select("line", "at"), "line"), docs)
     full = members.join(texts, "line").select(F.xxhash64("band", "key", "part").alias("bucket"), "line", "text")
     links, _folder = materialize(full.repartition("bucket").sortWithinPartitions("bucket", F.xxhash64("line", "bucket")).mapInArrow(
