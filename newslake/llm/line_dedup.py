@@ -159,25 +159,39 @@ def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["line", "shingles"])
 
 
-def _texts(shown: DataFrame, docs: DataFrame) -> DataFrame:
-    """(line, text) for lines with the place ``at`` where each is shown."""
-    places = shown.groupBy("at.row").agg(F.collect_list(F.struct("at.line_no", "line")).alias("places"))
-    return docs.join(places, "row").select(F.explode(F.transform("places", lambda p: F.struct(
-        p["line"].alias("line"), F.get(F.split("text", "\n"), p["line_no"]).alias("text")))).alias("x")).select("x.*")
+def _cells(rows: int) -> int:
+    return min(MOST_CELLS, max(BLOCK, 1 << (rows * CELLS_PER_KEY - 1).bit_length()))
 
 
-def _shared_bands(bands: DataFrame, lines: int) -> DataFrame:
-    """The rows whose key another row can have. Of most lines no band is shared, and these are never shuffled."""
-    cells = min(MOST_CELLS, max(BLOCK, 1 << (lines * BANDS * CELLS_PER_KEY - 1).bit_length()))
-    cell = F.pmod(F.col("key"), F.lit(cells))
-    often = bands.select(cell.alias("cell")).groupBy("cell").count().where("count > 1").groupBy(
-        F.expr(f"cell div {BLOCK}").alias("block")).agg(F.bitmap_construct_agg(F.col("cell") % BLOCK).alias("bitmap"))
+def _bitmaps(cells: DataFrame) -> DataFrame:
+    """(block, bitmap) of distinct cells."""
+    return cells.groupBy(F.expr(f"cell div {BLOCK}").alias("block")).agg(F.bitmap_construct_agg(F.col("cell") % BLOCK).alias("bitmap"))
+
+
+def _marked(rows: DataFrame, cell: Column, bitmaps: DataFrame) -> DataFrame:
+    """The rows whose cell is marked. All others are left out before anything is shuffled."""
     at = cell % BLOCK
     byte = F.conv(F.hex(F.substring("bitmap", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return bands.join(F.broadcast(often), F.floor(cell / BLOCK) == F.col("block")).where(
+    return rows.join(F.broadcast(bitmaps), F.floor(cell / BLOCK) == F.col("block")).where(
         F.getbit(byte, (at % 8).cast("int")) == 1).drop("block", "bitmap")
 
 
+def _texts(shown: DataFrame, docs: DataFrame) -> DataFrame:
+    """(line, text) for lines with the place ``at`` where each is shown."""
+    places, _folder = materialize(shown.select("line", "at.row", "at.line_no"), "places")
+    cell = F.pmod(F.xxhash64("row", "line_no"), F.lit(_cells(places.count())))
+    # An inner explode would split every text once more, to leave out empty lists.
+    lines = docs.select("row", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "text"))
+    wanted = _marked(lines, cell, _bitmaps(places.select(cell.alias("cell")).distinct()))
+    return wanted.join(places, ["row", "line_no"]).select("line", "text")
+
+
+def _shared_bands(bands: DataFrame, lines: int) -> DataFrame:
+    """The rows whose key another row can have. Most lines share no band."""
+    cell = F.pmod(F.col("key"), F.lit(_cells(lines * BANDS)))
+    return _marked(bands, cell, _bitmaps(bands.select(cell.alias("cell")).groupBy("cell").count().where("count > 1")))
+
+
 def line_links(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """(src, dst) that connect similar lines, for lines as ``_lines`` gives them."""
     shown, _folder = materialize(lines.groupBy("line").agg(
