@@ -13,7 +13,7 @@ take no part. One that holds nearly all text of the page, its ``main`` or its
 longest article is a frame around the page, and its density decides. A chosen element inside an ``article`` or ``main`` stands for all
 of it, so that short paragraphs and headings stay. On pages without these, the
 smallest element around the dense parts and the page's main headings does, without
-its link lists.
+its link lists and the boxes beside them that have no heading.
 """
 
 from __future__ import annotations
@@ -50,14 +50,20 @@ SCOPE = {"table", "td", "th", "caption", "button", "object", "template"}
 NO_TEXT = set("nav footer aside form menu dialog button select template noscript svg object canvas audio video".split())
 #: Parts of class names, ids and roles that mark anything but the article.
 NO_TEXT_NAMES = set("""ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright disclaimer disqus footer gdpr login masthead menu
+    commentlist comments complementary consent contentinfo cookie cookies copyright disclaimer disqus footer gdpr login masthead menu
     modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted promotion recommended
     related replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar
     widget""".split())
+#: Text elements are marked by a whole class name only: "share", but not "share-price".
+PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "blockquote", "pre", "span", "em", "strong", "b", "i"}
+#: Inside an article, ids are mostly made from headings, so only these mark anything.
+IDS_INSIDE = {"comments", "disqus_thread", "respond"}
 #: These mark page headers, but an article's own header belongs to it.
 HEADERS = {"header"}
 ARTICLE = {"article", "main"}
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+#: Boxes for layout. Beside the dense parts, one without a heading is a site name, an advert or a side column.
+BOXES = {"div", "table", "td", "center", "ul", "ol", "dl"}
 #: An element with this share of the page's unlinked text is no side part, whatever its name.
 MOST = 0.75
 
@@ -174,7 +180,10 @@ class Page:
                 if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
                     return True
             elif key in ("class", "id", "role"):
-                words = set(re.split(r"[^a-z0-9]+", value))
+                if key == "id" and (self._inside or name in PROSE or name in ARTICLE):
+                    words = {value} & IDS_INSIDE and {"comments"}
+                else:
+                    words = set(value.split() if name in PROSE else re.split(r"[^a-z0-9]+", value))
                 if words & NO_TEXT_NAMES or words & HEADERS and not self._inside:
                     self._named.append(element)
         return False
@@ -234,20 +243,29 @@ class Page:
         return chosen if not chosen or any(whole[start] for start, _ in chosen) else self._around(chosen)
 
     def _around(self, dense: list[tuple[int, int]]) -> list[tuple[int, int]]:
-        """The smallest element with the dense parts and the headings of the highest rank, without its link lists."""
-        found = (
-            [e for e, tag in enumerate(self.tag) if tag == rank and self.chars[e] and not self.dropped[e]] for rank in HEADINGS)
-        kept = sorted({*dense, *((e, self.end[e]) for e in next(filter(None, found), []))})
+        """The smallest element with the dense parts and the page's main headings, without link lists and side boxes.
+
+        Headings that are links name the site or other pages.
+        """
+        headings = [e for e, tag in enumerate(self.tag) if tag in HEADINGS and self.chars[e] and not self.dropped[e]
+                    and 2 * self.link_chars[e] <= self.chars[e]]
+        highest = min((self.tag[e] for e in headings), default="")
+        kept = sorted({*dense, *((e, self.end[e]) for e in headings if self.tag[e] == highest)})
         top, last = kept[0][0], max(end for _, end in kept)
         while self.end[top] < last:
             top = self.parent[top]
+
+        def holds(starts: list[int], element: int) -> bool:
+            following = bisect_left(starts, element)
+            return following < len(starts) and starts[following] < self.end[element]
+
         ends, starts = dict(kept), [start for start, _ in kept]
         chosen, at = [], top
         while at < self.end[top]:
             end = ends.get(at, at + 1)
-            if at not in ends and self.tag[at] in BLOCKS and self.tag[at] not in HEADINGS and 2 * self.link_chars[at] > self.chars[at]:
-                following = bisect_left(starts, at)
-                if following == len(starts) or starts[following] >= self.end[at]:
+            if at not in ends and self.tag[at] not in HEADINGS and not holds(starts, at):
+                links = self.tag[at] in BLOCKS and 2 * self.link_chars[at] > self.chars[at]
+                if links or self.tag[at] in BOXES and not holds(headings, at):
                     at = self.end[at]
                     continue
             chosen.append((at, end))

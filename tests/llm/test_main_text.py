@@ -36,6 +36,18 @@ def page(body, head="<title>T</title><style>p{}</style><script>var t='</p>';</sc
     (f"<div class='content no-sidebar'><p>{LONG}</p><p>{LONG}</p><div class=sidebar>Side</div></div>", [SHORT, SHORT]),
     (f"<form action=x><div><p>{LONG}</p><p>{LONG}</p></div></form>", [SHORT, SHORT]),
     (f"<article data-title='Hidden costs'><p>{LONG}</p></article>", [SHORT]),
+    # Ids made from headings and parts of class names do not mark an article's own text.
+    (f"<article><h2 id='full-text-search'>Full text search</h2><p>{LONG}</p><section id='notice-period'><h3>Notice period</h3>"
+     f"<p>{LONG}</p></section><div id='related'><p class='share-price'>Up 3%</p></div><p class='share'>Tell a friend</p></article>",
+     ["Full text search", SHORT, "Notice period", SHORT, "Up 3%"]),
+    # Reader comments inside and beside an article.
+    (f"<article><p>{LONG}</p><div id=comments><p>{LONG}</p></div></article><ol class='commentlist'><li><p>{LONG}{LONG}</p></ol>",
+     [SHORT]),
+    # No article element, and boxes without telling names around the text.
+    (f"<div class=c1>My site</div><div class=c3>Buy two, get one free</div><div class=c2><h1>Title</h1><p>{LONG}</p><p>{LONG}</p>"
+     f"<p>Yes.</p><p>{LONG}</p></div><div class=c4><p>Weather: sunny, 21 degrees</p></div>", ["Title", SHORT, SHORT, "Yes.", SHORT]),
+    (f"<h1><a href='/'>My site</a></h1><div><div class=c1>Buy now</div><div><h2>Title</h2><p>{LONG}</p><p>{LONG}</p></div>"
+     "<div class=c4>Weather: sunny</div></div>", ["Title", SHORT, SHORT]),
 ])
 def test_pages(body, want):
     assert extract_main_text(page(body)) == "\n\n".join(want)
