@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from newslake import model
 from newslake.functions.dates import plausible_date, week_start
+from newslake.functions.forecast import blended_forecast
 from newslake.operators.dedupe import deduplicate
 from newslake.sources.tables import read_table
 
@@ -78,22 +81,28 @@ def predict_story_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_forecast(dated: DataFrame, key: str, cutoff: str, weeks: int = FORECAST_WEEKS) -> DataFrame:
-    """Forecast each key's weekly count for ``weeks`` weeks from ``cutoff``
-    (a Monday) with the mean of the ``weeks`` weeks before it, empty weeks
-    counted as zero, and set it against what happened."""
+    """Forecast each key's weekly count for ``weeks`` weeks from ``cutoff`` (a Monday), and set it against what happened.
+
+    For each key, the recent mean, the yearly mean and median, a trend and the
+    season of earlier years are weighed by their errors before the cutoff. One
+    task handles a key's weekly counts, which are as many as weeks have passed.
+    """
     c = dt.date.fromisoformat(cutoff)
-    start = c - dt.timedelta(weeks=weeks)
-    end = c + dt.timedelta(weeks=weeks)
     weekly = (dated.where(F.col(key).isNotNull())
               .groupBy(key, week_start(F.col("MA_DATA")).alias("WEEK")).agg(F.count(F.lit(1)).alias("n")))
-    keys = weekly.where(F.col("WEEK") < F.lit(c)).select(key).distinct()
-    recent = (weekly.where((F.col("WEEK") >= F.lit(start)) & (F.col("WEEK") < F.lit(c)))
-              .groupBy(key).agg((F.sum("n") / F.lit(float(weeks))).alias("FORECAST")))
-    grid = keys.select(key, F.explode(F.sequence(F.lit(c), F.lit(end - dt.timedelta(weeks=1)),
-                                                 F.expr("INTERVAL 7 DAYS"))).alias("WEEK"))
-    out = grid.join(recent, key, "left").join(weekly, [key, "WEEK"], "left")
-    return out.select(key, "WEEK", F.coalesce(F.col("FORECAST"), F.lit(0.0)).cast("double").alias("FORECAST"),
-                      F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("ACTUAL"))
+
+    def predict(known: pd.DataFrame) -> pd.DataFrame:
+        ago = np.array([(c - week).days // 7 for week in known["WEEK"]])
+        counts = np.zeros(max(ago.max(), weeks))
+        counts[len(counts) - ago] = known["n"]
+        return pd.DataFrame({key: known[key].iloc[0], "WEEK": [c + dt.timedelta(weeks=i) for i in range(weeks)],
+                             "FORECAST": blended_forecast(counts, weeks)})
+
+    ahead = weekly.where(F.col("WEEK") < F.lit(c)).groupBy(key).applyInPandas(
+        predict, f"{key} {dated.schema[key].dataType.simpleString()}, WEEK date, FORECAST double")
+    happened = weekly.where(F.col("WEEK").between(F.lit(c), F.lit(c + dt.timedelta(weeks=weeks - 1))))
+    return ahead.join(happened, [key, "WEEK"], "left").select(
+        key, "WEEK", "FORECAST", F.coalesce("n", F.lit(0)).cast("bigint").alias("ACTUAL"))
 
 
 def forecast_weekly_volume(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

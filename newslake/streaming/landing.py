@@ -28,6 +28,7 @@ from newslake.plans.stories import curate
 from newslake.session import work_dir
 from newslake.sources.tables import read_table
 from newslake.streaming.changes import _run, table_source
+from newslake.streaming.files import LINES_SCHEMA, file_lines, store_numbered
 from newslake.streaming.state import BatchTable, VersionedTable
 
 LANDED_SCHEMA = (
@@ -42,6 +43,7 @@ DESK_DAY_COUNTS_SCHEMA = "DAY DATE, CODEDITORIA BIGINT, STORIES BIGINT"
 
 @dataclass
 class LandingTables:
+    lines: BatchTable
     stories: BatchTable
     quarantine: BatchTable
     curated: BatchTable
@@ -51,12 +53,13 @@ class LandingTables:
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> "LandingTables":
         root = root.rstrip("/")
-        t = cls(BatchTable(spark, f"{root}/stories", LANDED_SCHEMA),
+        t = cls(BatchTable(spark, f"{root}/lines", LINES_SCHEMA),
+                BatchTable(spark, f"{root}/stories", LANDED_SCHEMA),
                 BatchTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA),
                 BatchTable(spark, f"{root}/curated", model.CURATED_SCHEMA),
                 VersionedTable(spark, f"{root}/reporter_counts", REPORTER_COUNTS_SCHEMA),
                 VersionedTable(spark, f"{root}/desk_day_counts", DESK_DAY_COUNTS_SCHEMA))
-        for part in (t.stories, t.quarantine, t.curated, t.reporter_counts, t.desk_day_counts):
+        for part in (t.lines, t.stories, t.quarantine, t.curated, t.reporter_counts, t.desk_day_counts):
             part.init()
         return t
 
@@ -77,7 +80,9 @@ def process_batch(lines: DataFrame, batch_id: int, tables: LandingTables,
         parsed = c.where(F.col("reason").isNull()).select(
             "file_name", "line_no", *typed_fields(), "landed_at")
         first = earliest_landed(parsed)
-        seen = tables.stories.read(before=batch_id).select("CODMATERIA")
+        # Ids grow over time, so their range lets the scan skip the files of most earlier batches.
+        low, high = first.agg(F.min("CODMATERIA"), F.max("CODMATERIA")).first()
+        seen = tables.stories.read(before=batch_id).select("CODMATERIA").where(F.col("CODMATERIA").between(low, high))
         new = first.join(seen, "CODMATERIA", "left_anti").select(
             *[f.split()[0] for f in LANDED_SCHEMA.split(", ")])
         tables.stories.write(new, batch_id)
@@ -98,36 +103,35 @@ def process_batch(lines: DataFrame, batch_id: int, tables: LandingTables,
         c.unpersist()
 
 
-def landed_lines(spark: SparkSession, source: str, source_format: str = "parquet",
-                 max_files: int | None = None) -> DataFrame:
-    """Stream of landed lines (file_name, line_no, line, landed_at).
-
-    With ``source_format`` "csv", ``source`` holds the story files themselves. A
-    file is numbered line by line in one task, so it should fit in a task's
-    memory; it counts as landed when it was last modified. With "parquet", it
-    holds lines that already have these columns.
-    """
-    reader = spark.readStream
+def landed_lines(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    """Stream of rows that hold landed lines (file_name, line_no, line, landed_at) already."""
+    reader = spark.readStream.schema(model.SCHEMAS[model.LANDING_TABLE])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if source_format == "parquet":
-        return reader.schema(model.SCHEMAS[model.LANDING_TABLE]).parquet(source)
-    files = reader.format("text").option("wholetext", "true").load(source)
-    lines = F.split(F.regexp_replace("value", r"(\r\n|\n|\r)\z", ""), r"\r\n|\n|\r")
-    return files.select(
-        F.col("_metadata.file_path").alias("file_name"), F.posexplode(lines).alias("at", "line"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at")).select(
-        "file_name", (F.col("at") + 1).cast("bigint").alias("line_no"), "line", "landed_at")
+    return reader.parquet(source)
 
 
 def run_landing(spark: SparkSession, source: str, root: str, checkpoint: str,
                 dims: dict[str, DataFrame] | None = None, max_files: int | None = None,
                 continuous: bool = False, source_format: str = "parquet") -> LandingTables:
-    """Process landed files from ``source`` into the tables under ``root``."""
+    """Process landed files from ``source`` into the tables under ``root``.
+
+    With ``source_format`` "csv", ``source`` holds the story files themselves,
+    whose lines are also kept, unchanged, in the table ``lines``. With
+    "parquet", it holds lines that already have their numbers.
+    """
     tables = LandingTables.under(spark, root)
-    stream = landed_lines(spark, source, source_format, max_files)
-    _run(stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, tables, dims)),
-         checkpoint, continuous)
+
+    def process_files(lines: DataFrame, batch_id: int) -> None:
+        numbered = store_numbered(lines, batch_id, tables.lines)
+        process_batch(numbered.withColumn("line", F.regexp_replace("line", r"\r\z", "")), batch_id, tables, dims)
+
+    if source_format == "csv":
+        writer = file_lines(spark, source, max_files).writeStream.foreachBatch(process_files)
+    else:
+        writer = landed_lines(spark, source, max_files).writeStream.foreachBatch(
+            lambda df, bid: process_batch(df, bid, tables, dims))
+    _run(writer, checkpoint, continuous)
     return tables
 
 

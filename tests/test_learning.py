@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 import tempfile
 
@@ -30,6 +31,12 @@ def test_classifier_beats_majority(spark, fn, label):
     assert again == {r.CODMATERIA: r.PREDICTED for r in out}
 
 
+def _errors(rows, known, weeks=8):
+    """Total absolute error of a forecast, and of each desk's mean over the weeks before it."""
+    recent = {desk: sum(counts[-weeks:]) / weeks for desk, counts in known.items()}
+    return (sum(abs(r.FORECAST - r.ACTUAL) for r in rows), sum(abs(recent[r.CODEDITORIA] - r.ACTUAL) for r in rows))
+
+
 def test_forecast_not_worse_than_trailing_mean(spark):
     d = sf_dir("sf0.01")
     out = learning.forecast_weekly_volume(spark, d).collect()
@@ -37,6 +44,34 @@ def test_forecast_not_worse_than_trailing_mean(spark):
     weeks = sorted({r.WEEK for r in out})
     assert len(weeks) == 8 and weeks[0].isoformat() == "2025-05-05"
     assert len(out) == 8 * len({r.CODEDITORIA for r in out})
+    before = dt.date(2025, 3, 10)
+    earlier = learning.forecast_weekly_volume(spark, d, before.isoformat()).collect()  # its actual counts are the known ones
+    known = {desk: [0] * 8 for desk in {r.CODEDITORIA for r in out}}
+    for r in earlier:
+        known[r.CODEDITORIA][(r.WEEK - before).days // 7] = r.ACTUAL
+    error, plain = _errors(out, known)
+    assert error <= plain
+
+
+def test_forecast_learns_season_and_trend(spark):
+    cutoff, weeks = dt.date(2024, 6, 3), 200
+    shapes = {1: lambda w: 10 + round(8 * math.sin(2 * math.pi * w / 52)), 2: lambda w: 2 + w // 10, 3: lambda w: 5}
+    rows, known = [], {desk: [] for desk in shapes}
+    for desk, shape in shapes.items():
+        for w in range(weeks + 8):
+            day = cutoff + dt.timedelta(weeks=w - weeks)
+            rows += [(desk, dt.datetime.combine(day, dt.time(9)))] * shape(w)
+            if w < weeks:
+                known[desk].append(shape(w))
+    rows += [(None, rows[0][1]), (4, dt.datetime(2024, 6, 5))]  # no desk, and a desk with nothing before the cutoff
+    dated = spark.createDataFrame(rows, "CODEDITORIA bigint, MA_DATA timestamp_ntz")
+    out = learning.weekly_forecast(dated, "CODEDITORIA", cutoff.isoformat()).collect()
+    assert {r.CODEDITORIA for r in out} == {1, 2, 3} and len(out) == 24
+    for desk in (1, 2):
+        error, plain = _errors([r for r in out if r.CODEDITORIA == desk], known)
+        assert error < 0.5 * plain, desk
+    assert all(abs(r.FORECAST - 5) < 1e-6 and r.ACTUAL == 5 for r in out if r.CODEDITORIA == 3)
+    assert learning.weekly_forecast(dated.limit(0), "CODEDITORIA", cutoff.isoformat()).count() == 0
 
 
 def test_sketches_within_bounds(spark):

@@ -1,5 +1,6 @@
 import os
 import tempfile
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -137,6 +138,29 @@ def test_landed_csv_files_are_read_once(spark):
     assert len(got) == len(set(got)) and set(got) == ids and ids
 
 
+def test_lines_of_a_file_read_in_many_blocks_keep_their_numbers(spark):
+    root = _scratch()
+    os.makedirs(root + "/landing/late")
+    # Made-up lines: empty ones, outer blanks, carriage returns, quotes and characters of several bytes.
+    odd = ["", " a ", "b\r", '"c,', "é🙂" * 9, "x" * 300]
+    texts = {"a b+%.csv": [f"{i}{odd[i % 6]}" if i % 7 else "" for i in range(900)], "late/b.csv": odd, "c.csv": []}
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+        for name, lines in texts.items():
+            with open(f"{root}/landing/{name}", "w", encoding="utf-8", newline="") as out:
+                out.write("".join(line + "\n" for line in lines))
+            tables = sl.run_landing(spark, root + "/landing", root + "/tables", root + "/ck", source_format="csv")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    got = tables.lines.read().collect()
+    for name, lines in texts.items():
+        mine = sorted((r.line_no, r.line) for r in got if unquote(r.file_name).endswith("/landing/" + name))
+        assert mine == list(enumerate(lines, 1))
+    assert len(got) == sum(map(len, texts.values())) and len({(r.file_name, r.landed_at) for r in got}) == 2
+    assert all(r.landed_at for r in got)
+
+
 def test_hours_are_closed_once_and_old_versions_go(spark):
     d = sf_dir(FOLDER)
     root = _scratch()
