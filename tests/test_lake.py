@@ -3,6 +3,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, rows_of_spark, sf_dir
@@ -177,6 +178,14 @@ def test_resync_adds_columns_and_deprecates(spark):
     assert all(r.deprecated for r in out) and catalog.is_deprecated(spark, table)
 
 
+def test_a_copy_uses_no_more_connections_than_allowed(spark):
+    url = lake.derby_url(_scratch() + "/db")
+    task = F.udf(lambda: TaskContext.get().partitionId(), "int").asNondeterministic()
+    lake.copy_tables(spark, {"t": spark.range(0, 240, 1, 12).withColumn("task", task())}, url, max_connections=3)
+    written = jdbc.read_table(spark, url, "dbo_t")
+    assert written.count() == 240 and written.select("task").distinct().count() == 3
+
+
 def test_copy_to_staging_and_parallel_read(spark):
     d = sf_dir("odd")
     url = lake.derby_url(_scratch() + "/db")
