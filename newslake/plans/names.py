@@ -21,6 +21,7 @@ from newslake.sources.tables import read_table
 
 FOLLOW_UP_GAP_SECONDS = 72 * 3600
 MIN_CLUSTER_KEY_LENGTH = 5
+MOST_PIECES = 16
 
 
 def _stories_rows(spark, tables_dir):
@@ -110,23 +111,42 @@ def story_follow_up_chains(spark: SparkSession, tables_dir: str,
                    "CHAIN_ID", "CHAIN_SIZE").where(F.col("CHAIN_SIZE") >= 2)
 
 
+def _shared_pieces(keys: DataFrame) -> DataFrame:
+    """(id, begin, end, longer): the pieces of keys that alone can hold the edit to another key.
+
+    A key is cut into at most ``MOST_PIECES`` pieces, of two or more characters. An
+    edit lies in one of them, and all around that piece is the same in both keys.
+    ``longer`` tells that the key has the one character more.
+    """
+    sides = keys.select("id", "k", F.explode(F.array(F.lit(0), F.lit(1))).alias("more")).withColumn("n", F.length("k") - F.col("more"))
+    parts = F.least(F.lit(MOST_PIECES), F.greatest(F.lit(1), F.expr("int(n div 2)")))
+    pieces = (sides.withColumn("parts", parts).select("*", F.explode(F.expr("sequence(0, parts - 1)")).alias("i"))
+              .selectExpr("id", "k", "more", "n", "int(n * i div parts) AS begin", "int(n * (i + 1) div parts) AS end"))
+    around = F.expr("xxhash64(n, begin, substring(k, 1, begin), substring(k, end + more + 1))")
+    pieces, _folder = materialize(pieces.select("id", "begin", "end", (F.col("more") == 1).alias("longer"), around.alias("around")), "key-pieces")
+    met = pieces.groupBy("around").agg(F.count_if(~F.col("longer")).alias("same"), F.count(F.lit(1)).alias("all"))
+    return pieces.join(met.where("same > 0 and all > 1"), "around").select("id", "begin", "end", "longer")
+
+
 def edit_distance_one_edges(keys: DataFrame) -> DataFrame:
     """Edges between keys at edit distance exactly one, without comparing all pairs.
 
     ``keys`` has column k and its MD5 as id, which stands for it in the edges.
-    Every key emits its one-deletion variants (position, MD5), so what is
-    shuffled does not grow with the square of a key's length. Keys sharing a
+    Only in pieces that another key can differ in does a key emit its one-deletion
+    variants (position, MD5), so a long key without a neighbour emits none. Keys sharing a
     variant at the same position differ by one substitution: each is linked
     to the group's smallest key, which gives the same components as linking
     all of them. A variant equal to another key is an insertion/deletion.
     """
-    variants = keys.select(
-        "id", "k", F.explode(F.sequence(F.lit(0), F.length("k") - 1)).alias("pos")).select(
-        "id", "pos", F.md5(F.expr("concat(substring(k, 1, pos), substring(k, pos + 2))")).alias("variant"))
-    firsts = variants.groupBy("pos", "variant").agg(F.min("id").alias("root"))
-    subst = variants.join(firsts, ["pos", "variant"]).where(F.col("id") != F.col("root")).select(
+    variants = _shared_pieces(keys).join(keys, "id").select(
+        "id", "k", "longer", F.explode(F.expr("sequence(begin, end - if(longer, 0, 1))")).alias("pos")).select(
+        "id", "longer", "pos", F.md5(F.expr("concat(substring(k, 1, pos), substring(k, pos + 2))")).alias("variant"))
+    variants, _folder = materialize(variants, "key-variants")
+    same = variants.where("not longer")
+    firsts = same.groupBy("pos", "variant").agg(F.min("id").alias("root"))
+    subst = same.join(firsts, ["pos", "variant"]).where(F.col("id") != F.col("root")).select(
         F.col("id").alias("src"), F.col("root").alias("dst"))
-    indel = variants.join(keys.select(F.col("id").alias("variant")), "variant").select(
+    indel = variants.where("longer").join(keys.select(F.col("id").alias("variant")), "variant").select(
         F.col("id").alias("src"), F.col("variant").alias("dst"))
     return subst.unionByName(indel).distinct()
 
@@ -136,7 +156,7 @@ def location_variant_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
     keys, _folder = materialize(
         location_keys(spark, tables_dir).select(F.col("LOCATION_KEY").alias("k")).distinct()
         .where(F.length("k") >= MIN_CLUSTER_KEY_LENGTH).withColumn("id", F.md5("k")), "location-keys")
-    edges = edit_distance_one_edges(keys)
+    edges, _folder = materialize(edit_distance_one_edges(keys), "key-edges")
     linked = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
     named = connected_components(linked, edges).join(keys, "id")
     clusters = named.groupBy("component").agg(F.min("k").alias("CLUSTER"), F.count(F.lit(1)).alias("CLUSTER_SIZE"))

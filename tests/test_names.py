@@ -4,8 +4,10 @@ from collections import defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, rows_of_spark, sf_dir
+
 from newslake.plans import names
 
 
@@ -173,6 +175,19 @@ def test_location_clusters_against_all_pairs(spark):
     assert_same_rows(rows_of_spark(names.location_variant_clusters(spark, d)), exp)
 
 
+def test_long_keys_emit_variants_only_where_another_key_can_differ(spark):
+    long = "".join(chr(97 + i * i % 23) for i in range(3000))
+    near = [long, long[:1500] + "?" + long[1501:], long + "!", "ABCDE", "ABXDE", "BCDE9", "CDE9", "AABCDE"]
+    alone = [str(i) * 2000 for i in range(10)]
+    keys = spark.createDataFrame([(k,) for k in near + alone], "k string").withColumn("id", F.md5("k"))
+    names_of = {r.id: r.k for r in keys.collect()}
+    pieces = names._shared_pieces(keys).collect()
+    assert {names_of[r.id] for r in pieces} == set(near)
+    found = {frozenset((names_of[r.src], names_of[r.dst])) for r in names.edit_distance_one_edges(keys).collect()}
+    assert found == {frozenset(p) for p in ((near[0], near[1]), (near[0], near[2]), ("ABCDE", "ABXDE"),
+                                            ("BCDE9", "CDE9"), ("ABCDE", "AABCDE"))}
+
+
 def test_crew_components_against_union_find(spark):
     d = sf_dir(FOLDER)
     staff = {r["CODUSUARIO"] for r in load(d, "usuario")}
