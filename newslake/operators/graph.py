@@ -61,6 +61,19 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "i
         vertex, F.coalesce("__root", vertex).alias("component"))
 
 
+def _next_scores(trans: DataFrame, scores: DataFrame, base: float, damping: float) -> DataFrame:
+    """(v, score, before) after one more round, for steps (src, dst, p) and (v, score).
+
+    The scores are shuffled to the steps: broadcasting them would send them all
+    through the driver in every round.
+    """
+    given = trans.join(scores.hint("merge"), trans["src"] == scores["v"]).select(
+        F.col("dst").alias("v"), (F.col("p") * F.col("score")).alias("s"), F.lit(0.0).alias("before"))
+    kept = scores.select("v", F.lit(0.0).alias("s"), F.col("score").alias("before"))
+    return given.unionByName(kept).groupBy("v").agg(
+        (F.lit(base) + F.lit(damping) * F.sum("s")).alias("score"), F.sum("before").alias("before"))
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank of a weighted undirected graph given as (src, dst, weight) with
     both directions present. Returns (v, score); scores sum to 1.
@@ -73,8 +86,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> Dat
     spark = edges.sparkSession
     checkpoint_root(spark)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("W"))
-    trans = (edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("W")).alias("p"))
-             .checkpoint(eager=True))
+    trans, _folder = materialize(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("W")).alias("p")), "steps")
+    # Kept by source and sorted, so that no round shuffles the steps again.
+    trans = trans.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src").sortWithinPartitions("src").persist()
     verts = trans.select(F.col("src").alias("v")).distinct()
     n = verts.count()
     if n == 0:
@@ -82,13 +96,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> Dat
     scores = verts.withColumn("score", F.lit(1.0 / n)).checkpoint(eager=True)
     base = (1.0 - damping) / n
     for _ in range(math.ceil(math.log(tol / 2) / math.log(damping)) + 1):
-        contrib = (trans.join(scores, trans["src"] == scores["v"])
-                   .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("p") * F.col("score")).alias("s")))
-        new, _folder = materialize(verts.join(contrib, "v", "left").select(
-            "v", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("score")), "ranks")
-        delta = (new.alias("n").join(scores.alias("o"), "v")
-                 .agg(F.sum(F.abs(F.col("n.score") - F.col("o.score")))).first()[0])
-        scores = new
-        if delta is not None and delta < tol:
+        new, _folder = materialize(_next_scores(trans, scores, base, damping), "ranks")
+        delta = new.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0]
+        scores = new.select("v", "score")
+        if delta < tol:
             break
+    trans.unpersist()
     return scores

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, rows_of_spark, sf_dir
 
+from newslake.operators import graph
 from newslake.plans import names
 
 
@@ -204,6 +205,15 @@ def test_crew_components_against_union_find(spark):
     assert_same_rows(rows_of_spark(names.crew_components(spark, d)), exp)
 
 
+def test_pagerank_rounds_send_no_scores_through_the_driver(spark):
+    trans = spark.createDataFrame([(1, 2, 1.0), (2, 1, 0.5), (2, 3, 0.5), (3, 2, 1.0)], "src long, dst long, p double")
+    scores = spark.createDataFrame([(1, 0.25), (2, 0.5), (3, 0.25)], "v long, score double")
+    after = graph._next_scores(trans, scores, 0.05, 0.85)
+    assert "Broadcast" not in after._jdf.queryExecution().executedPlan().toString()
+    assert {r.v: (round(r.score, 9), r.before) for r in after.collect()} == {
+        1: (0.2625, 0.25), 2: (0.475, 0.5), 3: (0.2625, 0.25)}
+
+
 def test_pagerank_against_numpy(spark):
     d = sf_dir(FOLDER)
     staff = {r["CODUSUARIO"] for r in load(d, "usuario")}
