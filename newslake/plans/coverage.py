@@ -55,15 +55,28 @@ def subtotals(df: DataFrame, dimensions=DASHBOARD_DIMENSIONS) -> DataFrame:
 
     ``GROUPED`` names the dimensions of a row's subset, so that a story without a
     label differs from a dimension left out; both are null in the dimension's own
-    column. Stories with equal labels are counted first, and only these counts are
-    multiplied by the subsets.
+    column. Stories with equal labels are counted first, once by reporter and once by
+    camera operator, and only these counts are multiplied by the subsets.
     """
-    equal = df.groupBy(*dimensions, "REPORTER", "CINEGRAFISTA").agg(F.count(F.lit(1)).alias("n"))
-    grouped = F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in dimensions))
-    return equal.cube(*dimensions).agg(
-        grouped.alias("GROUPED"), F.sum("n").alias("TOTAL"), F.count_distinct("REPORTER").alias("REPORTERS"),
-        F.count_distinct("CINEGRAFISTA").alias("CAMERA_OPERATORS")).select(
-        "GROUPED", *dimensions, "TOTAL", "REPORTERS", "CAMERA_OPERATORS")
+    names = {1 << i: c for i, c in enumerate(dimensions)}
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def per_subset(role: str, *measures) -> DataFrame:
+        equal = df.groupBy(*dimensions, role).agg(F.count(F.lit(1)).alias("n"))
+        # With a name's rows in one place, its subsets are found without moving them again. A given
+        # number of parts keeps them small: each row becomes one for every subset there.
+        every = equal.repartition(parts, role).select("*", F.explode(F.array(*map(F.lit, range(1 << len(names))))).alias("subset"))
+        kept = [F.when(F.col("subset").bitwiseAND(F.lit(bit)) != 0, F.col(c)).alias(c) for bit, c in names.items()]
+        people = every.select("subset", *kept, role, "n").groupBy("subset", *dimensions, role).agg(F.sum("n").alias("n"))
+        return people.groupBy("subset", *dimensions).agg(*measures)
+
+    reporters = per_subset("REPORTER", F.sum("n").alias("TOTAL"), F.count("REPORTER").alias("REPORTERS"), F.lit(0).cast("bigint").alias("CAMERA_OPERATORS"))
+    operators = per_subset("CINEGRAFISTA", F.lit(0).cast("bigint").alias("TOTAL"), F.lit(0).cast("bigint").alias("REPORTERS"),
+                           F.count("CINEGRAFISTA").alias("CAMERA_OPERATORS"))
+    grouped = F.concat_ws(",", *(F.when(F.col("subset").bitwiseAND(F.lit(bit)) != 0, F.lit(c)) for bit, c in names.items()))
+    return reporters.unionByName(operators).groupBy("subset", *dimensions).agg(
+        *(F.sum(c).alias(c) for c in ("TOTAL", "REPORTERS", "CAMERA_OPERATORS"))).select(
+        grouped.alias("GROUPED"), *dimensions, "TOTAL", "REPORTERS", "CAMERA_OPERATORS")
 
 
 def dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -106,3 +106,11 @@ def test_preview(spark):
     rows = lake.preview_curated_stories(spark, sf_dir("sf0.001"), 7)
     assert rows.columns == list(model.CURATED_COLUMNS) and rows.count() == 7
     assert lake.preview_curated_stories(spark, sf_dir("sf0.001"), 0).count() == 0
+
+
+def test_subtotals_multiply_rows_only_after_moving_them(spark):
+    rows = spark.createDataFrame([(2024, "A", "B", "C", "ANA", "RUI")],
+                                 "ANO int, MUNICIPIO string, EDITORIA string, TIPO_MATERIA string, REPORTER string, CINEGRAFISTA string")
+    plan = coverage.subtotals(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
+    assert plan.count("hashpartitioning(REPORTER") == plan.count("hashpartitioning(CINEGRAFISTA") == 1
