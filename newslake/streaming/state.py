@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -92,9 +92,9 @@ class BucketedTable:
         return self.spark.read.schema(self._schema_b).option("basePath", f"{self.path}/rows").parquet(*folders)
 
     def _write(self, rows: DataFrame, progress: str | None) -> None:
-        """Write whole buckets and make them current."""
+        """Write whole buckets and make them current. The rows of a bucket should be in few tasks."""
         version = uuid.uuid4().hex
-        rows.drop("v").withColumn("v", F.lit(version)).hint("rebalance", "bucket").write.mode("append").partitionBy(
+        rows.drop("v").withColumn("v", F.lit(version)).write.mode("append").partitionBy(
             "bucket", "v").parquet(f"{self.path}/rows")
         written = self.spark.read.schema(self._schema_b).parquet(f"{self.path}/rows").where(F.col("v") == version)
         changed = [r.bucket for r in written.select("bucket").distinct().collect()]
@@ -114,7 +114,7 @@ class BucketedTable:
     def init(self, df: DataFrame) -> None:
         """Write the starting rows (with DELETED = false) unless the table exists."""
         if not self.exists():
-            self._write(df.withColumn("DELETED", F.lit(False)).withColumn("bucket", self._bucket()), None)
+            self._write(df.withColumn("DELETED", F.lit(False)).withColumn("bucket", self._bucket()).hint("rebalance", "bucket"), None)
 
     def read(self) -> DataFrame:
         """Live rows (tombstones dropped)."""
@@ -136,8 +136,11 @@ class BucketedTable:
         rows, folder = materialize(rows.withColumn("bucket", self._bucket()), "upsert")
         touched = self.touched(rows)
         if touched:
-            kept = self._current(touched).drop("v").join(rows.select(self.key), self.key, "left_anti")
-            self._write(kept.unionByName(rows), progress)
+            # The rows of a bucket meet once: to leave out replaced ones, and to be written.
+            both = self._current(touched).drop("v").withColumn("__new", F.lit(False)).unionByName(
+                rows.withColumn("__new", F.lit(True))).repartition("bucket")
+            replaced = F.max("__new").over(Window.partitionBy("bucket", self.key)) & F.col(self.key).isNotNull()
+            self._write(both.withColumn("__replaced", replaced).where("__new or not __replaced").drop("__new", "__replaced"), progress)
         discard(self.spark, folder)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from table_checks import sf_dir
 from newslake import model
 from newslake.operators.dedupe import deduplicate, fill_missing
+from newslake.operators.partitioning import spread
 from newslake.operators.ranking import preview
 from newslake.operators.star import rename
 from newslake.plans import lake
@@ -58,3 +59,10 @@ def test_components_of_a_long_path_take_few_rounds(spark, monkeypatch):
     got = graph.connected_components(spark.range(n + 4), edges).collect()
     assert sorted(map(tuple, got)) == [(i, 0) for i in range(n)] + [(n, n), (n + 1, n + 1), (n + 2, n + 1), (n + 3, n + 3)]
     assert len(rounds) < 24
+
+
+def test_spread_does_not_run_a_shuffle_to_count_its_partitions(spark):
+    rows = spark.range(8).select(F.when(F.col("id") < 8, F.raise_error(F.lit("was run"))).cast("string").alias("x")).distinct()
+    assert spread(rows) is rows
+    few = spark.range(8, numPartitions=1)
+    assert spread(few, 4).rdd.getNumPartitions() == 4
