@@ -38,6 +38,10 @@ BANDS, ROWS = 8, 3
 CROWD = 256
 #: Cells that count how often keys occur: per key, at most, and in one bitmap.
 CELLS_PER_KEY, MOST_CELLS, BLOCK = 4, 1 << 31, 32768
+#: Numbers that a task sorts into cells at a time.
+NUMBERS_AT_ONCE = 1 << 22
+#: Bits of a line's parities, see ``_parities``.
+PARITIES = 512
 #: Counters for how often shingles occur, a power of two.
 SLOTS = 1 << 16
 #: Characters hashed at a time, so that the arrays stay in the processor's cache.
@@ -62,23 +66,27 @@ def shingle_hashes(text: str) -> np.ndarray:
     return h * _MIX
 
 
-def signatures(lines: list[str]) -> np.ndarray:
-    """One key a band for each line: equal keys mean equal minima."""
-    out = np.empty((len(lines), BANDS), np.uint64)
-    at = 0
+def _hashed(lines: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(hashes, starts, ends) of the lines' shingles, for a number of lines at a time."""
+    gap, at = "\0" * (SHINGLE - 1), 0
     while at < len(lines):
-        parts, size, first = [], 0, at
+        parts, size = [], 0
         while at < len(lines) and (not parts or size < CHARACTERS_AT_ONCE):
             parts.append(lines[at].ljust(SHINGLE, "\0"))
             size += len(parts[-1])
             at += 1
-        # Shingles that run over into the next line are left out of its minimum.
-        gap = "\0" * (SHINGLE - 1)
+        # Shingles that run over into the next line are between an end and a start.
         starts = np.cumsum([0] + [len(p) + SHINGLE - 1 for p in parts])[:-1]
-        ends = starts + np.array([len(p) for p in parts]) - SHINGLE + 1
-        h = (shingle_hashes(gap.join(parts)) >> np.uint64(32)).astype(np.uint32)
+        yield shingle_hashes(gap.join(parts)), starts, starts + np.array([len(p) for p in parts]) - SHINGLE + 1
+
+
+def signatures(lines: list[str]) -> np.ndarray:
+    """One key a band for each line: equal keys mean equal minima."""
+    out, first = np.empty((len(lines), BANDS), np.uint64), 0
+    for hashes, starts, ends in _hashed(lines):
+        h = (hashes >> np.uint64(32)).astype(np.uint32)
         edges = np.stack([starts, np.minimum(ends, len(h) - 1)], 1).ravel()
-        keys = np.zeros((len(parts), BANDS), np.uint64)
+        keys = np.zeros((len(starts), BANDS), np.uint64)
         for k, odd in enumerate(_ODD):
             mixed = h * odd
             least = np.minimum.reduceat(mixed, edges)[::2]
@@ -86,7 +94,8 @@ def signatures(lines: list[str]) -> np.ndarray:
                 least[-1] = mixed[starts[-1]:].min()
             keys[:, k // ROWS] = (keys[:, k // ROWS] + least + np.uint64(k)) * _MIX
             keys[:, k // ROWS] ^= keys[:, k // ROWS] >> np.uint64(31)
-        out[first:at] = keys
+        out[first:first + len(keys)] = keys
+        first += len(keys)
     return out
 
 
@@ -110,13 +119,14 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "row long, line_no int, line long, keys array<long>")
 
 
-def shingle_set(text: str) -> np.ndarray:
-    """Its distinct shingle hashes, sorted."""
-    h = shingle_hashes(text)
-    h.sort()
-    new = np.ones(len(h), bool)
-    np.not_equal(h[1:], h[:-1], out=new[1:])
-    return h[new]
+def shingle_sets(lines: list[str]) -> Iterator[np.ndarray]:
+    """The distinct shingle hashes of each line, sorted."""
+    for hashes, starts, ends in _hashed(lines):
+        for start, end in zip(starts.tolist(), ends.tolist()):
+            h = np.sort(hashes[start:end])
+            new = np.ones(len(h), bool)
+            np.not_equal(h[1:], h[:-1], out=new[1:])
+            yield h[new]
 
 
 def _similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -134,10 +144,10 @@ def _bucket_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     bucket, groups = None, []
     for batch in batches:
         src, dst = [], []
-        for key, line, text in zip(*(c.to_pylist() for c in batch.columns)):
+        keys, lines, texts = (c.to_pylist() for c in batch.columns)
+        for key, line, own in zip(keys, lines, shingle_sets([normal_line(text) for text in texts])):
             if key != bucket:
                 bucket, groups = key, []
-            own = shingle_set(normal_line(text))
             joined, apart = [(line, own)], []
             for group in groups:
                 similar = next((other for other, shingles in group if _similar(own, shingles)), None)
@@ -152,52 +162,126 @@ def _bucket_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], names=["src", "dst"])
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls into each of ``PARITIES`` cells, as bits.
+
+    Two sets differ in as many shingles as their parities do in bits, or in more.
+    """
+    odd = np.bincount((shingles % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) % 2
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(line, shingles) of (line, text) rows."""
+    """(line, keys, parities, shingles) of (line, text) rows."""
     for batch in batches:
-        sets = [shingle_set(normal_line(text.as_py())).view(np.int64) for text in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["line", "shingles"])
+        lines = [normal_line(text) for text in batch.column(1).to_pylist()]
+        sets, kind = list(shingle_sets(lines)), pa.list_(pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(list(signatures(lines).view(np.int64)), kind), pa.array([_parities(own) for own in sets], kind),
+             pa.array([own.view(np.int64) for own in sets], kind)], names=["line", "keys", "parities", "shingles"])
 
 
 def _cells(rows: int) -> int:
     return min(MOST_CELLS, max(BLOCK, 1 << (rows * CELLS_PER_KEY - 1).bit_length()))
 
 
-def _bitmaps(cells: DataFrame) -> DataFrame:
-    """(block, bitmap) of distinct cells."""
-    return cells.groupBy(F.expr(f"cell div {BLOCK}").alias("block")).agg(F.bitmap_construct_agg(F.col("cell") % BLOCK).alias("bitmap"))
-
+def _packed(cells: np.ndarray) -> pa.RecordBatch:
+    """(block, places): where in each block cells are, two bytes for each."""
+    cells.sort()
+    blocks, starts = np.unique(cells // BLOCK, return_index=True)
+    places = (cells % BLOCK).astype(np.uint16)
+    ends = np.append(starts, len(cells)).astype(np.int32) * places.itemsize
+    return pa.RecordBatch.from_arrays(
+        [pa.array(blocks.astype(np.int64)),
+         pa.Array.from_buffers(pa.binary(), len(blocks), [None, pa.py_buffer(ends), pa.py_buffer(places)])],
+        names=["block", "places"])
 
-def _marked(rows: DataFrame, cell: Column, bitmaps: DataFrame) -> DataFrame:
-    """The rows whose cell is marked. All others are left out before anything is shuffled."""
-    at = cell % BLOCK
-    byte = F.conv(F.hex(F.substring("bitmap", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return rows.join(F.broadcast(bitmaps), F.floor(cell / BLOCK) == F.col("block")).where(
-        F.getbit(byte, (at % 8).cast("int")) == 1).drop("block", "bitmap")
 
+def _marks(numbers: DataFrame, cells: int, least: int) -> DataFrame:
+    """(block, bits) that mark the cells into which ``least`` or more numbers fall.
 
-def _texts(shown: DataFrame, docs: DataFrame) -> DataFrame:
-    """(line, text) for lines with the place ``at`` where each is shown."""
-    places, _folder = materialize(shown.select("line", "at.row", "at.line_no"), "places")
-    cell = F.pmod(F.xxhash64("row", "line_no"), F.lit(_cells(places.count())))
+    ``numbers`` has one column, of whole numbers or lists of them.
+    """
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            column = batch.column(0)
+            values = column.flatten() if pa.types.is_list(column.type) else column
+            held.append((values.to_numpy() & (cells - 1)).astype(np.uint32))
+            size += len(values)
+            if size >= NUMBERS_AT_ONCE:
+                yield _packed(np.concatenate(held))
+                held, size = [], 0
+        if size:
+            yield _packed(np.concatenate(held))
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def marked() -> pa.RecordBatch:
+            bits = np.packbits(counts >= least, bitorder="little").view(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([bits], pa.list_(pa.int64()))],
+                                              names=["block", "bits"])
+        block, counts = None, np.zeros(BLOCK, np.int64)
+        for batch in batches:
+            for own, places in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if own != block:
+                    if block is not None:
+                        yield marked()
+                    block, counts = own, np.zeros(BLOCK, np.int64)
+                np.add.at(counts, np.frombuffer(places, np.uint16), 1)
+        if block is not None:
+            yield marked()
+
+    return numbers.mapInArrow(pack, "block long, places binary").repartition("block").sortWithinPartitions("block").mapInArrow(
+        merge, "block long, bits array<long>")
+
+
+def _marked(rows: DataFrame, number: Column, marks: DataFrame, cells: int) -> DataFrame:
+    """The rows whose number falls into a marked cell. All others are left out before anything is shuffled."""
+    cell = number.bitwiseAND(F.lit(cells - 1).cast("long"))
+    word = F.get("bits", F.shiftright(cell % BLOCK, 6).cast("int"))
+    return rows.join(F.broadcast(marks), F.shiftright(cell, BLOCK.bit_length() - 1) == F.col("block")).where(
+        F.getbit(word, (cell % 64).cast("int")) == 1).drop("block", "bits")
+
+
+def _among(rows: DataFrame, number: Column, numbers: DataFrame, count: int, least: int = 1) -> DataFrame:
+    """The rows whose number is ``least`` or more times among ``count`` numbers, and a few others."""
+    cells = _cells(count)
+    return _marked(rows, number, _marks(numbers, cells, least), cells)
+
+
+def _texts(wanted: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """(line, text) for each line wanted, as one of its places shows it."""
+    wanted, _folder = materialize(wanted, "wanted-lines")
+    held = _among(lines.select("line", "row", "line_no"), F.col("line"), wanted, wanted.count())
+    places, _folder = materialize(held.join(wanted, "line").groupBy("line").agg(F.min(F.struct("row", "line_no")).alias("at")).select(
+        "line", "at.row", "at.line_no"), "places")
+    place = F.xxhash64("row", "line_no")
     # An inner explode would split every text once more, to leave out empty lists.
-    lines = docs.select("row", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "text"))
-    wanted = _marked(lines, cell, _bitmaps(places.select(cell.alias("cell")).distinct()))
-    return wanted.join(places, ["row", "line_no"]).select("line", "text")
-
-
-def _shared_bands(bands: DataFrame, lines: int) -> DataFrame:
-    """The rows whose key another row can have. Most lines share no band."""
-    cell = F.pmod(F.col("key"), F.lit(_cells(lines * BANDS)))
-    return _marked(bands, cell, _bitmaps(bands.select(cell.alias("cell")).groupBy("cell").count().where("count > 1")))
-
-
-def line_links(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """(src, dst) that connect similar lines, for lines as ``_lines`` gives them."""
-    shown, _folder = materialize(lines.groupBy("line").agg(
-        F.min(F.struct("row", "line_no")).alias("at"), F.first("keys").alias("keys")), "shown-lines")
-    bands = shown.select("line", F.posexplode("keys").alias("band", "key"))
-    bands, bands_folder = materialize(_shared_bands(bands, shown.count()), "shared-bands")
+    shown = docs.select("row", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "text"))
+    return _among(shown, place, places.select(place), places.count()).join(places, ["row", "line_no"]).select("line", "text")
+
+
+def _shared_bands(lines: DataFrame) -> DataFrame:
+    """(line, band, key) for the keys that another line can have. Most lines share no band."""
+    place = F.xxhash64("row", "line_no")
+    first, _folder = materialize(lines.groupBy("line").agg(F.min(F.struct("row", "line_no")).alias("at")).select(
+        F.xxhash64("at.row", "at.line_no").alias("place")), "first-places")
+    count = first.count()
+    # Copies of a line would make all its keys look shared.
+    once = _among(lines, place, first, count)
+    bands, folder = materialize(_among(once.select("line", F.posexplode("keys").alias("band", "key")), F.col("key"),
+                                       once.select("keys"), count * BANDS, 2), "bands")
+    # Other cells tell apart most keys that only shared a cell.
+    other = F.xxhash64("band", "key")
+    shared, _folder = materialize(_among(bands, other, bands.select(other), bands.count(), 2)
+                                  .repartition("band", "key").distinct(), "shared-bands")
+    discard(lines.sparkSession, folder)
+    return shared
+
+
+def line_groups(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """(line, component) of lines that similar ones connect, for lines as ``_lines`` gives them."""
+    bands = _shared_bands(lines)
     own = F.xxhash64("line")
     buckets, _folder = materialize(
         bands.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.min("line").alias("low"), F.max("line").alias("high"),
@@ -210,26 +294,30 @@ def line_links(lines: DataFrame, docs: DataFrame) -> DataFrame:
         F.array(F.pmod(F.xxhash64("line", F.lit("part")), "parts")))
     more = bands.join(buckets.where("n > 2"), ["band", "key"]).select("band", "key", "parts", F.explode(part).alias("part"), "line")
     members, _folder = materialize(pairs.unionByName(more), "members")
-    discard(docs.sparkSession, bands_folder)
-    texts = _texts(members.select("line").distinct().join(shown.select("line", "at"), "line"), docs)
+    texts = _texts(members.select("line").distinct(), lines, docs)
     full = members.join(texts, "line").select(F.xxhash64("band", "key", "part").alias("bucket"), "line", "text")
     links, _folder = materialize(full.repartition("bucket").sortWithinPartitions("bucket", F.xxhash64("line", "bucket")).mapInArrow(
         _bucket_links, "src long, dst long"), "line-links")
     crowded = members.where("parts > 1").select("band", "key", "line").distinct()
+    ends = links.select(F.col("src").alias("id")).union(links.select("dst")).union(crowded.select("line"))
+    groups, _folder = materialize(connected_components(ends, links).withColumnRenamed("id", "line"), "line-groups")
     if crowded.isEmpty():
-        return links
-    groups = connected_components(crowded.select(F.col("line").alias("id")), links).withColumnRenamed("id", "line")
+        return groups
     placed = crowded.join(groups, "line")
     mixed = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = placed.join(mixed.select("band", "key"), ["band", "key"]).select("line", "component").distinct().join(shown, "line")
-    apart, _folder = materialize(apart, "apart")
-    sets = _texts(apart, docs).mapInArrow(_shingle_sets, "line long, shingles array<long>")
-    sets, _folder = materialize(apart.select("line", "component", "keys").join(sets, "line"), "shingles")
-    return links.unionByName(_links_between(sets))
+    apart, _folder = materialize(placed.join(mixed.select("band", "key"), ["band", "key"]).select("line", "component").distinct(), "apart")
+    sets = _texts(apart.select("line"), lines, docs).mapInArrow(
+        _shingle_sets, "line long, keys array<long>, parities array<long>, shingles array<long>")
+    sets, _folder = materialize(apart.join(sets, "line"), "shingles")
+    between, _folder = materialize(_links_between(sets), "group-links")
+    # Only groups are left to connect, not their lines.
+    joined = connected_components(between.select(F.col("src").alias("id")).union(between.select("dst")), between)
+    return groups.join(joined.select(F.col("id").alias("component"), F.col("component").alias("whole")), "component", "left").select(
+        "line", F.coalesce("whole", "component").alias("component"))
 
 
 def _links_between(lines: DataFrame) -> DataFrame:
-    """(src, dst) between similar lines of different components, for (line, component, keys, shingles).
+    """(src, dst) for components with similar lines, for (line, component, keys, parities, shingles).
 
     With the shingles of all lines in one order, the first that two similar lines
     have in common stands so early in both that enough can follow. Rare ones come
@@ -267,11 +355,18 @@ def _links_between(lines: DataFrame) -> DataFrame:
     pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component")) & (
         most + 1e-6 >= SIMILARITY / (1 + SIMILARITY) * (F.col("a.size") + F.col("b.size")))).select(
         F.col("a.line").alias("src"), F.col("b.line").alias("dst")).distinct()
+    # Only pairs with a common band, and parities near enough, have their shingles looked up.
+    for end, name in (("src", "x"), ("dst", "y")):
+        pairs = pairs.join(lines.select(F.col("line").alias(end), F.struct("keys", "parities", F.size("shingles").alias("size")).alias(name)), end)
+    differing = F.aggregate(F.zip_with("x.parities", "y.parities", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, more: n + more)
+    pairs, _folder = materialize(pairs.where(
+        F.exists(F.zip_with("x.keys", "y.keys", lambda k, m: k == m), lambda same: same)
+        & (differing <= (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("x.size") + F.col("y.size")) + 1e-6)).select("src", "dst"), "near-pairs")
+    x, y = (lines.select(F.col("line").alias(end), F.struct("component", "shingles").alias(name)) for end, name in (("src", "x"), ("dst", "y")))
     both = F.size(F.array_intersect("x.shingles", "y.shingles"))
-    x, y = (lines.select(F.col("line").alias(end), F.struct("keys", "shingles").alias(name)) for end, name in (("src", "x"), ("dst", "y")))
     return pairs.join(x, "src").join(y, "dst").where(
-        F.exists(F.zip_with("x.keys", "y.keys", lambda k, m: k == m), lambda same: same)
-        & (both >= SIMILARITY * (F.size("x.shingles") + F.size("y.shingles") - both))).select("src", "dst")
+        both >= SIMILARITY * (F.size("x.shingles") + F.size("y.shingles") - both)).select(
+        F.col("x.component").alias("src"), F.col("y.component").alias("dst")).distinct()
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -282,15 +377,18 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     are documents of their own. Other columns are ignored.
     """
     # Row numbers depend on how the input is split, which can differ each time it is read.
-    ids, _folder = materialize(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
-                                           F.monotonically_increasing_id().alias("row")), "numbered")
+    breaks = F.octet_length(F.col(text)) - F.octet_length(F.replace(F.col(text), F.lit("\n")))
+    ids, _folder = materialize(docs.select(
+        F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"),
+        (F.coalesce(breaks, F.lit(0)) + 1).alias("n_lines")), "numbered", compression="zstd")
     lines, _folder = materialize(_lines(ids.select("row", "text")), "lines")
-    links, _folder = materialize(line_links(lines, ids), "line-links")
-    ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
-    groups, _folder = materialize(connected_components(ends, links).withColumnRenamed("id", "line"), "line-groups")
-    owners = ids.select("doc_id", "row", F.size(F.split(F.coalesce("text", F.lit("")), "\n")).alias("n_lines"))
-    placed = lines.select("row", "line_no", "line").join(groups, "line", "left").select(
-        "row", "line_no", F.coalesce("component", "line").alias("component")).join(owners.select("row", "doc_id"), "row")
+    groups, _folder = materialize(line_groups(lines, ids), "line-groups")
+    owners = ids.select("doc_id", "row", "n_lines")
+    # A line that is neither repeated nor in a group stays.
+    numbers = lines.select("line").union(groups.select("line"))
+    placed = _among(lines.select("row", "line_no", "line"), F.col("line"), numbers, numbers.count(), 2).join(groups, "line", "left").select(
+        "row", "line_no", F.coalesce("component", "line").alias("component"))
+    placed, _folder = materialize(placed.join(owners.select("row", "doc_id"), "row"), "placed")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "line_no")
     first = placed.groupBy("component").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     dropped = placed.join(first, "component").where(

@@ -63,18 +63,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(df: DataFrame, name: str, partition_by: str | None = None) -> tuple[DataFrame, str]:
+def materialize(df: DataFrame, name: str, partition_by: str | None = None,
+                compression: str | None = None) -> tuple[DataFrame, str]:
     """Write rows to a new folder under the checkpoint root and read them back.
 
     Cuts the plan like a checkpoint does, and survives lost executors; unlike
     it, the rows read back carry their real size, not an estimate. Returns the
     rows and their folder, which ``discard`` removes. ``partition_by`` names a
-    column whose values get folders of their own.
+    column whose values get folders of their own, ``compression`` a codec other
+    than the session's.
     """
     spark = df.sparkSession
     folder = f"{checkpoint_root(spark)}/newslake/{name}-{uuid.uuid4().hex[:12]}"
     _made.add(folder)
-    df.write.parquet(folder, partitionBy=partition_by)
+    df.write.parquet(folder, partitionBy=partition_by, compression=compression)
     return spark.read.schema(df.schema).parquet(folder), folder
 
 

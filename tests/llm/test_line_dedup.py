@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newslake.llm import line_dedup
 from newslake.llm.line_dedup import SHINGLE, normal_line, repeated_lines, signatures, without_lines
+from newslake.session import checkpoint_root
 
 
 def shingles(line):
@@ -101,3 +103,13 @@ def test_input_split_differently_when_read_again(spark, tmp_path):
         assert sorted(map(tuple, found.collect()), key=str) == brute(docs)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_unlike_lines_take_little_room(spark):
+    def stored():
+        return sum(f.stat().st_size for f in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet"))
+    rng = random.Random(2)
+    docs = [(i, "\n".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=300)) for _ in range(10))) for i in range(1500)]
+    before = stored()
+    assert all(not r.dropped for r in repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect())
+    assert stored() - before < 1.3 * sum(len(text) for _, text in docs)
