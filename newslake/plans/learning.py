@@ -23,6 +23,7 @@ from newslake import model
 from newslake.functions.dates import plausible_date, week_start
 from newslake.functions.forecast import blended_forecast
 from newslake.operators.dedupe import deduplicate
+from newslake.session import materialize
 from newslake.sources.tables import read_table
 
 HASH_FEATURES = 1 << 18
@@ -125,8 +126,9 @@ def slug_topic_clusters(spark: SparkSession, tables_dir: str, topics: int = 20,
               IDF(inputCol="tf", outputCol="tfidf"),
               Normalizer(inputCol="tfidf", outputCol="features"),
               KMeans(featuresCol="features", predictionCol="TOPIC", k=topics, seed=seed, maxIter=20)]
-    clustered = Pipeline(stages=stages).fit(s).transform(s).select(
-        "CODMATERIA", F.col("TOPIC").cast("int"), "tokens")
+    # Stories get their topic once, not again for every use.
+    clustered, _folder = materialize(Pipeline(stages=stages).fit(s).transform(s).select(
+        "CODMATERIA", F.col("TOPIC").cast("int"), "tokens"), "story-topics")
     words = (clustered.select("TOPIC", F.explode(F.array_distinct("tokens")).alias("w"))
              .where(~F.col("w").startswith("@"))
              .groupBy("TOPIC", "w").agg(F.count(F.lit(1)).alias("n")))
