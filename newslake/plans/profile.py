@@ -1,9 +1,8 @@
 """Profile of the source tables: what every column holds.
 
-All columns of a table are profiled together. Each row is taken apart into one
-(column, value) pair a column; equal pairs are counted, first within each task,
-and the counts of the distinct pairs are summed up by column. So exact distinct
-counts of any number of columns need one shuffle of distinct values.
+Each column is read and grouped by itself, so that a task holds distinct values
+of one column only, and as they are stored. The counts of the distinct values are
+then summed up without grouping, which needs no sorting and next to no memory.
 """
 
 from __future__ import annotations
@@ -12,18 +11,32 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import IntegralType, StringType, StructField, TimestampNTZType, TimestampType
 
 from newslake.sources.tables import read_star
 
 PROFILE = ("rows", "nulls", "blanks", "distinct_values", "min_value", "max_value")
 
 
-def _as_text(value: Column, kind: DataType) -> Column:
-    """The value as text that sorts as the values do; whole numbers are kept apart."""
-    if isinstance(kind, (TimestampType, TimestampNTZType)):
-        return F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return value.cast("string")
+def _profile_column(df: DataFrame, field: StructField) -> DataFrame:
+    column, kind = F.col(field.name), field.dataType
+    times = isinstance(kind, (TimestampType, TimestampNTZType))
+    # Numbers and times sort as they are; all else is told apart and sorted as text.
+    own = column if times or isinstance(kind, IntegralType) else column.cast("string")
+    counts = df.groupBy(own.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    null, blank = F.col("value").isNull(), F.col("value").rlike(r"\A[ \t\r\n]*\z")
+
+    def rows(where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col("n"))), F.lit(0).cast("bigint"))
+
+    def edge(value: Column) -> Column:
+        return F.regexp_replace(F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSS"), r"\.?0*$", "") if times else value.cast("string")
+
+    return counts.agg(
+        rows(F.lit(True)).alias("rows"), rows(null).alias("nulls"),
+        (rows(blank) if isinstance(kind, StringType) else F.lit(None).cast("bigint")).alias("blanks"),
+        F.count("value").alias("distinct_values"), edge(F.min("value")).alias("min_value"),
+        edge(F.max("value")).alias("max_value")).select(F.lit(field.name).alias("column_name"), *PROFILE)
 
 
 def profile(df: DataFrame) -> DataFrame:
@@ -33,30 +46,7 @@ def profile(df: DataFrame) -> DataFrame:
     for other types. The range is given as text: times without trailing zeros of
     their fraction, texts as they are.
     """
-    fields = df.schema.fields
-    pairs = [F.struct(
-        F.lit(f.name).alias("column_name"),
-        F.lit(None).cast("string").alias("text") if isinstance(f.dataType, IntegralType) else _as_text(F.col(f.name), f.dataType).alias("text"),
-        (F.col(f.name).cast("bigint") if isinstance(f.dataType, IntegralType) else F.lit(None).cast("bigint")).alias("number"))
-        for f in fields]
-    counts = df.select(F.inline(F.array(*pairs))).groupBy("column_name", "text", "number").agg(F.count(F.lit(1)).alias("n"))
-    texts = F.col("column_name").isin([f.name for f in fields if isinstance(f.dataType, StringType)])
-    times = F.col("column_name").isin([f.name for f in fields if isinstance(f.dataType, (TimestampType, TimestampNTZType))])
-    null, blank = F.col("text").isNull() & F.col("number").isNull(), F.col("text").rlike(r"\A[ \t\r\n]*\z")
-
-    def edge(pick) -> Column:
-        text = pick("text")
-        return F.coalesce(pick("number").cast("string"), F.when(times, F.regexp_replace(text, r"\.?0*$", "")).otherwise(text))
-
-    found = counts.groupBy("column_name").agg(
-        F.sum("n").alias("rows"), F.sum(F.when(null, F.col("n")).otherwise(0)).alias("nulls"),
-        F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("blanks"), F.count_if(~null).alias("distinct_values"),
-        edge(F.min).alias("min_value"), edge(F.max).alias("max_value"))
-    # A table without rows has columns all the same.
-    names = df.sparkSession.createDataFrame([(f.name,) for f in fields], "column_name STRING")
-    zero = [F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "nulls", "blanks", "distinct_values")]
-    return names.join(found, "column_name", "left").select("column_name", *zero, "min_value", "max_value").withColumn(
-        "blanks", F.when(texts, F.col("blanks")))
+    return reduce(DataFrame.unionByName, [_profile_column(df, field) for field in df.schema.fields])
 
 
 def profile_source_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,6 +46,12 @@ def test_profile(spark):
     assert profile.profile_source_tables(spark, sf_dir("sf0.001")).count() == 23
 
 
+def test_profile_sorts_no_values(spark):
+    df = spark.createDataFrame([(1, "a")], "n int, s string")
+    plan = profile.profile(df)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [" not in plan and "Generate" not in plan
+
+
 def test_every_subset_of_dimensions(spark):
     rows = [(2024, "X", None, "T", "Ana", "Bo"), (2024, "X", None, "T", "Ana", "Cy"), (None, "X", "D", "T", None, "Bo"), (2024, "X", None, "T", "Ana", "Bo")]
     got = coverage.subtotals(spark.createDataFrame(rows, "ANO int, MUNICIPIO string, EDITORIA string, TIPO_MATERIA string, REPORTER string, CINEGRAFISTA string"))
