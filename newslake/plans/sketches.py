@@ -7,7 +7,7 @@ sketches across tasks, so a hot group never needs its values in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslake import model
@@ -23,6 +23,10 @@ QUANTILE_ACCURACY = 10_000
 # "must report" (1%) and "must not report" (0.9%) shares, so rows with a null
 # location (a few percent at most) cannot move a value across either bound.
 HEAVY_SHARE = 0.0095
+# Counts of repeated rows that a sample keeps at most.
+SLOTS = 1 << 16
+# Rows with more copies than this are grouped without trying each copy first.
+MANY_COPIES = 10
 
 
 def approx_distinct_locations_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,9 +69,22 @@ def sample_stories_by_desk(spark: SparkSession, tables_dir: str, fraction: float
 
     A row's draw is a hash of the seed, its values and, for repeated rows, the
     number of the copy. How the table is stored or split plays no part.
+
+    Only rows of which a copy can be drawn are grouped to number their copies. How
+    many copies there can be is counted by a hash of the row, and kept as the
+    largest count among all hashes that fall into one of ``SLOTS``.
     """
     rows = stories(spark, tables_dir)
-    copies = rows.groupBy(*rows.columns).count().withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))))
     shown = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
-    draw = F.pmod(F.xxhash64(F.lit(seed), "copy", shown), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return copies.where(draw < fraction).select(*rows.columns)
+
+    def drawn(copy: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), copy, shown), F.lit(1 << 53)) / F.lit(float(1 << 53)) < fraction
+
+    own = F.xxhash64(*rows.columns)
+    most = rows.groupBy(own.alias("hash")).count().where("count > 1").groupBy(F.pmod("hash", F.lit(SLOTS)).alias("slot")).agg(
+        F.max("count").alias("most"))
+    copies = F.coalesce("most", F.lit(1))
+    chosen = rows.join(F.broadcast(most), F.pmod(own, F.lit(SLOTS)) == F.col("slot"), "left").where(
+        (copies > MANY_COPIES) | F.exists(F.sequence(F.lit(1), F.least(copies, F.lit(MANY_COPIES)).cast("int")), drawn))
+    numbered = chosen.groupBy(*rows.columns).count().withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))))
+    return numbered.where(drawn(F.col("copy"))).select(*rows.columns)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_checks import sf_dir
+from newslake import model
 from newslake.operators.dedupe import deduplicate
 from newslake.plans import coverage, history, learning, sketches
 from newslake.plans.stories import stories
@@ -116,6 +117,24 @@ def test_sample_is_reproducible_and_stratified(spark):
         assert abs(got.get(k, 0) - f * n) <= 4 * math.sqrt(f * (1 - f) * n) + 1
 
 
+@pytest.mark.parametrize("slots", [1, sketches.SLOTS])
+def test_sample_draws_each_copy_and_groups_few_rows(spark, monkeypatch, slots):
+    monkeypatch.setattr(sketches, "SLOTS", slots)
+    d = tempfile.mkdtemp(prefix="run-copies-")
+    for name in model.SOURCE_TABLES:
+        empty = spark.createDataFrame([], model.SCHEMAS[name])
+        rows = [(i, *[None] * (len(empty.columns) - 1)) for i in range(300) for _ in range((1, 4, 40)[i % 3])] if name == "materia" else []
+        spark.createDataFrame(rows, empty.schema).write.parquet(f"{d}/{name}.parquet")
+    sample = sketches.sample_stories_by_desk(spark, d, 0.1, seed=7)
+    own = stories(spark, d)
+    draw = F.xxhash64(F.lit(7), "copy", F.to_json(F.struct(*own.columns), {"ignoreNullFields": "false"}))
+    expected = own.groupBy(*own.columns).count().select("*", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("copy")).where(
+        F.pmod(draw, F.lit(1 << 53)) < 0.1 * (1 << 53))
+    assert sorted(r.CODMATERIA for r in sample.collect()) == sorted(r.CODMATERIA for r in expected.collect())
+    plan = sample._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [CODMATERIA") < plan.index("exists(")
+
+
 def test_topics_cover_every_story(spark):
     d = sf_dir("sf0.001")
     out = learning.slug_topic_clusters(spark, d, topics=5)
