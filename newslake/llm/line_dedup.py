@@ -38,6 +38,8 @@ BANDS, ROWS = 8, 3
 CROWD = 256
 #: Cells that count how often keys occur: per key, at most, and in one bitmap.
 CELLS_PER_KEY, MOST_CELLS, BLOCK = 4, 1 << 31, 32768
+#: The same where each row let through by mistake has a text: per key, and at least.
+CELLS_PER_TEXT, LEAST_FOR_TEXTS = 16, 1 << 24
 #: Numbers that a task sorts into cells at a time.
 NUMBERS_AT_ONCE = 1 << 22
 #: Bits of a line's parities, see ``_parities``.
@@ -172,17 +174,26 @@ def _parities(shingles: np.ndarray) -> np.ndarray:
 
 
 def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(line, keys, parities, shingles) of (line, text) rows."""
+    """(line, text, keys, parities, shingles) of (line, text) rows."""
     for batch in batches:
         lines = [normal_line(text) for text in batch.column(1).to_pylist()]
         sets, kind = list(shingle_sets(lines)), pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(list(signatures(lines).view(np.int64)), kind), pa.array([_parities(own) for own in sets], kind),
-             pa.array([own.view(np.int64) for own in sets], kind)], names=["line", "keys", "parities", "shingles"])
+            [*batch.columns, pa.array(list(signatures(lines).view(np.int64)), kind), pa.array([_parities(own) for own in sets], kind),
+             pa.array([own.view(np.int64) for own in sets], kind)], names=["line", "text", "keys", "parities", "shingles"])
 
 
-def _cells(rows: int) -> int:
-    return min(MOST_CELLS, max(BLOCK, 1 << (rows * CELLS_PER_KEY - 1).bit_length()))
+def _similar_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(src, dst) of the (src, dst, text, text) rows whose texts are similar."""
+    for batch in batches:
+        a, b = (shingle_sets([normal_line(text) for text in batch.column(k).to_pylist()]) for k in (2, 3))
+        alike = pa.array([_similar(x, y) for x, y in zip(a, b)], pa.bool_())
+        yield pa.RecordBatch.from_arrays([batch.column(0).filter(alike), batch.column(1).filter(alike)], names=["src", "dst"])
+
+
+def _cells(rows: int, texts: bool = False) -> int:
+    each, fewest = (CELLS_PER_TEXT, LEAST_FOR_TEXTS) if texts else (CELLS_PER_KEY, BLOCK)
+    return min(MOST_CELLS, max(fewest, 1 << (rows * each - 1).bit_length()))
 
 
 def _packed(cells: np.ndarray) -> pa.RecordBatch:
@@ -243,22 +254,27 @@ def _marked(rows: DataFrame, number: Column, marks: DataFrame, cells: int) -> Da
         F.getbit(word, (cell % 64).cast("int")) == 1).drop("block", "bits")
 
 
-def _among(rows: DataFrame, number: Column, numbers: DataFrame, count: int, least: int = 1) -> DataFrame:
+def _among(rows: DataFrame, number: Column, numbers: DataFrame, count: int, least: int = 1,
+           texts: bool = False) -> DataFrame:
     """The rows whose number is ``least`` or more times among ``count`` numbers, and a few others."""
-    cells = _cells(count)
+    cells = _cells(count, texts)
     return _marked(rows, number, _marks(numbers, cells, least), cells)
 
 
 def _texts(wanted: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """(line, text) for each line wanted, as one of its places shows it."""
-    wanted, _folder = materialize(wanted, "wanted-lines")
-    held = _among(lines.select("line", "row", "line_no"), F.col("line"), wanted, wanted.count())
-    places, _folder = materialize(held.join(wanted, "line").groupBy("line").agg(F.min(F.struct("row", "line_no")).alias("at")).select(
+    """The rows wanted, each with the text of its line, as one of the line's places shows it.
+
+    Texts are large, so they are moved only once: to the rows that want them.
+    """
+    own, _folder = materialize(wanted.select("line").distinct(), "wanted-lines")
+    held = _among(lines.select("line", "row", "line_no"), F.col("line"), own, own.count())
+    places, _folder = materialize(held.join(own, "line").groupBy("line").agg(F.min(F.struct("row", "line_no")).alias("at")).select(
         "line", "at.row", "at.line_no"), "places")
     place = F.xxhash64("row", "line_no")
     # An inner explode would split every text once more, to leave out empty lists.
     shown = docs.select("row", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "text"))
-    return _among(shown, place, places.select(place), places.count()).join(places, ["row", "line_no"]).select("line", "text")
+    shown = _among(shown, place, places.select(place), places.count(), texts=True)
+    return wanted.join(places, "line").join(shown, ["row", "line_no"]).select(*wanted.columns, "text")
 
 
 def _shared_bands(lines: DataFrame) -> DataFrame:
@@ -294,8 +310,7 @@ def line_groups(lines: DataFrame, docs: DataFrame) -> DataFrame:
         F.array(F.pmod(F.xxhash64("line", F.lit("part")), "parts")))
     more = bands.join(buckets.where("n > 2"), ["band", "key"]).select("band", "key", "parts", F.explode(part).alias("part"), "line")
     members, _folder = materialize(pairs.unionByName(more), "members")
-    texts = _texts(members.select("line").distinct(), lines, docs)
-    full = members.join(texts, "line").select(F.xxhash64("band", "key", "part").alias("bucket"), "line", "text")
+    full = _texts(members.select(F.xxhash64("band", "key", "part").alias("bucket"), "line"), lines, docs)
     links, _folder = materialize(full.repartition("bucket").sortWithinPartitions("bucket", F.xxhash64("line", "bucket")).mapInArrow(
         _bucket_links, "src long, dst long"), "line-links")
     crowded = members.where("parts > 1").select("band", "key", "line").distinct()
@@ -307,7 +322,7 @@ def line_groups(lines: DataFrame, docs: DataFrame) -> DataFrame:
     mixed = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     apart, _folder = materialize(placed.join(mixed.select("band", "key"), ["band", "key"]).select("line", "component").distinct(), "apart")
     sets = _texts(apart.select("line"), lines, docs).mapInArrow(
-        _shingle_sets, "line long, keys array<long>, parities array<long>, shingles array<long>")
+        _shingle_sets, "line long, text string, keys array<long>, parities array<long>, shingles array<long>")
     sets, _folder = materialize(apart.join(sets, "line"), "shingles")
     between, _folder = materialize(_links_between(sets), "group-links")
     # Only groups are left to connect, not their lines.
@@ -317,7 +332,7 @@ def line_groups(lines: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _links_between(lines: DataFrame) -> DataFrame:
-    """(src, dst) for components with similar lines, for (line, component, keys, parities, shingles).
+    """(src, dst) for components with similar lines, for (line, component, text, keys, parities, shingles).
 
     With the shingles of all lines in one order, the first that two similar lines
     have in common stands so early in both that enough can follow. Rare ones come
@@ -355,18 +370,18 @@ def _links_between(lines: DataFrame) -> DataFrame:
     pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component")) & (
         most + 1e-6 >= SIMILARITY / (1 + SIMILARITY) * (F.col("a.size") + F.col("b.size")))).select(
         F.col("a.line").alias("src"), F.col("b.line").alias("dst")).distinct()
-    # Only pairs with a common band, and parities near enough, have their shingles looked up.
+    # Only pairs with a common band, and parities near enough, have their texts looked up.
     for end, name in (("src", "x"), ("dst", "y")):
         pairs = pairs.join(lines.select(F.col("line").alias(end), F.struct("keys", "parities", F.size("shingles").alias("size")).alias(name)), end)
     differing = F.aggregate(F.zip_with("x.parities", "y.parities", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, more: n + more)
     pairs, _folder = materialize(pairs.where(
         F.exists(F.zip_with("x.keys", "y.keys", lambda k, m: k == m), lambda same: same)
         & (differing <= (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("x.size") + F.col("y.size")) + 1e-6)).select("src", "dst"), "near-pairs")
-    x, y = (lines.select(F.col("line").alias(end), F.struct("component", "shingles").alias(name)) for end, name in (("src", "x"), ("dst", "y")))
-    both = F.size(F.array_intersect("x.shingles", "y.shingles"))
-    return pairs.join(x, "src").join(y, "dst").where(
-        both >= SIMILARITY * (F.size("x.shingles") + F.size("y.shingles") - both)).select(
-        F.col("x.component").alias("src"), F.col("y.component").alias("dst")).distinct()
+    # A text is a fraction of the size of its shingles.
+    x, y = (lines.select(F.col("line").alias(end), F.col("component").alias(f"{end}_component"), F.col("text").alias(f"{end}_text"))
+            for end in ("src", "dst"))
+    return pairs.join(x, "src").join(y, "dst").select("src_component", "dst_component", "src_text", "dst_text").mapInArrow(
+        _similar_texts, "src long, dst long").distinct()
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

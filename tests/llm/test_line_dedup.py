@@ -113,3 +113,12 @@ def test_unlike_lines_take_little_room(spark):
     before = stored()
     assert all(not r.dropped for r in repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect())
     assert stored() - before < 1.3 * sum(len(text) for _, text in docs)
+
+
+def test_texts_go_to_all_rows_that_want_them(spark):
+    docs = spark.createDataFrame([(0, "One line\nother"), (1, "third\none  LINE\n")], "row long, text string")
+    lines = line_dedup._lines(docs)
+    ids = {(r.row, r.line_no): r.line for r in lines.collect()}
+    wanted = spark.createDataFrame([(7, ids[1, 1]), (8, ids[0, 0]), (8, ids[1, 0])], "bucket long, line long")
+    got = {tuple(r) for r in line_dedup._texts(wanted, lines, docs).collect()}
+    assert got == {(7, ids[0, 0], "One line"), (8, ids[0, 0], "One line"), (8, ids[1, 0], "third")}
