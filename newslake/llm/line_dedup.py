@@ -9,7 +9,8 @@ the lines connected by links one stays, the first by document and place.
 
 Case and white space do not count. Blank lines are never dropped. A line is only
 sent to buckets that it shares, and buckets with the same lines are looked at
-once. In a bucket a line is compared with each group of connected lines until one
+once. Short sketches go there first; texts follow only for lines that another of the
+bucket can be similar to, by their sketches. In a bucket a line is compared with each group of connected lines until one
 is similar, so groups come out as if all pairs had been compared.
 
 Crowded buckets are dealt to several tasks in parts, and two of their lines go to
@@ -42,8 +43,8 @@ CELLS_PER_KEY, MOST_CELLS, BLOCK = 4, 1 << 31, 32768
 CELLS_PER_TEXT, LEAST_FOR_TEXTS = 16, 1 << 24
 #: Numbers that a task sorts into cells at a time.
 NUMBERS_AT_ONCE = 1 << 22
-#: Bits of a line's parities, see ``_parities``.
-PARITIES = 512
+#: Bits of a line's parities, a power of two, and how many lines get theirs at a time, see ``_parities``.
+PARITIES, SETS_AT_ONCE = 512, 64
 #: Counters for how often shingles occur, a power of two.
 SLOTS = 1 << 16
 #: Characters hashed at a time, so that the arrays stay in the processor's cache.
@@ -164,13 +165,76 @@ def _bucket_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], names=["src", "dst"])
 
 
-def _parities(shingles: np.ndarray) -> np.ndarray:
-    """Whether an odd number of shingles falls into each of ``PARITIES`` cells, as bits.
+def _parities(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set of shingles, whether an odd number of them falls into each of ``PARITIES`` cells, as bits.
 
     Two sets differ in as many shingles as their parities do in bits, or in more.
     """
-    odd = np.bincount((shingles % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) % 2
-    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+    out = [np.empty((0, PARITIES // 64), np.int64)]
+    for at in range(0, len(sets), SETS_AT_ONCE):
+        some = sets[at:at + SETS_AT_ONCE]
+        cells = (np.concatenate(some) & np.uint64(PARITIES - 1)).astype(np.int64)
+        cells += np.repeat(np.arange(len(some)) * PARITIES, [len(own) for own in some])
+        odd = np.bincount(cells, minlength=len(some) * PARITIES) % 2
+        out.append(np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64).reshape(len(some), -1))
+    return np.concatenate(out)
+
+
+def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row, line_no, sketch) of (row, line_no, text) rows: the parities of a line's shingles, then their number."""
+    for batch in batches:
+        parities, sizes, held = [], [], []
+        for own in shingle_sets([normal_line(text or "") for text in batch.column(2).to_pylist()]):
+            sizes.append(len(own))
+            held.append(own)
+            if len(held) == SETS_AT_ONCE:
+                parities.append(_parities(held))
+                held = []
+        parities.append(_parities(held))
+        sketches = np.column_stack([np.concatenate(parities), np.array(sizes, np.int64)])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([own.tobytes() for own in sketches], pa.binary())],
+                                         names=["row", "line_no", "sketch"])
+
+
+def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows, sorted by their first column, cut only where its value changes."""
+    held = []
+    for batch in batches:
+        if batch.num_rows:
+            buckets = batch.column(0).to_numpy()
+            if last := int(np.searchsorted(buckets, buckets[-1])):
+                yield pa.Table.from_batches([*held, batch.slice(0, last)])
+                held = []
+            held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _near_members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(bucket, line, row, line_no) of the lines that another one of their bucket can be similar to.
+
+    Takes these columns and ``sketch``, sorted by bucket. Buckets are named anew
+    by the lines left in them, so that those with the same lines have one name.
+    """
+    for table in _whole_buckets(batches):
+        buckets, lines = table.column("bucket").to_numpy(), table.column("line").to_numpy()
+        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.int64).reshape(len(lines), -1)
+        parities, sizes = sketches[:, :-1].view(np.uint64), sketches[:, -1]
+        near, at, step = np.zeros(len(lines), bool), np.arange(len(lines)), 1
+        while len(at := at[:np.searchsorted(at, len(lines) - step)]) and len(at := at[buckets[at] == buckets[at + step]]):
+            a, b = sizes[at], sizes[at + step]
+            differing = np.bitwise_count(parities[at] ^ parities[at + step]).sum(1, dtype=np.int64)
+            can = at[(np.minimum(a, b) >= SIMILARITY * np.maximum(a, b))
+                     & (differing <= (1 - SIMILARITY) / (1 + SIMILARITY) * (a + b) + 1e-6)]
+            near[can] = near[can + step] = True
+            step += 1
+        _, bucket = np.unique(buckets[near], return_inverse=True)
+        mixed = lines[near].view(np.uint64) * _MIX
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX
+        names = np.zeros(len(mixed), np.uint64)
+        np.add.at(names, bucket, mixed)
+        left = table.select(["line", "row", "line_no"]).filter(pa.array(near))
+        yield from left.add_column(0, "bucket", pa.array(names[bucket].view(np.int64))).to_batches()
 
 
 def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +243,7 @@ def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         lines = [normal_line(text) for text in batch.column(1).to_pylist()]
         sets, kind = list(shingle_sets(lines)), pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.array(list(signatures(lines).view(np.int64)), kind), pa.array([_parities(own) for own in sets], kind),
+            [*batch.columns, pa.array(list(signatures(lines).view(np.int64)), kind), pa.array(list(_parities(sets)), kind),
              pa.array([own.view(np.int64) for own in sets], kind)], names=["line", "text", "keys", "parities", "shingles"])
 
 
@@ -261,20 +325,41 @@ def _among(rows: DataFrame, number: Column, numbers: DataFrame, count: int, leas
     return _marked(rows, number, _marks(numbers, cells, least), cells)
 
 
-def _texts(wanted: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """The rows wanted, each with the text of its line, as one of the line's places shows it.
-
-    Texts are large, so they are moved only once: to the rows that want them.
-    """
+def _places(wanted: DataFrame, lines: DataFrame) -> DataFrame:
+    """(line, row, line_no): one of its places for each line wanted."""
     own, _folder = materialize(wanted.select("line").distinct(), "wanted-lines")
     held = _among(lines.select("line", "row", "line_no"), F.col("line"), own, own.count())
     places, _folder = materialize(held.join(own, "line").groupBy("line").agg(F.min(F.struct("row", "line_no")).alias("at")).select(
         "line", "at.row", "at.line_no"), "places")
+    return places
+
+
+def _shown(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """(row, line_no, text) of the lines at these places, and of a few others."""
     place = F.xxhash64("row", "line_no")
     # An inner explode would split every text once more, to leave out empty lists.
     shown = docs.select("row", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "text"))
-    shown = _among(shown, place, places.select(place), places.count(), texts=True)
-    return wanted.join(places, "line").join(shown, ["row", "line_no"]).select(*wanted.columns, "text")
+    return _among(shown, place, places.select(place), places.count(), texts=True)
+
+
+def _texts(wanted: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows wanted, each with the text of its line, as one of the line's places shows it."""
+    places = _places(wanted, lines)
+    return wanted.join(places, "line").join(_shown(docs, places), ["row", "line_no"]).select(*wanted.columns, "text")
+
+
+def _near_texts(members: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """(bucket, line, text) for the (bucket, line) rows whose line can be similar to another of the bucket.
+
+    A text is several times as large as a sketch, and most lines that share a
+    band are not similar.
+    """
+    places = _places(members, lines)
+    sketches = _shown(docs, places).mapInArrow(_sketches, "row long, line_no int, sketch binary")
+    sketched = members.join(places.join(sketches, ["row", "line_no"]), "line").select("bucket", "line", "row", "line_no", "sketch")
+    near, _folder = materialize(sketched.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        _near_members, "bucket long, line long, row long, line_no int").distinct(), "near-members")
+    return near.join(_shown(docs, near), ["row", "line_no"]).select("bucket", "line", "text")
 
 
 def _shared_bands(lines: DataFrame) -> DataFrame:
@@ -310,7 +395,7 @@ def line_groups(lines: DataFrame, docs: DataFrame) -> DataFrame:
         F.array(F.pmod(F.xxhash64("line", F.lit("part")), "parts")))
     more = bands.join(buckets.where("n > 2"), ["band", "key"]).select("band", "key", "parts", F.explode(part).alias("part"), "line")
     members, _folder = materialize(pairs.unionByName(more), "members")
-    full = _texts(members.select(F.xxhash64("band", "key", "part").alias("bucket"), "line"), lines, docs)
+    full = _near_texts(members.select(F.xxhash64("band", "key", "part").alias("bucket"), "line"), lines, docs)
     links, _folder = materialize(full.repartition("bucket").sortWithinPartitions("bucket", F.xxhash64("line", "bucket")).mapInArrow(
         _bucket_links, "src long, dst long"), "line-links")
     crowded = members.where("parts > 1").select("band", "key", "line").distinct()

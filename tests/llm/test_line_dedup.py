@@ -2,6 +2,7 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +123,33 @@ def test_texts_go_to_all_rows_that_want_them(spark):
     wanted = spark.createDataFrame([(7, ids[1, 1]), (8, ids[0, 0]), (8, ids[1, 0])], "bucket long, line long")
     got = {tuple(r) for r in line_dedup._texts(wanted, lines, docs).collect()}
     assert got == {(7, ids[0, 0], "One line"), (8, ids[0, 0], "One line"), (8, ids[1, 0], "third")}
+
+
+def test_texts_follow_only_for_lines_that_can_be_similar(spark):
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("aeiounrst", k=6)) for _ in range(30)) for _ in range(4)]
+    texts.append(texts[0] + " more")
+    docs = spark.createDataFrame([*enumerate(texts), (5, None)], "row long, text string")
+    lines = line_dedup._lines(docs)
+    ids = {r.row: r.line for r in lines.collect()}
+    # Buckets 1 and 3 have the same similar lines, bucket 2 has none.
+    members = [(1, ids[0]), (1, ids[1]), (1, ids[4]), (2, ids[2]), (2, ids[3]), (3, ids[4]), (3, ids[0])]
+    got = line_dedup._near_texts(spark.createDataFrame(members, "bucket long, line long"), lines, docs).collect()
+    assert sorted((r.line, r.text) for r in got) == sorted((ids[k], texts[k]) for k in (0, 4))
+    assert len({r.bucket for r in got}) == 1
+
+
+@pytest.mark.parametrize("rows", [1, 7, 1000])
+def test_sketches_rule_out_no_similar_lines(rows):
+    texts = sorted({normal_line(t) for _, text in made_up(60, 8) for t in text.split("\n")} - {""})
+    buckets = np.sort(np.random.default_rng(3).integers(-4, 4, len(texts)))
+    sets, places = [shingles(t) for t in texts], range(len(texts))
+    similar = {a for a in places for b in places if a != b and buckets[a] == buckets[b]
+               and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    plain = pa.RecordBatch.from_pydict({"row": [*places, 0], "line_no": pa.array([*places, None], pa.int32()), "text": [*texts, None]})
+    sketch = next(line_dedup._sketches([plain])).column("sketch")[:-1]
+    batch = pa.RecordBatch.from_pydict({"bucket": buckets, "line": list(places), "row": list(places),
+                                        "line_no": pa.array(places, pa.int32()), "sketch": sketch})
+    cut = [batch.slice(at, rows) for at in range(0, len(texts), rows)]
+    kept = [line for out in line_dedup._near_members(cut) for line in out.column("line").to_pylist()]
+    assert len(similar) > 10 and similar <= set(kept) and len(kept) == len(set(kept)) < len(texts)
