likely_duplicate_stories: find groups and their members in one pass

Symptom: The query shuffled about five times its input and normalised the slug of every story twice.
Evidence: Groups were counted and joined back to the stories, so Spark deduplicated, normalised and shuffled the stories once for each side. The join also pushed a null test on the normalised slug down to every story. Over 0.06 GB: 312 MB of shuffle written and 553 MB read, 715 CPU seconds a GB.
Fix: The smallest id and the size of a group come from a window over the group, and rows without a normalised slug are left out by the count. A group is one reporter's stories of one day under one slug; the window buffers it and spills when it is large.
Effect: at 1 GB of input CPU 761 -> 470 s, shuffle 2.92 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 470 -> 269 MB; at 6 GB of input CPU 3524 -> 1776 s, shuffle 17.08 -> 10.73 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 816 -> 492 s, shuffle 2.88 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -8,7 +8,7 @@ same raw value repeats, the UDF sees each distinct value once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newslake import model
@@ -84,10 +84,14 @@ def slug_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _group_members(df: DataFrame, keys, id_col: str, group_id: str, size: str, min_size: int = 2) -> DataFrame:
-    """Per group: smallest id and member count (a partial aggregation), joined back."""
-    g = df.groupBy(*keys).agg(F.min(id_col).alias(group_id), F.count(F.lit(1)).alias(size))
-    g = g.where(F.col(size) >= min_size)
-    return df.join(g, list(keys)).select(id_col, group_id, F.col(size).cast("bigint"))
+    """The members of each group with its smallest id and their number.
+
+    Both are found where the shuffle brings a group together, so ``df`` is computed and
+    moved once. Rows with a null key count for no group.
+    """
+    group = Window.partitionBy(*keys)
+    without_null = F.expr(f"count({', '.join(keys)})")
+    return df.select(id_col, F.min(id_col).over(group).alias(group_id), without_null.over(group).alias(size)).where(F.col(size) >= min_size)
 
 
 def likely_duplicate_stories(spark: SparkSession, tables_dir: str) -> DataFrame:

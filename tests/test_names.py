@@ -1,3 +1,4 @@
+import datetime as dt
 import unicodedata
 from collections import defaultdict
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, rows_of_spark, sf_dir
 
+from newslake import model
 from newslake.operators import graph
 from newslake.plans import names
 
@@ -131,6 +133,23 @@ def test_likely_duplicates(spark):
     assert_same_rows(rows_of_spark(names.likely_duplicate_stories(spark, d)), exp)
 
 
+def test_likely_duplicates_leave_out_odd_stories(spark, tmp_path):
+    day, no_break_spaces = dt.datetime(2024, 5, 1, 9), "\u00a0\u00a0"
+    stories = [(1, 7, day, "Chuva"), (2, 7, day.replace(hour=20), " chuva "), (2, 7, day.replace(hour=20), " chuva "),
+               (3, 7, day, no_break_spaces), (4, 7, day, no_break_spaces), (5, None, day, "Chuva"), (6, None, day, "Chuva"),
+               (7, 7, None, "Chuva"), (8, 7, None, "Chuva"), (9, 7, day, None), (10, 7, day, None), (11, 8, day, "Chuva"), (11, 8, day, "Chuva")]
+    rows = [(story, reporter, None, None, None, None, None, date, None, slug, "I", day) for story, reporter, date, slug in stories]
+    spark.createDataFrame(rows, model.SCHEMAS[model.STORY_TABLE]).write.parquet(str(tmp_path / "materia.parquet"))
+    found = names.likely_duplicate_stories(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2), (2, 1, 2)]
+
+
+def test_likely_duplicates_normalise_each_slug_once(spark):
+    plan = names.likely_duplicate_stories(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert plan.count("FileScan") == 2      # for the slugs and for the stories
+
+
 @pytest.mark.parametrize("gap_hours", [72, 24 * 20])
 def test_follow_up_chains_against_all_pairs(spark, gap_hours):
     d = sf_dir(FOLDER)
