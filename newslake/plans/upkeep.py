@@ -45,9 +45,9 @@ def update_curated(table: BucketedTable, star: dict[str, DataFrame], changes: Da
     """
     since = table.progress()
     landed = changes if since is None else changes.where(F.col("LANDED_AT") >= ntz(since))
-    newest, _folder = materialize(latest_per_story(landed), "newest-changes")
-    applied = table.of_keys(newest).groupBy("CODMATERIA").agg(F.max(APPLIED).alias("applied"))
-    fresh, _folder = materialize(newest.join(applied, "CODMATERIA", "left").where(
+    # Stories that no change has touched yet carry no number, so there is nothing to compare.
+    applied = table.of_keys(landed).where(F.col(APPLIED).isNotNull()).groupBy("CODMATERIA").agg(F.max(APPLIED).alias("applied"))
+    fresh, _folder = materialize(latest_per_story(landed).join(applied, "CODMATERIA", "left").where(
         F.col("applied").isNull() | (F.col(APPLIED) > F.col("applied"))).drop("applied"), "fresh-changes")
     count = fresh.count()
     if count:

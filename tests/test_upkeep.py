@@ -8,6 +8,7 @@ from table_checks import assert_same_rows, duck_views, rows_of_duck, rows_of_spa
 
 from newslake import model
 from newslake.plans import upkeep
+from newslake.session import materialize
 from newslake.sources import catalog
 from newslake.sources.tables import read_star, read_table
 from newslake.streaming.state import BucketedTable
@@ -48,6 +49,20 @@ def test_late_and_repeated_changes(spark, tmp_path):
     assert changed((9, "I", 3, "before the last run", 1)) == (0, [(2, "b"), (3, "c")])
 
 
+def test_only_stories_with_applied_changes_are_compared(spark, tmp_path, monkeypatch):
+    folder, stored = sf_dir("sf0.001"), {}
+    table, star = upkeep.curated_table(spark, str(tmp_path), buckets=2), read_star(spark, folder)
+    upkeep.start_curated(table, star)
+
+    def store(df, name):
+        stored[name] = df._jdf.queryExecution().executedPlan().toString()
+        return materialize(df, name)
+    monkeypatch.setattr(upkeep, "materialize", store)
+    assert upkeep.update_curated(table, star, read_table(spark, folder, model.CHANGE_TABLE)) > 0
+    assert list(stored) == ["fresh-changes"]
+    assert "IsNotNull(LAST_CHANGE_SEQ)" in stored["fresh-changes"]
+
+
 def test_a_stopped_update_leaves_the_old_rows(spark, tmp_path):
     table = BucketedTable(spark, str(tmp_path), "id", "id BIGINT, x STRING", buckets=3)
     table.init(spark.range(20).withColumn("x", F.lit("old")))
