@@ -18,6 +18,7 @@ from newslake.functions.text import is_unfilled
 from newslake.operators.dedupe import deduplicate
 from newslake.operators.ranking import count_by, top_k_per_group
 from newslake.plans.stories import curate, location_counts, stories, with_stories
+from newslake.session import materialize
 from newslake.sources.tables import read_star, read_table
 
 UNDERUSE_FIELDS = ("REPORTER", "PRODUTOR", "CINEGRAFISTA", "MUNICIPIO", "TIPO_MATERIA",
@@ -79,9 +80,21 @@ def subtotals(df: DataFrame, dimensions=DASHBOARD_DIMENSIONS) -> DataFrame:
         grouped.alias("GROUPED"), *dimensions, "TOTAL", "REPORTERS", "CAMERA_OPERATORS")
 
 
+def number_names(staff: DataFrame) -> DataFrame:
+    """Staff ids with a number in place of the name, equal for equal names only."""
+    rows = staff.select("CODUSUARIO", "US_NOME", F.monotonically_increasing_id().alias("__row"))
+    first = F.min("__row").over(Window.partitionBy("US_NOME"))
+    # Stored, so that a name has the same number wherever the staff are read.
+    numbered, _folder = materialize(
+        rows.select("CODUSUARIO", F.when(F.col("US_NOME").isNotNull(), first).alias("US_NOME")), "numbered-staff")
+    return numbered
+
+
 def dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboards' table: stories and staff by year, city, desk and story type, with every subtotal."""
-    rows = curate(read_star(spark, tables_dir), clean=False)
+    star = read_star(spark, tables_dir)
+    # Staff are only counted, and numbers are much shorter to move and compare than names.
+    rows = curate(star | {model.STAFF_TABLE: number_names(star[model.STAFF_TABLE])}, clean=False)
     return subtotals(rows.withColumn("ANO", year_of(F.col("MA_DATA"))))
 
 

@@ -120,3 +120,22 @@ def test_subtotals_multiply_rows_only_after_moving_them(spark):
     plan = coverage.subtotals(rows)._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan
     assert plan.count("hashpartitioning(REPORTER") == plan.count("hashpartitioning(CINEGRAFISTA") == 1
+
+
+def test_staff_are_counted_by_name(spark, duck, tmp_path):
+    staff = [(1, "Ana"), (2, "Ana"), (3, "ana"), (4, None), (5, "Rui"), (5, "Eva"), (6, "Eva"), (7, None), (None, "Ana")]
+    numbered = [r.US_NOME for r in coverage.number_names(spark.createDataFrame(
+        [(i, name, None, True) for i, name in staff], model.SCHEMAS[model.STAFF_TABLE]).coalesce(1)).orderBy("CODUSUARIO", "US_NOME").collect()]
+    assert numbered.count(None) == 2 and len(set(numbered) - {None}) == 4
+
+    day = dt.datetime(2024, 5, 1)
+    stories = [(1, 1, 5), (1, 1, 5), (2, 2, 6), (3, 3, 4), (4, 4, None), (5, None, 99), (6, 5, 5), (7, 7, 1)]
+    tables = {model.STORY_TABLE: [(story, reporter, None, operator, 1, 6, 1, day, None, None, "I", day) for story, reporter, operator in stories],
+              model.STAFF_TABLE: [(i, name, None, True) for i, name in staff], model.CITY_TABLE: [(1, "X", "SP")],
+              model.DESK_TABLE: [(6, "A"), (6, "B")], model.TYPE_TABLE: [(2, "T")]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, model.SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+        duck.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{tmp_path}/{name}.parquet/*.parquet')")
+    got = rows_of_spark(coverage.dashboard_summary(spark, str(tmp_path)))
+    assert_same_rows(got, rows_of_duck(duck, coverage.DASHBOARD_SUMMARY_SQL))
+    assert [r[-2:] for r in got if r[0] == ""] == [(4, 3)]      # Ana, ana, Rui and Eva; Rui, Eva and Ana
